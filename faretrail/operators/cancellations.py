@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import rounded_quotient
+from faretrail.operators import reference_sql as q
 
 LOST_STATUSES = ("Cancelled", "No Show")
 
@@ -62,3 +63,27 @@ def overall_cancellation_rate(bookings: DataFrame) -> DataFrame:
         F.count_if(status == "Cancelled").alias("cancelled"),
         F.count_if(status == "No Show").alias("no_show"),
     ).withColumn("cancel_rate_pct", _lost_rate(F.col("cancelled"), F.col("no_show"), F.col("total")))
+
+
+# Reference SQL (DuckDB) over the raw tables.
+STATUS_BREAKDOWN_SQL = q.with_bookings(
+    "SELECT booking_status, count(*) AS total_booking FROM bookings GROUP BY booking_status"
+)
+_RATE_SQL = q.round_div("100 * (cancelled + no_show)", "total", 1, "DECIMAL(25,1)")
+ROUTE_CANCELLATION_RATE_SQL = q.with_bookings(
+    "SELECT route_code, route_from || ' → ' || route_to AS route, total, completed, cancelled, no_show, "
+    + _RATE_SQL + " AS cancel_rate_pct FROM (SELECT route_code, route_from, route_to, count(*) AS total, "
+    "count(*) FILTER (WHERE booking_status = 'Completed') AS completed, "
+    "count(*) FILTER (WHERE booking_status = 'Cancelled') AS cancelled, "
+    "count(*) FILTER (WHERE booking_status = 'No Show') AS no_show "
+    "FROM bookings GROUP BY route_code, route_from, route_to) ORDER BY cancel_rate_pct DESC NULLS FIRST"
+)
+LOST_REVENUE_SQL = q.with_bookings(
+    "SELECT booking_status, CAST(sum(total_fare) AS DECIMAL(22,2)) AS sum FROM bookings "
+    "WHERE booking_status IN ('Cancelled') GROUP BY booking_status"
+)
+OVERALL_CANCELLATION_RATE_SQL = q.with_bookings(
+    "SELECT total, cancelled, no_show, " + _RATE_SQL + " AS cancel_rate_pct FROM (SELECT count(*) AS total, "
+    "count(*) FILTER (WHERE booking_status = 'Cancelled') AS cancelled, "
+    "count(*) FILTER (WHERE booking_status = 'No Show') AS no_show FROM bookings)"
+)

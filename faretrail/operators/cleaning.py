@@ -22,6 +22,7 @@ from faretrail.functions.cleaning import (
     to_decimal,
     to_int,
 )
+from faretrail.operators import reference_sql as q
 from faretrail.schema import STAGING_COLUMNS
 
 NAME_COLUMNS = ("passenger_name", "driver_name")
@@ -171,3 +172,75 @@ def repeated_booking_ids(raw: DataFrame) -> DataFrame:
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_rows") > 1)
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+_CLEANED_SQL = {
+    "passenger_name": q.title_words("passenger_name"),
+    "driver_name": q.title_words("driver_name"),
+    "passenger_phone": q.phone("passenger_phone"),
+    "departure_date": q.mixed_date("departure_date"),
+    "fare_per_seat": q.amount("fare_per_seat"),
+    "total_fare": q.amount("total_fare"),
+    "driver_rating": q.decimal_text("driver_rating", 3, 2),
+    "seats_booked": q.int_text("seats_booked"),
+    "trip_rating": q.int_text("trip_rating"),
+}
+
+BOOKINGS_SQL = "SELECT " + ", ".join(
+    f"{_CLEANED_SQL.get(c, c)} AS {c}" for c in STAGING_COLUMNS
+) + " FROM booking_staging"
+
+CLEAN_NAMES_SQL = (
+    f"SELECT booking_id, {_CLEANED_SQL['passenger_name']} AS passenger_name, "
+    f"{_CLEANED_SQL['driver_name']} AS driver_name FROM booking_staging"
+)
+CLEAN_PHONES_SQL = f"SELECT booking_id, {_CLEANED_SQL['passenger_phone']} AS passenger_phone FROM booking_staging"
+PARSE_DEPARTURE_DATES_SQL = f"SELECT booking_id, {_CLEANED_SQL['departure_date']} AS departure_date FROM booking_staging"
+CLEAN_AMOUNTS_SQL = (
+    f"SELECT booking_id, {q.digits('fare_per_seat')} AS fare_per_seat, "
+    f"{q.digits('total_fare')} AS total_fare FROM booking_staging"
+)
+
+_CAST_SQL = {
+    "driver_rating": q.decimal_text("driver_rating", 3, 2),
+    "fare_per_seat": q.decimal_text("fare_per_seat", 12, 2),
+    "total_fare": q.decimal_text("total_fare", 12, 2),
+    "seats_booked": q.int_text("seats_booked"),
+    "trip_rating": q.int_text("trip_rating"),
+    "departure_date": "CASE WHEN regexp_full_match(departure_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(departure_date AS DATE) END",
+}
+CAST_BOOKINGS_SQL = "SELECT " + ", ".join(
+    f"{_CAST_SQL.get(c, c)} AS {c}" for c in STAGING_COLUMNS
+) + " FROM booking_staging"
+
+CLEAN_BOOKINGS_SQL = BOOKINGS_SQL
+
+PROFILE_STAGING_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {q.trim_ws(c)} = '') AS n_blank, "
+    f"count(*) FILTER (WHERE regexp_matches({c}, '^{q.WS}|{q.WS}$')) AS n_padded FROM booking_staging"
+    for c in STAGING_COLUMNS
+)
+
+CLEANING_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_raw_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_CLEANED_SQL[c]}) IS NULL) AS n_made_null, "
+    f"count(*) FILTER (WHERE ({_CLEANED_SQL[c]}) IS NOT NULL) AS n_kept FROM booking_staging"
+    for c in AUDITED_COLUMNS
+)
+
+INVALID_DEPARTURE_DATES_SQL = (
+    "SELECT booking_id, departure_date AS raw_departure_date FROM booking_staging "
+    f"WHERE departure_date IS NOT NULL AND ({_CLEANED_SQL['departure_date']}) IS NULL"
+)
+
+DROP_REPEATED_ROWS_SQL = "SELECT DISTINCT * FROM booking_staging"
+
+REPEATED_BOOKING_IDS_SQL = (
+    "SELECT booking_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions FROM "
+    "(SELECT booking_id, count(*) AS n FROM booking_staging GROUP BY " + ", ".join(STAGING_COLUMNS) + ") "
+    "GROUP BY booking_id HAVING sum(n) > 1"
+)

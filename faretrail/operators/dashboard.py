@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import exact_mean
+from faretrail.operators import reference_sql as q
 
 
 def kpi_summary(trips: DataFrame) -> DataFrame:
@@ -29,3 +30,15 @@ def vehicle_type_performance(trips: DataFrame) -> DataFrame:
         .withColumn("rank", F.rank().over(w))
         .orderBy("rank")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+KPI_SUMMARY_SQL = q.with_trips(
+    "SELECT CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_revenue, CAST(sum(seats_booked) AS BIGINT) AS total_seats, "
+    + q.mean_2dp("trip_rating") + " AS avg_trip_rating FROM trips"
+)
+VEHICLE_TYPE_PERFORMANCE_SQL = q.with_trips(
+    "SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS rank FROM ("
+    "SELECT vehicle_type, CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_revenue FROM trips GROUP BY vehicle_type) "
+    "ORDER BY rank"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import exact_mean, float_mean
 from faretrail.functions.ordering import competition_rank, row_numbers
+from faretrail.operators import reference_sql as q
 
 
 def driver_leaderboard(trips: DataFrame, revenue_col: str = "fare_per_seat") -> DataFrame:
@@ -81,3 +82,39 @@ def top_rated_driver(trips: DataFrame) -> DataFrame:
     ).where(F.col("avg_driver_rating").isNotNull())
     best = per_driver.agg(F.max("avg_driver_rating").alias("_best"))
     return per_driver.join(F.broadcast(best), F.col("avg_driver_rating") == F.col("_best")).drop("_best")
+
+
+# Reference SQL (DuckDB) over the raw tables.
+DRIVER_LEADERBOARD_SQL = q.with_trips(
+    "SELECT driver_name, total_revenue, avg_driver_rating, "
+    "CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, driver_name ASC NULLS LAST) AS INTEGER) "
+    "AS row_number FROM (SELECT driver_name, CAST(sum(fare_per_seat) AS DECIMAL(22,2)) AS total_revenue, "
+    + q.float_mean("driver_rating") + " AS avg_driver_rating FROM trips GROUP BY driver_name) "
+    "ORDER BY avg_driver_rating DESC NULLS FIRST"
+)
+DRIVER_SATISFACTION_SQL = q.with_trips(
+    "SELECT driver_name, CAST(sum(fare_per_seat) AS DECIMAL(22,2)) AS total_revenue, "
+    + q.float_mean("driver_rating") + " AS avg_driver_rating, "
+    + q.mean_2dp("trip_rating") + " AS avg_trip_rating FROM trips GROUP BY driver_name "
+    "ORDER BY avg_trip_rating DESC NULLS FIRST"
+)
+DRIVER_RANK_BY_VEHICLE_SQL = q.with_trips(
+    "SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC NULLS FIRST) AS INTEGER) AS overall_rank, "
+    "CAST(rank() OVER (PARTITION BY vehicle_type ORDER BY total_revenue DESC NULLS FIRST) AS INTEGER) "
+    "AS vehicle_rank FROM (SELECT driver_name, vehicle_type, count(*) AS total_trips, "
+    "CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_revenue, "
+    + q.mean_2dp("trip_rating") + " AS avg_passenger_rating FROM trips GROUP BY driver_name, vehicle_type) "
+    "ORDER BY overall_rank"
+)
+DRIVER_RATING_BANDS_SQL = q.with_trips(
+    "SELECT CASE WHEN driver_rating >= 4.5 THEN 'High-rated' ELSE 'Standard' END AS driver_group, "
+    + q.mean_2dp("trip_rating") + " AS avg_passenger_rating FROM trips GROUP BY 1 "
+    "ORDER BY avg_passenger_rating DESC NULLS FIRST"
+)
+TOP_RATED_DRIVER_SQL = q.with_trips(
+    "SELECT driver_name, avg_driver_rating FROM (SELECT *, max(avg_driver_rating) OVER () AS best FROM ("
+    "SELECT driver_name, "
+    + q.round_div(q.cents("sum(driver_rating)"), "count(driver_rating)", 6, "DECIMAL(10,6)", num_scale=2)
+    + " AS avg_driver_rating FROM trips GROUP BY driver_name)) "
+    "WHERE avg_driver_rating IS NOT NULL AND avg_driver_rating = best"
+)

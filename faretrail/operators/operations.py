@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import exact_mean, rounded_quotient
 from faretrail.operators.trips import day_number, padded_day_name
+from faretrail.operators import reference_sql as q
 
 
 def weekday_revenue(trips: DataFrame) -> DataFrame:
@@ -59,3 +60,24 @@ def vehicle_load_bands(bookings: DataFrame, low: int = 2, high: int = 3) -> Data
         rounded_quotient(s, n, 1, precision=15).alias("round"),
         band.alias("seat_rating"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+WEEKDAY_REVENUE_SQL = q.with_trips(
+    "SELECT CAST(dayofweek(departure_date) AS INTEGER) AS day_num, "
+    "rpad(strftime(departure_date, '%A'), 9, ' ') AS day_name, count(*) AS total_bookings, "
+    "CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_revenue, "
+    + q.round_div(q.cents("sum(total_fare)"), "count(total_fare)", 2, "DECIMAL(16,2)", num_scale=2)
+    + " AS avg_booking_value FROM trips GROUP BY 1, 2 ORDER BY day_num ASC NULLS LAST"
+)
+BUSIEST_DEPARTURE_TIMES_SQL = q.with_trips(
+    "SELECT departure_time, total_seats, CAST(row_number() OVER (ORDER BY total_seats DESC NULLS FIRST, "
+    "departure_time ASC NULLS LAST) AS INTEGER) AS row_number FROM (SELECT departure_time, "
+    "CAST(sum(seats_booked) AS BIGINT) AS total_seats FROM trips GROUP BY departure_time)"
+)
+VEHICLE_LOAD_BANDS_SQL = q.with_bookings(
+    "SELECT vehicle_type, " + q.round_div("s", "n", 1, "DECIMAL(15,1)") + " AS round, "
+    "CASE WHEN n = 0 THEN NULL WHEN s > 3 * n THEN 'High Load' WHEN s >= 2 * n THEN 'Medium Load' "
+    "ELSE 'Low Load' END AS seat_rating FROM (SELECT vehicle_type, sum(seats_booked) AS s, "
+    "count(seats_booked) AS n FROM bookings GROUP BY vehicle_type)"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import float_mean, rounded_quotient
 from faretrail.functions.ordering import ntiles
+from faretrail.operators import reference_sql as q
 
 
 def top_passenger_cities(trips: DataFrame, n: int = 3, fare_col: str = "fare_per_seat") -> DataFrame:
@@ -72,3 +73,33 @@ def spend_quartiles(trips: DataFrame, tiles: int = 4, top_label: str = "Top Spen
         "total_spent",
         F.when(F.col("_tile") == tiles, top_label).otherwise(F.col("_tile").cast("string")).alias("quartile"),
     ).orderBy(F.col("total_spent").desc_nulls_first())
+
+
+# Reference SQL (DuckDB) over the raw tables.
+def _top_cities_sql(fare_col: str) -> str:
+    return q.with_trips(
+        "SELECT passenger_city, count(*) AS total_bookings, CAST(sum(seats_booked) AS BIGINT) AS total_seats, "
+        "CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_revenue, " + q.float_mean(fare_col) + " AS avg_fare "
+        "FROM trips GROUP BY passenger_city ORDER BY total_bookings DESC, passenger_city ASC NULLS LAST LIMIT 3"
+    )
+
+
+TOP_PASSENGER_CITIES_SQL = _top_cities_sql("fare_per_seat")
+PASSENGER_INSIGHTS_SQL = _top_cities_sql("total_fare")
+GENDER_CLASS_PIVOT_SQL = q.with_trips(
+    "SELECT passenger_gender, count(*) FILTER (WHERE seat_class = 'Economy') AS total_economy, "
+    "count(*) FILTER (WHERE seat_class = 'Business') AS total_business, "
+    "CAST(sum(CASE WHEN seat_class = 'Economy' THEN total_fare ELSE 0 END) AS DECIMAL(22,2)) AS economy_revenue, "
+    "CAST(sum(CASE WHEN seat_class = 'Business' THEN total_fare ELSE 0 END) AS DECIMAL(22,2)) AS business_revenue "
+    "FROM trips GROUP BY passenger_gender"
+)
+SATISFACTION_SHARE_SQL = q.with_trips(
+    "SELECT satisfaction, cnt, " + q.round_div("100 * cnt", "sum(cnt) OVER ()", 1, "DECIMAL(25,1)")
+    + " AS pct FROM (SELECT satisfaction, count(*) AS cnt FROM trips GROUP BY satisfaction) ORDER BY cnt DESC"
+)
+SPEND_QUARTILES_SQL = q.with_trips(
+    "SELECT passenger_name, total_spent, CASE WHEN tile = 4 THEN 'Top Spender' ELSE CAST(tile AS VARCHAR) END "
+    "AS quartile FROM (SELECT *, ntile(4) OVER (ORDER BY total_spent ASC NULLS LAST, passenger_name ASC NULLS LAST) "
+    "AS tile FROM (SELECT passenger_name, CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_spent FROM trips "
+    "GROUP BY passenger_name)) ORDER BY total_spent DESC NULLS FIRST"
+)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import rounded_quotient, unscaled
+from faretrail.operators import reference_sql as q
 
 
 def _by_travel_month(trips: DataFrame, name: str = "total_revenue") -> DataFrame:
@@ -25,14 +26,15 @@ def _month_start(trips: DataFrame) -> DataFrame:
     return trips.withColumn("month", F.trunc("departure_date", "month"))
 
 
-_MONTH_ORDER = Window.orderBy(F.col("travel_month").asc_nulls_last())
+def _month_order() -> Window:
+    return Window.orderBy(F.col("travel_month").asc_nulls_last())
 
 
 def monthly_revenue_lag(trips: DataFrame) -> DataFrame:
     """Monthly revenue beside the previous month present (gaps not filled)."""
     return (
         _by_travel_month(trips)
-        .withColumn("prev_month_rev", F.lag("total_revenue").over(_MONTH_ORDER))
+        .withColumn("prev_month_rev", F.lag("total_revenue").over(_month_order()))
         .orderBy(F.col("travel_month").asc_nulls_last())
     )
 
@@ -47,7 +49,7 @@ def monthly_growth_pct(trips: DataFrame) -> DataFrame:
     """Month-over-month revenue growth in percent."""
     return (
         _by_travel_month(trips)
-        .withColumn("prev_month_revenue", F.lag("total_revenue").over(_MONTH_ORDER))
+        .withColumn("prev_month_revenue", F.lag("total_revenue").over(_month_order()))
         .withColumn("mom_pct_change", _pct_change("total_revenue", "prev_month_revenue"))
         .orderBy(F.col("travel_month").asc_nulls_last())
     )
@@ -57,7 +59,7 @@ def monthly_growth_delta(trips: DataFrame) -> DataFrame:
     """Month-over-month revenue change as an amount and in percent."""
     return (
         _by_travel_month(trips)
-        .withColumn("prev_month_revenue", F.lag("total_revenue").over(_MONTH_ORDER))
+        .withColumn("prev_month_revenue", F.lag("total_revenue").over(_month_order()))
         .withColumn("mom_rev_change", F.col("total_revenue") - F.col("prev_month_revenue"))
         .withColumn("mom_pct_change", _pct_change("total_revenue", "prev_month_revenue"))
         .orderBy(F.col("travel_month").asc_nulls_last())
@@ -121,3 +123,55 @@ def route_month_pivot(trips: DataFrame, routes: Sequence[str] = ("RT001", "RT002
         for r in routes
     ]
     return _month_start(trips).groupBy("month").agg(*cols).orderBy(F.col("month").asc_nulls_last())
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_MONTHLY_SQL = "SELECT travel_month, CAST(sum(total_fare) AS DECIMAL(22,2)) AS total_revenue FROM trips GROUP BY travel_month"
+_PREV_SQL = "lag(total_revenue) OVER (ORDER BY travel_month ASC NULLS LAST)"
+_PCT_SQL = q.round_div("100 * (" + q.cents("total_revenue") + " - " + q.cents("prev_month_revenue") + ")", q.cents("prev_month_revenue"), 2, "DECIMAL(38,2)")
+MONTHLY_REVENUE_LAG_SQL = q.with_trips(
+    "SELECT travel_month, total_revenue, " + _PREV_SQL + " AS prev_month_rev FROM (" + _MONTHLY_SQL + ") "
+    "ORDER BY travel_month ASC NULLS LAST"
+)
+MONTHLY_GROWTH_PCT_SQL = q.with_trips(
+    "SELECT travel_month, total_revenue, prev_month_revenue, " + _PCT_SQL + " AS mom_pct_change FROM ("
+    "SELECT travel_month, total_revenue, " + _PREV_SQL + " AS prev_month_revenue FROM (" + _MONTHLY_SQL + ")) "
+    "ORDER BY travel_month ASC NULLS LAST"
+)
+MONTHLY_GROWTH_DELTA_SQL = q.with_trips(
+    "SELECT travel_month, total_revenue, prev_month_revenue, "
+    "CAST(total_revenue - prev_month_revenue AS DECIMAL(23,2)) AS mom_rev_change, "
+    + _PCT_SQL + " AS mom_pct_change FROM ("
+    "SELECT travel_month, total_revenue, " + _PREV_SQL + " AS prev_month_revenue FROM (" + _MONTHLY_SQL + ")) "
+    "ORDER BY travel_month ASC NULLS LAST"
+)
+BEST_MONTH_SQL = q.with_trips(
+    "SELECT travel_month, CAST(sum(total_fare) AS DECIMAL(22,2)) AS mon_total_fare FROM trips GROUP BY travel_month "
+    "ORDER BY mon_total_fare DESC NULLS FIRST, travel_month ASC NULLS LAST LIMIT 1"
+)
+WORST_MONTH_SQL = q.with_trips(
+    "SELECT travel_month, CAST(sum(total_fare) AS DECIMAL(22,2)) AS mon_total_fare FROM trips GROUP BY travel_month "
+    "ORDER BY mon_total_fare ASC NULLS LAST, travel_month ASC NULLS LAST LIMIT 1"
+)
+_MONTH_SQL = "CAST(date_trunc('month', departure_date) AS DATE)"
+CUMULATIVE_REVENUE_SQL = q.with_trips(
+    "SELECT month, monthly_revenue, CAST(sum(monthly_revenue) OVER (ORDER BY month ASC NULLS LAST "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS cumulative_revenue FROM ("
+    "SELECT " + _MONTH_SQL + " AS month, CAST(sum(total_fare) AS DECIMAL(22,2)) AS monthly_revenue FROM trips GROUP BY 1) "
+    "ORDER BY month ASC NULLS LAST"
+)
+TOP_BOTTOM_MONTHS_SQL = q.with_trips(
+    "SELECT month, revenue, CASE WHEN top <= 3 THEN 'Top 3' ELSE 'Bottom 3' END AS revenue_group FROM ("
+    "SELECT *, rank() OVER (ORDER BY revenue DESC NULLS FIRST) AS top, "
+    "rank() OVER (ORDER BY revenue ASC NULLS LAST) AS bottom FROM ("
+    "SELECT " + _MONTH_SQL + " AS month, CAST(sum(total_fare) AS DECIMAL(22,2)) AS revenue FROM trips GROUP BY 1)) "
+    "WHERE top <= 3 OR bottom <= 3 ORDER BY revenue DESC NULLS FIRST"
+)
+ROUTE_MONTH_PIVOT_SQL = q.with_trips(
+    "SELECT " + _MONTH_SQL + " AS month, "
+    + ", ".join(
+        f"CAST(sum(CASE WHEN route_code = '{r}' THEN total_fare ELSE 0 END) AS DECIMAL(22,2)) AS {r.lower()}_revenue"
+        for r in ("RT001", "RT002", "RT003")
+    )
+    + " FROM trips GROUP BY 1 ORDER BY month ASC NULLS LAST"
+)

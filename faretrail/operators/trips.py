@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from faretrail.operators import reference_sql as q
 
 TRIPS_VIEW = "v_clean_trips"
 
@@ -52,3 +53,19 @@ def publish_trips(bookings: DataFrame, view: str = TRIPS_VIEW) -> DataFrame:
     """Register the trips as a temporary view and return the view."""
     clean_trips(bookings).createOrReplaceTempView(view)
     return bookings.sparkSession.table(view)
+
+
+# Reference SQL (DuckDB): completed trips over the cleaned bookings.
+TRIPS_SQL = (
+    "SELECT *, strftime(departure_date, '%Y-%m') AS travel_month, "
+    "rpad(strftime(departure_date, '%B'), 9, ' ') || ' ' || strftime(departure_date, '%Y') AS month_label, "
+    "rpad(strftime(departure_date, '%A'), 9, ' ') AS day_name, "
+    "CAST(day(departure_date) AS INTEGER) AS month_num, "
+    "CAST(dayofweek(departure_date) AS INTEGER) AS day_of_week, "
+    "CAST(fare_per_seat * seats_booked AS DECIMAL(23,2)) AS calculated_fare, "
+    "CASE WHEN trip_rating BETWEEN 4 AND 5 THEN 'Satisfied' WHEN trip_rating = 3 THEN 'Neutral' "
+    "WHEN trip_rating BETWEEN 1 AND 2 THEN 'Unsatisfied' ELSE 'No Rating' END AS satisfaction "
+    "FROM bookings WHERE booking_status = 'Completed'"
+)
+
+V_CLEAN_TRIPS_SQL = q.with_trips("SELECT * FROM trips")
