@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.operators import (
     cancellations,
+    changes as changes_ops,
     cleaning,
     dashboard,
     drivers,
+    networks,
     operations,
     passengers,
     revenue,
@@ -22,7 +24,7 @@ from faretrail.operators import (
     trips as trips_ops,
 )
 from faretrail.plans import views
-from faretrail.sources.staging import read_staging, table_path
+from faretrail.sources.staging import read_changes, read_staging, table_path
 
 
 def staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,3 +265,33 @@ def v_cancellation_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def v_passenger_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.publish_passenger_insights(trips(spark, source_dir))
+
+
+# Change feed
+
+def changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change feed, read with its declared schema."""
+    return read_changes(spark, table_path(source_dir, "booking_changes"))
+
+
+def late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes_ops.late_changes(changes(spark, source_dir))
+
+
+def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes_ops.change_feed_validation(changes(spark, source_dir), staging(spark, source_dir))
+
+
+def booking_status_as_of(spark: SparkSession, source_dir: str, instant: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Statuses as they stood at `instant` (UTC)."""
+    return changes_ops.booking_status_as_of(bookings(spark, source_dir), changes(spark, source_dir), instant)
+
+
+# Networks
+
+def passenger_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return networks.passenger_identity_links(bookings(spark, source_dir))
+
+
+def town_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return networks.town_network_components(bookings(spark, source_dir))
