@@ -16,11 +16,13 @@ from faretrail.operators import (
     cleaning,
     dashboard,
     drivers,
+    models,
     networks,
     operations,
     passengers,
     revenue,
     routes,
+    sketches,
     trips as trips_ops,
 )
 from faretrail.plans import views
@@ -295,3 +297,31 @@ def passenger_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def town_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return networks.town_network_components(bookings(spark, source_dir))
+
+
+# Approximate answers
+
+def frequent_routes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.frequent_routes_approx(bookings(spark, source_dir))
+
+
+def approx_distinct_passengers_per_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_passengers_per_route(trips(spark, source_dir))
+
+
+def approx_fare_quantiles_per_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_fare_quantiles_per_route(trips(spark, source_dir))
+
+
+# Models
+
+def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(bookings(spark, source_dir))
+
+
+def trip_rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.trip_rating_model(trips(spark, source_dir))
+
+
+def route_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.route_demand_forecast(bookings(spark, source_dir))
