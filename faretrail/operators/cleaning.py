@@ -80,14 +80,15 @@ def _clean_exprs(strict: bool) -> dict:
     }
 
 
-def clean_bookings(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_bookings(raw: DataFrame, strict: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean and type every staging row in one projection.
 
     Names, phones, dates and amounts are cleaned as in the single-rule
     operators above; amounts then become decimal(12,2) from their digits.
+    Columns named in `carry` (such as a source file and line) are kept in front.
     """
     cleaned = _clean_exprs(strict)
-    return raw.select(*[cleaned.get(c, F.col(c)).alias(c) for c in STAGING_COLUMNS])
+    return raw.select(*carry, *[cleaned.get(c, F.col(c)).alias(c) for c in STAGING_COLUMNS])
 
 
 def profile_staging(raw: DataFrame) -> DataFrame:

@@ -14,8 +14,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from faretrail.operators import cancellations, dashboard, revenue, routes
 from faretrail.operators import changes as changes_ops
 from faretrail.operators import cleaning
+from faretrail.operators import trips as trips_ops
+from faretrail.plans import views
 from faretrail.session import build_session, scratch_path
 from faretrail.sources import exports, layout
 from faretrail.sources.staging import read_bookings, read_changes, read_staging, table_path, write_table
@@ -99,6 +104,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--changes", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--unknown", required=True)
+    p = sub.add_parser("refresh-dashboard")
+    p.add_argument("--staging", required=True)
+    p.add_argument("--out", required=True)
     p = sub.add_parser("write-layout")
     p.add_argument("--bookings", required=True)
     p.add_argument("--out", required=True)
@@ -110,6 +118,8 @@ def main(argv: list[str] | None = None) -> None:
         run_land_booking_exports(spark, args.exports, args.out, args.quarantine)
     elif args.job == "apply-changes":
         run_apply_booking_changes(spark, args.bookings, args.changes, args.out, args.unknown)
+    elif args.job == "refresh-dashboard":
+        run_refresh_dashboard(spark, args.staging, args.out).show()
     elif args.job == "write-layout":
         run_write_bookings_layout(spark, read_bookings(spark, args.bookings), args.out)
     spark.stop()
@@ -151,3 +161,49 @@ def apply_booking_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, bookings_path, table_path(source_dir, "booking_changes"), bookings_path,
         scratch_path(spark, "unknown-changes"),
     )
+
+
+DASHBOARD_DATASETS = (
+    "route_revenue",
+    "route_scorecard",
+    "monthly_revenue_lag",
+    "kpi_summary",
+    "overall_cancellation_rate",
+    "vehicle_type_performance",
+)
+
+
+def run_refresh_dashboard(spark: SparkSession, staging_path: str, out_dir: str) -> DataFrame:
+    """Refresh everything the dashboard reads.
+
+    Cleans staging into `out_dir`/bookings, publishes the trips view and the five
+    report views over that typed table, and writes each dashboard dataset to
+    `out_dir`/datasets/<name>. Returns one row per dataset with its row count,
+    counted from what was written.
+    """
+    bookings_path = f"{out_dir.rstrip('/')}/bookings"
+    bookings = run_clean_bookings(spark, staging_path, bookings_path)
+    trips = trips_ops.publish_trips(bookings)
+    views.publish_all(bookings, trips)
+    datasets = {
+        "route_revenue": routes.route_revenue(trips),
+        "route_scorecard": routes.route_scorecard(trips),
+        "monthly_revenue_lag": revenue.monthly_revenue_lag(trips),
+        "kpi_summary": dashboard.kpi_summary(trips),
+        "overall_cancellation_rate": cancellations.overall_cancellation_rate(bookings),
+        "vehicle_type_performance": dashboard.vehicle_type_performance(trips),
+    }
+    counts = []
+    for name in DASHBOARD_DATASETS:
+        path = f"{out_dir.rstrip('/')}/datasets/{name}"
+        write_table(datasets[name], path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("dataset"), "n_rows"))
+    result = counts[0]
+    for df in counts[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_refresh_dashboard(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "dashboard"))

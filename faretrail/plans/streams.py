@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faretrail.plans import reports
 from faretrail.session import scratch_path
 from faretrail.streaming import changes as streams
+from faretrail.streaming import exports as export_streams
 
 
 FEED_FILES = "booking_changes*.parquet"
@@ -54,3 +55,17 @@ def stream_merge_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return streams.read_merged_bookings(spark, table)
+
+
+EXPORT_FILES = "booking_exports*.parquet"
+
+
+def land_and_clean_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the export lines found in `source_dir` into typed bookings, incrementally."""
+    out = scratch_path(spark, "export-bookings")
+    query = export_streams.land_and_clean_exports(
+        spark, source_dir, out, scratch_path(spark, "export-quarantine"), scratch_path(spark, "ckpt"),
+        file_pattern=EXPORT_FILES,
+    )
+    query.awaitTermination()
+    return export_streams.read_loaded_bookings(spark, out)
