@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as the cleaning rules understand it: space, tab, carriage return, line feed.
-WHITE_SPACE = "[ \\t\\r\\n]"
-_LETTER_OR_DIGIT = "[\\p{L}\\p{N}]"
-
-
 def strip_white_space(c: Column) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", "")
+    """Remove leading and trailing white space (space, tab, carriage return, line feed)."""
+    return F.btrim(c, F.lit(" \t\r\n"))
 
 
 def title_case_words(c: Column) -> Column:
@@ -26,18 +21,14 @@ def title_case_words(c: Column) -> Column:
     The first character of each run goes to upper case and the rest to lower
     case, in any script; other characters, inner spaces included, stay as they
     are. So '  ann-marie o'NEIL ' becomes 'Ann-Marie O'Neil'.
+
+    Spark's initcap starts words only after a space, so a space is inserted
+    after every other separator, initcap runs (a code-generated expression),
+    and the inserted spaces are removed again.
     """
-    runs = F.regexp_extract_all(
-        strip_white_space(c), F.lit(f"{_LETTER_OR_DIGIT}+|[^\\p{{L}}\\p{{N}}]+"), 0
-    )
-    capitalised = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(f"^{_LETTER_OR_DIGIT}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2)))),
-        ).otherwise(r),
-    )
-    return F.when(c.isNotNull(), F.array_join(capitalised, ""))
+    separator = "([^\\p{L}\\p{N} ])"
+    spaced = F.regexp_replace(strip_white_space(c), separator, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), separator + " ", "$1")
 
 
 def clean_phone(c: Column, prefix: str = "+254") -> Column:
@@ -56,8 +47,9 @@ def clean_phone(c: Column, prefix: str = "+254") -> Column:
     )
 
 
-def _iso(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, month, day)
+_DATE_SHAPES = (
+    "^(?:[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{2}(?:[0-9]{2})?)\\z"
+)
 
 
 def parse_mixed_date(c: Column, strict: bool = False) -> Column:
@@ -69,16 +61,20 @@ def parse_mixed_date(c: Column, strict: bool = False) -> Column:
       dd-dd-dd    day-month-year, years 00-69 are 2000-2069 and 70-99 are 1970-1999
       dd-dd-dddd  month-day-year when the middle number exceeds 12, else day-month-year
     A text of the right shape that names no calendar date (month 13, 31 February)
-    gives NULL, or fails the job when `strict` is set.
+    gives NULL, or fails the job when `strict` is set. One pattern test checks
+    the shape; the fields are then fixed-position substrings.
     """
-    p1, p2, p3 = (F.split_part(F.regexp_replace(c, "/", "-"), F.lit("-"), F.lit(i)) for i in (1, 2, 3))
-    short_year = F.when(p3.cast("int") < 70, F.concat(F.lit("20"), p3)).otherwise(F.concat(F.lit("19"), p3))
+    def part(pos: int, length: int) -> Column:
+        return F.substr(c, F.lit(pos), F.lit(length))
+
+    first, middle = part(1, 2), part(4, 2)
+    short_year = F.concat(F.when(part(7, 2) < "70", F.lit("20")).otherwise(F.lit("19")), part(7, 2))
     iso = (
-        F.when(c.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z"), _iso(p3, p2, p1))
-        .when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), _iso(p1, p2, p3))
-        .when(c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{2}\\z"), _iso(short_year, p2, p1))
-        .when(c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}\\z") & (p2.cast("int") > 12), _iso(p3, p1, p2))
-        .when(c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}\\z"), _iso(p3, p2, p1))
+        F.when(~c.rlike(_DATE_SHAPES), F.lit(None).cast("string"))
+        .when(part(5, 1) == "-", c)
+        .when(F.length(c) == 8, F.concat_ws("-", short_year, middle, first))
+        .when((part(3, 1) == "-") & (middle > "12"), F.concat_ws("-", part(7, 4), first, middle))
+        .otherwise(F.concat_ws("-", part(7, 4), middle, first))
     )
     if strict:
         return F.to_date(iso, "yyyy-MM-dd")

@@ -36,22 +36,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):
         neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
+            F.col("src").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
+        )
+        spread = (
+            labels.withColumn("_old", F.col("label"))
+            .unionByName(neighbour)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         )
-        spread = labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label"))
         target = spread.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
         jumped = spread.join(target, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
-        )
-        new_labels = jumped.checkpoint(eager=True)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+            "node", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"), "_old"
         )
-        labels = new_labels
-        if changed == 0:
+        marked = jumped.checkpoint(eager=True)
+        labels = marked.select("node", "label")
+        if marked.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
@@ -73,12 +72,17 @@ def passenger_identity_links(bookings: DataFrame) -> DataFrame:
     Returns one row per booking_id with passenger_key, the least booking_id of
     its passenger.
     """
-    phone = F.when(F.col("passenger_phone") != "", F.col("passenger_phone"))
-    name = F.when(F.col("passenger_name") != "", F.col("passenger_name"))
-    edges = _star_edges(bookings, [phone], "booking_id").unionByName(
-        _star_edges(bookings, [name, F.col("passenger_city")], "booking_id")
+    work_dir(bookings.sparkSession)
+    people = bookings.select(
+        "booking_id",
+        F.when(F.col("passenger_phone") != "", F.col("passenger_phone")).alias("phone"),
+        F.when(F.col("passenger_name") != "", F.col("passenger_name")).alias("name"),
+        "passenger_city",
+    ).checkpoint(eager=True)
+    edges = _star_edges(people, [F.col("phone")], "booking_id").unionByName(
+        _star_edges(people, [F.col("name"), F.col("passenger_city")], "booking_id")
     )
-    nodes = bookings.select(F.col("booking_id").alias("node"))
+    nodes = people.select(F.col("booking_id").alias("node"))
     return connected_components(nodes, edges).select(
         F.col("node").alias("booking_id"), F.col("component").alias("passenger_key")
     )

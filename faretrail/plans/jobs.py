@@ -152,15 +152,11 @@ def run_apply_booking_changes(spark: SparkSession, bookings_path: str, changes_p
 
 
 def apply_booking_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean staging into bookings, then merge the change feed into them."""
-    bookings_path = scratch_path(spark, "bookings")
-    write_table(
-        cleaning.clean_bookings(read_staging(spark, table_path(source_dir, "booking_staging"))), bookings_path
-    )
-    return run_apply_booking_changes(
-        spark, bookings_path, table_path(source_dir, "booking_changes"), bookings_path,
-        scratch_path(spark, "unknown-changes"),
-    )
+    """Merge the change feed into the cleaned staging bookings; returns the merged table read back."""
+    bookings = cleaning.clean_bookings(read_staging(spark, table_path(source_dir, "booking_staging")))
+    out = scratch_path(spark, "merged-bookings")
+    write_table(changes_ops.apply_booking_changes(bookings, read_changes(spark, table_path(source_dir, "booking_changes"))), out)
+    return read_bookings(spark, out)
 
 
 DASHBOARD_DATASETS = (

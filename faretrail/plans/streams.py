@@ -48,10 +48,12 @@ def stream_route_cancellations(spark: SparkSession, source_dir: str) -> DataFram
 
 def stream_merge_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     base, table, winners = (scratch_path(spark, n) for n in ("base", "live-bookings", "winners"))
-    streams.start_merge_target(reports.bookings(spark, source_dir), base, table, winners)
+    # The bucket count sets how finely a batch rewrites the table; it scales with the shuffle width.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    streams.start_merge_target(reports.bookings(spark, source_dir), base, table, winners, buckets)
     query = streams.stream_merge_changes(
         spark, _feed(source_dir), base, table, winners, scratch_path(spark, "unknown"), scratch_path(spark, "ckpt"),
-        file_pattern=FEED_FILES,
+        file_pattern=FEED_FILES, buckets=buckets,
     )
     query.awaitTermination()
     return streams.read_merged_bookings(spark, table)

@@ -18,6 +18,20 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than there are cores over all cores.
+
+    Cleaning is CPU work per row; a small file with a single row group would
+    otherwise be cleaned by one task. A large input already scans in many
+    partitions and is returned unchanged, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Land raw bookings as 21 text columns, from Parquet or headed CSV.
 
@@ -34,7 +48,7 @@ def read_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
             .csv(path)
         )
     df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in STAGING_COLUMNS])
+    return spread_small_input(df.select(*[F.col(c).cast("string").alias(c) for c in STAGING_COLUMNS]))
 
 
 def read_bookings(spark: SparkSession, path: str) -> DataFrame:

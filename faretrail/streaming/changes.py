@@ -141,18 +141,24 @@ def stream_route_cancellations(spark: SparkSession, source: str, bookings: DataF
     return _start(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
 
 
-def bucket_of(booking_id) -> F.Column:
-    return F.pmod(F.xxhash64(booking_id), F.lit(BUCKETS))
+def bucket_of(booking_id, buckets: int) -> F.Column:
+    """The bucket of a booking: a hash of its id modulo the bucket count."""
+    return F.pmod(F.xxhash64(booking_id), F.lit(buckets))
 
 
 BUCKETS = 64
 WINNERS_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.LongType(), True)])
 
 
-def start_merge_target(bookings: DataFrame, base: str, table: str, winners: str) -> None:
+def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """One task, hence one file, per bucket when written partitioned by bucket."""
+    return df.repartition(buckets, "bucket")
+
+
+def start_merge_target(bookings: DataFrame, base: str, table: str, winners: str, buckets: int = BUCKETS) -> None:
     """Lay down the starting bookings, bucketed by booking_id, as base and as the live table."""
     spark = bookings.sparkSession
-    bucketed = bookings.withColumn("bucket", bucket_of(F.col("booking_id")))
+    bucketed = _by_bucket(bookings.withColumn("bucket", bucket_of(F.col("booking_id"), buckets)), buckets)
     bucketed.write.mode("overwrite").partitionBy("bucket").parquet(base)
     spark.read.parquet(base).write.mode("overwrite").partitionBy("bucket").parquet(table)
     empty = spark.createDataFrame([], WINNERS_SCHEMA)
@@ -162,7 +168,7 @@ def start_merge_target(bookings: DataFrame, base: str, table: str, winners: str)
 def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str, winners: str,
                          unknown: str, checkpoint: str, trigger: str | int = "available_now",
                          max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
+                            file_pattern: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     """Merge the change feed into the bookings table batch by batch.
 
     The table is bucketed by booking_id. A batch touches only the buckets of
@@ -176,7 +182,7 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
     stream = read_change_stream(spark, source, max_files_per_trigger, file_pattern).select(*CHANGE_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = winning_changes(batch).withColumn("bucket", bucket_of(F.col("booking_id")))
+        incoming = winning_changes(batch).withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -187,11 +193,12 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
         so_far = spark.read.schema(WINNERS_SCHEMA).parquet(winners).where(in_touched)
         combined = (
             winning_changes(so_far.drop("bucket").unionByName(incoming.drop("bucket")))
-            .withColumn("bucket", bucket_of(F.col("booking_id")))
+            .withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
+            .transform(lambda df: _by_bucket(df, len(touched)))
             .checkpoint(eager=True)
         )
-        rebuilt = merge_winners(known, combined).withColumn("bucket", bucket_of(F.col("booking_id")))
-        rebuilt = rebuilt.checkpoint(eager=True)
+        rebuilt = merge_winners(known, combined).withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
+        rebuilt = _by_bucket(rebuilt, len(touched)).checkpoint(eager=True)
         _overwrite_partition(combined, winners, "bucket")
         _overwrite_partition(rebuilt, table, "bucket")
 
