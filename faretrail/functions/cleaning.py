@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def strip_white_space(c: Column) -> Column:
     """Remove leading and trailing white space (space, tab, carriage return, line feed)."""
     return F.btrim(c, F.lit(" \t\r\n"))
@@ -89,8 +90,15 @@ def iso_date(c: Column, strict: bool = False) -> Column:
     return F.try_to_date(shaped, "yyyy-MM-dd")
 
 
-def digits_only(c: Column) -> Column:
-    """Delete every character that is not an ASCII digit (sign and decimal point too)."""
+def digits_only(c: Column, keep_decimal: bool = False) -> Column:
+    """Delete every character that is not an ASCII digit (sign and decimal point too).
+
+    With `keep_decimal`, a leading minus sign and the decimal point survive, so
+    '-1,200.50' becomes '-1200.50' instead of '120050'.
+    """
+    if keep_decimal:
+        sign = F.when(c.rlike("^[^0-9]*-"), F.lit("-")).otherwise(F.lit(""))
+        return F.concat(sign, F.regexp_replace(c, "[^0-9.]", ""))
     return F.regexp_replace(c, "[^0-9]", "")
 
 

@@ -44,9 +44,9 @@ def parse_departure_dates(raw: DataFrame, strict: bool = False) -> DataFrame:
     return raw.withColumn("departure_date", parse_mixed_date(F.col("departure_date"), strict))
 
 
-def clean_amounts(raw: DataFrame, columns=AMOUNT_COLUMNS) -> DataFrame:
-    """Reduce the fare columns to their ASCII digits."""
-    return raw.withColumns({c: digits_only(F.col(c)) for c in columns})
+def clean_amounts(raw: DataFrame, columns=AMOUNT_COLUMNS, keep_decimal: bool = False) -> DataFrame:
+    """Reduce the fare columns to their ASCII digits (optionally keeping sign and decimal point)."""
+    return raw.withColumns({c: digits_only(F.col(c), keep_decimal) for c in columns})
 
 
 def _typed(strict: bool) -> dict:

@@ -59,6 +59,13 @@ def clean_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_clean_bookings(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "bookings"))
 
 
+def scan_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every typed booking, scanned from the bookings table the cleaning job writes."""
+    path = scratch_path(spark, "bookings")
+    run_clean_bookings(spark, table_path(source_dir, "booking_staging"), path)
+    return read_bookings(spark, path)
+
+
 def land_booking_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the export lines into a new staging table under the shared folder."""
     return run_land_booking_exports(

@@ -44,6 +44,13 @@ def trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips_ops.clean_trips(bookings(spark, source_dir))
 
 
+# Sources
+
+def stage_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table landed as 21 text columns."""
+    return staging(spark, source_dir)
+
+
 # Cleaning
 
 def clean_names(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,10 @@ def read_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Land raw bookings as 21 text columns, from Parquet or headed CSV.
 
     Parquet columns are cast to text (a no-op for text files); CSV is read with
-    the fixed schema and no inference, keeping leading and trailing spaces.
+    the fixed schema and no inference, keeping leading and trailing spaces. In
+    CSV an unquoted empty field is NULL and a quoted empty field ("") the empty
+    string: the reader's null marker is set to a character that never occurs,
+    so the two are not merged.
     """
     if fmt == "csv":
         return (
@@ -45,6 +48,8 @@ def read_staging(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .csv(path)
         )
     df = spark.read.parquet(path)
@@ -65,3 +70,7 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a DataFrame as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+# Reference SQL (DuckDB): staging as landed.
+STAGE_BOOKINGS_SQL = "SELECT * FROM booking_staging"

@@ -113,3 +113,20 @@ def test_clean_bookings_keeps_every_row_and_column(spark):
     assert (r.passenger_name, r.passenger_phone, r.departure_date, str(r.total_fare), r.seats_booked) == (
         "Jo Lee", "0711000000", dt.date(2024, 2, 1), "2000.00", 2)
     assert all(v is None for v in rows[2])
+
+
+def test_keep_decimal_amounts(spark):
+    cases = [("KES -1,200.50", "-1200.50"), ("1,200", "1200"), ("12-3", "123"), (None, None)]
+    got, expected = _apply(spark, lambda v: c.digits_only(v, keep_decimal=True), cases)
+    assert got == expected
+
+
+def test_csv_staging_keeps_spaces_and_empty_strings(spark, data_root, tmp_path):
+    from faretrail.sources.staging import read_staging
+
+    parquet = read_staging(spark, f"{data_root}/odd/booking_staging.parquet")
+    path = str(tmp_path / "staging-csv")
+    parquet.write.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
+    back = read_staging(spark, path, fmt="csv")
+    assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
