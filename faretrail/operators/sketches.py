@@ -62,18 +62,23 @@ def frequent_items(df: DataFrame, column: str, share: float = 0.05, error: float
     rows = df.select(F.col(column).cast("string").alias("key"))
     summaries = rows.mapInPandas(_partition_summaries(k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("key", "is_null", "is_total").agg(F.sum("n").alias("n"))
-    # The merged summary has at most k counters per partition (a bounded table);
-    # cut it back to k by subtracting the (k+1)-th largest sum, as Misra-Gries
-    # merging does. The row count rides along as one extra row per partition.
+    # Cut the merged summary back to k counters by subtracting the (k+1)-th
+    # largest sum, as Misra-Gries merging does. The k+1 largest come from a
+    # distributed top-k (each task keeps its own k+1), so the window below sees
+    # at most k+2 rows: those counters and the row count.
+    top = merged.where(~F.col("is_total")).orderBy(F.col("n").desc()).limit(k + 1)
+    total = merged.where(F.col("is_total")).groupBy("is_total").agg(F.sum("n").alias("n"))
+    small = top.unionByName(total.select(F.lit(None).cast("string").alias("key"), F.lit(False).alias("is_null"),
+                                         "is_total", "n"))
     whole = Window.partitionBy()
-    items = F.when(~F.col("is_total"), F.col("n"))
-    ranked = merged.withColumn("_r", F.row_number().over(Window.orderBy(items.desc_nulls_last())))
-    cut = F.coalesce(F.max(F.when(F.col("_r") == k + 1, F.col("n"))).over(whole), F.lit(0))
-    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(whole)
+    n_items = F.count(F.when(~F.col("is_total"), F.lit(1))).over(whole)
+    smallest = F.min(F.when(~F.col("is_total"), F.col("n"))).over(whole)
+    cut = F.when(n_items > k, smallest).otherwise(F.lit(0))
+    rows = F.max(F.when(F.col("is_total"), F.col("n"))).over(whole)
     est = F.col("n") - F.col("_cut")
     return (
-        ranked.withColumn("_cut", cut)
-        .withColumn("_total", total)
+        small.withColumn("_cut", cut)
+        .withColumn("_total", rows)
         .where(~F.col("is_total") & (est >= F.lit(share - error) * F.col("_total")))
         .select(F.col("key").alias(column), est.alias("est_count"))
     )

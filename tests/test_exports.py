@@ -57,3 +57,18 @@ def test_odd_lines(spark):
     assert {q.line_no for q in quarantine.collect()} == {3, 4, 5}
     report = exports.export_load_report(lines).collect()[0]
     assert (report.n_lines, report.n_rows, report.n_quarantined) == (5, 1, 3)
+
+
+def test_load_report_matches_brute_force(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/booking_exports.parquet")
+    collected = lines.collect()
+    parsed, quarantined = _brute_force(collected)
+    expected = {}
+    for file_name, _, _ in collected:
+        expected.setdefault(file_name, [0, 0, 0])[0] += 1
+    for file_name, _ in parsed:
+        expected[file_name][1] += 1
+    for file_name, _ in quarantined:
+        expected[file_name][2] += 1
+    got = {r.file_name: [r.n_lines, r.n_rows, r.n_quarantined] for r in exports.export_load_report(lines).collect()}
+    assert got == expected
