@@ -114,6 +114,11 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("refresh-dashboard")
     p.add_argument("--staging", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("validate-changes")
+    p.add_argument("--changes", required=True)
+    p.add_argument("--staging", required=True)
+    p.add_argument("--report", required=True)
+    p.add_argument("--quarantine", required=True)
     p = sub.add_parser("write-layout")
     p.add_argument("--bookings", required=True)
     p.add_argument("--out", required=True)
@@ -127,6 +132,8 @@ def main(argv: list[str] | None = None) -> None:
         run_apply_booking_changes(spark, args.bookings, args.changes, args.out, args.unknown)
     elif args.job == "refresh-dashboard":
         run_refresh_dashboard(spark, args.staging, args.out).show()
+    elif args.job == "validate-changes":
+        run_change_feed_validation(spark, args.changes, args.staging, args.report, args.quarantine).show()
     elif args.job == "write-layout":
         run_write_bookings_layout(spark, read_bookings(spark, args.bookings), args.out)
     spark.stop()
@@ -210,3 +217,17 @@ def run_refresh_dashboard(spark: SparkSession, staging_path: str, out_dir: str)
 
 def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_refresh_dashboard(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "dashboard"))
+
+
+def run_change_feed_validation(spark: SparkSession, changes_path: str, staging_path: str, report_path: str,
+                               quarantine_path: str) -> DataFrame:
+    """Check the change feed, write the per-check counts and set the failing rows aside.
+
+    Rows failing any check other than redelivery go to `quarantine_path` with
+    the names of the checks they fail; returns the counts read back.
+    """
+    feed = read_changes(spark, changes_path)
+    staging = read_staging(spark, staging_path)
+    write_table(changes_ops.change_feed_quarantine(feed, staging), quarantine_path)
+    write_table(changes_ops.change_feed_validation(feed, staging), report_path)
+    return spark.read.parquet(report_path)
