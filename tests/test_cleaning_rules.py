@@ -116,6 +116,7 @@ def test_clean_bookings_keeps_every_row_and_column(spark):
 
 
 def test_keep_decimal_amounts(spark):
+    # Made-up fare texts.
     cases = [("KES -1,200.50", "-1200.50"), ("1,200", "1200"), ("12-3", "123"), (None, None)]
     got, expected = _apply(spark, lambda v: c.digits_only(v, keep_decimal=True), cases)
     assert got == expected
