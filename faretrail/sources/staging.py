@@ -22,9 +22,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than there are cores over all cores.
 
     Cleaning is CPU work per row; a small file with a single row group would
-    otherwise be cleaned by one task. A large input already scans in many
-    partitions and is returned unchanged, so no shuffle is added at scale.
-    Filters and column pruning still reach the scan below the repartition.
+    otherwise be cleaned by one task. A scan has fewer partitions than cores
+    only when the input is small next to the cluster (splits are at most
+    spark.sql.files.maxPartitionBytes), so the round-robin shuffle is cheap
+    exactly when it is added; a large input already scans in many partitions
+    and is returned unchanged. Filters and column pruning still reach the scan
+    below the repartition.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
