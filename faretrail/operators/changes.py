@@ -73,9 +73,13 @@ def late_changes(changes: DataFrame, max_delay_seconds: int = DAY_SECONDS) -> Da
 def booking_status_as_of(bookings: DataFrame, changes: DataFrame, instant: dt.datetime | str) -> DataFrame:
     """Each booking's status at `instant` from its staged status and the changes committed by then.
 
+    `instant` is a time-zone-aware datetime or an ISO text with its offset
+    (such as '2024-07-01T00:00:00Z'), so the session time zone cannot move it.
     A booking deleted by its winning change is left out; without a change its
     own status counts when all its rows agree, else NULL.
     """
+    if isinstance(instant, dt.datetime) and instant.tzinfo is None:
+        raise ValueError("instant needs a time zone")
     counted = changes.where(F.col("changed_at") <= F.lit(instant).cast("timestamp"))
     winners = winning_changes(counted).select(
         F.col("booking_id").alias("_w_id"), F.col("op").alias("_w_op"), F.col("booking_status").alias("_w_status")

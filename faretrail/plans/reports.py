@@ -291,8 +291,8 @@ def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes_ops.change_feed_validation(changes(spark, source_dir), staging(spark, source_dir))
 
 
-def booking_status_as_of(spark: SparkSession, source_dir: str, instant: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Statuses as they stood at `instant` (UTC)."""
+def booking_status_as_of(spark: SparkSession, source_dir: str, instant: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """Statuses as they stood at `instant` (an ISO time with its offset)."""
     return changes_ops.booking_status_as_of(bookings(spark, source_dir), changes(spark, source_dir), instant)
 
 
