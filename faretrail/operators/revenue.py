@@ -91,7 +91,7 @@ def cumulative_revenue(trips: DataFrame) -> DataFrame:
         _month_start(trips)
         .groupBy("month")
         .agg(F.sum("total_fare").alias("monthly_revenue"))
-        .withColumn("cumulative_revenue", F.sum("monthly_revenue").over(running))
+        .withColumn("cumulative_revenue", F.sum("monthly_revenue").over(running).cast("decimal(22,2)"))
         .orderBy(F.col("month").asc_nulls_last())
     )
 
