@@ -138,10 +138,7 @@ def change_feed_validation(changes: DataFrame, staging: DataFrame) -> DataFrame:
     """Rows failing each check; all six checks always appear."""
     checked = change_feed_checks(changes, staging)
     copies = F.col("_copies")
-    aggs = [
-        F.sum(F.when(F.col(c), copies).otherwise(0)).alias(c)
-        for c in CHECKS if c not in ("redelivered",)
-    ]
+    aggs = [F.sum(F.when(F.col(c), copies).otherwise(0)).alias(c) for c in CHECKS if c != "redelivered"]
     # Rows beyond the first of a change_id: all copies of all versions, less one per change_id.
     per_id_rows = checked.groupBy("change_id").agg(F.sum(copies).alias("_rows"))
     redelivered = per_id_rows.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("redelivered"))
