@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from faretrail.operators import networks
 from faretrail.plans import reports
 
@@ -73,3 +75,23 @@ def test_a_long_chain_settles(spark):
     edges = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(n - 1)], "src string, dst string")
     got = {r.node: r.component for r in networks.connected_components(nodes, edges).collect()}
     assert set(got.values()) == {"000"} and len(got) == n
+
+
+def test_a_hot_phone_links_rows_without_pairs(spark):
+    # Made-up bookings: a third share one phone number; the rest pair up by name and city.
+    rows = [(f"B{i:04d}", "0700000000" if i % 3 == 0 else f"07{i:08d}", f"P{i // 2}", "Town") for i in range(600)]
+    bookings = spark.createDataFrame(rows, "booking_id string, passenger_phone string, passenger_name string, passenger_city string")
+    edges = networks._star_edges(bookings, [F.col("passenger_phone")], "booking_id")
+    assert edges.count() == len(rows)
+    got = {r.booking_id: r.passenger_key for r in networks.passenger_identity_links(bookings).collect()}
+    uf = UnionFind()
+    for bid, phone, name, city in rows:
+        uf.find(bid)
+    by_key = {}
+    for bid, phone, name, city in rows:
+        for k in (("p", phone), ("n", name, city)):
+            if k in by_key:
+                uf.union(by_key[k], bid)
+            else:
+                by_key[k] = bid
+    assert got == _components(uf, [r[0] for r in rows])
