@@ -14,8 +14,6 @@ not by the number of bookings.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,6 +22,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from faretrail.session import work_dir
 
@@ -125,48 +124,78 @@ def trip_rating_model(trips: DataFrame) -> DataFrame:
     return model.transform(data).select("booking_id", predicted.alias("predicted_rating"))
 
 
-_FORECAST_SCHEMA = "route_code string, month date, forecast_seats double, fitted_on_months int"
-
-
-def _forecast_route(horizon: int):
-    def forecast(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("month")
-        months = pd.to_datetime(series["month"])
-        seats = series["seats"].astype(float).to_numpy()
-        t = np.arange(len(seats), dtype=float)
-        slope, intercept = np.polyfit(t, seats, 1) if len(seats) >= 2 else (0.0, float(seats.mean()))
-        trend = intercept + slope * t
-        # Seasonal factor per calendar month: mean ratio of actual to trend.
-        ratio = pd.Series(np.where(trend > 0, seats / np.where(trend > 0, trend, 1), 1.0)).groupby(
-            months.dt.month.to_numpy()
-        ).mean()
-        last = months.iloc[-1]
-        out_months = [last + pd.DateOffset(months=h) for h in range(1, horizon + 1)]
-        future_t = len(seats) - 1 + np.arange(1, horizon + 1, dtype=float)
-        base = np.maximum(intercept + slope * future_t, 0.0)
-        factor = np.array([ratio.get(m.month, 1.0) for m in out_months])
-        return pd.DataFrame(
-            {
-                "route_code": series["route_code"].iloc[0],
-                "month": [m.date() for m in out_months],
-                "forecast_seats": np.round(base * factor, 1),
-                "fitted_on_months": len(seats),
-            }
-        )
-
-    return forecast
+def _monthly_seats(bookings: DataFrame, fitted_until: str | None) -> DataFrame:
+    """Seats of every booking (demand, whatever the outcome) per route and month."""
+    dated = bookings.where(F.col("departure_date").isNotNull() & F.col("route_code").isNotNull())
+    if fitted_until is not None:
+        dated = dated.where(F.col("departure_date") <= F.last_day(F.lit(fitted_until).cast("date")))
+    return dated.groupBy("route_code", F.trunc("departure_date", "month").alias("month")).agg(
+        F.sum(F.coalesce(F.col("seats_booked"), F.lit(0))).cast("double").alias("seats")
+    )
 
 
-def route_demand_forecast(bookings: DataFrame, horizon: int = 6) -> DataFrame:
+def route_demand_forecast(bookings: DataFrame, horizon: int = 6, fitted_until: str | None = None) -> DataFrame:
     """Seats booked per route for the `horizon` months after the data ends.
 
-    Seats of every booking (demand, whatever the outcome) are summed per route
-    and month in one aggregation, then each route's series gets a linear trend
-    with calendar-month seasonal factors.
+    Each route's monthly seats run from its first month to the last month of
+    the data, months without bookings counting zero. Demand shares one yearly
+    pattern across routes, so the pattern is pooled: the calendar-month index
+    is the mean, over the years seen, of all routes' seats in that month over
+    the mean month. A route's level is its mean seats with the index divided
+    out; the forecast for a month is level times that month's index. Pooling
+    keeps a small route's few bookings from setting its own seasonal shape.
+
+    `fitted_until` (a date) fits on the months up to and including its month
+    only, which lets a held-out stretch of months score the forecast.
+
+    Everything runs on the route-month table after one partial (map-side)
+    aggregation, so a route holding a large share of bookings adds no skew;
+    the tables that are broadcast have one row, or one row per calendar month.
     """
-    monthly = (
-        bookings.where(F.col("departure_date").isNotNull() & F.col("route_code").isNotNull())
-        .groupBy("route_code", F.trunc("departure_date", "month").alias("month"))
-        .agg(F.sum(F.coalesce(F.col("seats_booked"), F.lit(0))).alias("seats"))
+    work_dir(bookings.sparkSession)
+    # The route-month table is small next to the bookings; cutting its lineage
+    # once keeps the joins below from re-reading and re-cleaning the input.
+    monthly = _monthly_seats(bookings, fitted_until).checkpoint(eager=True)
+    last = monthly.agg(F.max("month").alias("_last")).withColumn("_one", F.lit(1))
+    spans = (
+        monthly.groupBy("route_code")
+        .agg(F.min("month").alias("_first"))
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(last), "_one")
+    )
+    filled = (
+        spans.select(
+            "route_code", "_last",
+            F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        )
+        .join(monthly, ["route_code", "month"], "left")
+        .withColumn("seats", F.coalesce(F.col("seats"), F.lit(0.0)))
+    )
+    totals = filled.groupBy("month").agg(F.sum("seats").alias("_total"))
+    index = (
+        totals.withColumn("_ratio", F.col("_total") / F.avg("_total").over(Window.partitionBy()))
+        .groupBy(F.month("month").alias("_cal"))
+        .agg(F.avg("_ratio").alias("_index"))
+    )
+    levels = (
+        filled.join(F.broadcast(index), F.month("month") == F.col("_cal"))
+        .groupBy("route_code", "_last")
+        .agg(
+            F.avg(F.when(F.col("_index") > 0, F.col("seats") / F.col("_index"))).alias("_level"),
+            F.count(F.lit(1)).cast("int").alias("fitted_on_months"),
+        )
+    )
+    ahead = levels.select(
+        "route_code", "_level", "fitted_on_months",
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"), "_last",
+    ).withColumn("month", F.add_months("_last", F.col("_h")))
+    return (
+        ahead.join(F.broadcast(index), F.month("month") == F.col("_cal"), "left")
+        .select(
+            "route_code",
+            "month",
+            F.round(F.coalesce(F.col("_level"), F.lit(0.0)) * F.coalesce(F.col("_index"), F.lit(1.0)), 1)
+            .alias("forecast_seats"),
+            "fitted_on_months",
+        )
     )
-    return monthly.groupBy("route_code").applyInPandas(_forecast_route(horizon), _FORECAST_SCHEMA)

@@ -100,3 +100,28 @@ def test_demand_forecast_covers_every_route(spark, data_root):
     routes = bookings.where(F.col("departure_date").isNotNull() & F.col("route_code").isNotNull()).select("route_code").distinct().count()
     assert forecast.count() == 3 * routes
     assert forecast.where(F.col("forecast_seats") < 0).count() == 0
+
+
+def test_demand_forecast_beats_route_mean_on_held_out_months(spark, data_root):
+    # Fit on every month but the last three, then score those three months.
+    bookings = reports.bookings(spark, f"{data_root}/sf0.01")
+    dated = bookings.where(F.col("departure_date").isNotNull() & F.col("route_code").isNotNull())
+    actual = dated.groupBy("route_code", F.trunc("departure_date", "month").alias("month")).agg(
+        F.sum(F.coalesce("seats_booked", F.lit(0))).cast("double").alias("seats")
+    )
+    last = actual.agg(F.max("month")).first()[0]
+    cut = actual.select(F.last_day(F.add_months(F.lit(last), -3))).first()[0]
+    forecast = models.route_demand_forecast(bookings, horizon=3, fitted_until=str(cut))
+    assert forecast.select("month").distinct().count() == 3
+    baseline = actual.where(F.col("month") <= F.lit(cut)).groupBy("route_code").agg(F.avg("seats").alias("mean"))
+    scored = (
+        forecast.join(actual, ["route_code", "month"], "left")
+        .withColumn("seats", F.coalesce("seats", F.lit(0.0)))
+        .join(baseline, "route_code")
+        .agg(
+            F.avg(F.abs(F.col("forecast_seats") - F.col("seats"))).alias("model"),
+            F.avg(F.abs(F.col("mean") - F.col("seats"))).alias("baseline"),
+        )
+        .first()
+    )
+    assert scored.model < scored.baseline
