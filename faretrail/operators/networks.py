@@ -4,10 +4,14 @@ Components are found by min-label propagation with pointer jumping, written as
 DataFrame joins and aggregations:
 
   repeat
-    label(n) <- min(label(n), label(m) for every edge n-m)     (join + min)
-    label(n) <- min(label(n), label(label(n)))                 (pointer jump)
+    label(n) <- min(label(n), label(m) for every edge n-m whose m changed)   (join + min)
+    label(n) <- min(label(n), label(label(n)))                               (pointer jump)
   until no label changes
 
+Only nodes whose label changed in the last round send it on (the others' labels
+have already reached their neighbours), so late rounds send few messages and
+the edge join shrinks to the edges of the nodes that changed.
+
 Each round is checkpointed to the shared folder, so the plan stays short and a
 lost executor recomputes one round, not the whole history. Links are emitted
 as stars (every member of a group to the group's least member), never as all
@@ -27,22 +31,23 @@ from faretrail.session import work_dir
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the least node of its component.
 
-    `nodes` has one column `node`; `edges` has `src` and `dst` (either direction).
-    Returns `node`, `component`.
+    `nodes` has one column `node` and holds every node; `edges` has `src` and
+    `dst` (either direction) between nodes. Returns `node`, `component`.
     """
     work_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    frontier = labels
     for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
+        messages = (
+            both.join(frontier.select(F.col("node").alias("dst"), F.col("label").alias("_msg")), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("_msg").alias("_msg"))
         )
-        spread = (
-            labels.withColumn("_old", F.col("label"))
-            .unionByName(neighbour)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+        spread = labels.join(messages, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_msg"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
         )
         target = spread.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
         jumped = spread.join(target, "label", "left").select(
@@ -50,7 +55,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         marked = jumped.checkpoint(eager=True)
         labels = marked.select("node", "label")
-        if marked.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
+        frontier = marked.where(F.col("label") != F.col("_old")).select("node", "label")
+        if frontier.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
