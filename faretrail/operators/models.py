@@ -6,10 +6,9 @@ the cleaning. They index and one-hot encode categorical columns, impute
 numeric ones, and fit a linear model with distributed gradient steps (L-BFGS
 over the partitions). Rows whose
 booking_id ends in the digit 0 are held out from fitting so the models can be
-judged on rows they never saw. The demand forecast fits one small seasonal
-model per route on that route's monthly totals with `applyInPandas`; each
-group is a route's monthly series, so its size is bounded by the calendar,
-not by the number of bookings.
+judged on rows they never saw. The demand forecast works on the route-month
+table with DataFrame joins and aggregations: a calendar-month index pooled over
+all routes times each route's own level.
 """
 
 from __future__ import annotations
