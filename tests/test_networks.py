@@ -95,3 +95,25 @@ def test_a_hot_phone_links_rows_without_pairs(spark):
             else:
                 by_key[k] = bid
     assert got == _components(uf, [r[0] for r in rows])
+
+
+def test_random_graphs_match_union_find(spark):
+    # Made-up graphs: sparse random edges with self-loops, repeated edges in both
+    # directions and isolated nodes, so labels keep changing for several rounds
+    # in some components while others settle at once.
+    import random
+
+    rng = random.Random(7)
+    for size, n_edges in ((60, 40), (300, 200)):
+        names = [f"n{rng.randrange(10**6):06d}-{i}" for i in range(size)]
+        pairs = [(rng.choice(names), rng.choice(names)) for _ in range(n_edges)]
+        pairs += [(a, a) for a in names[:5]] + [(b, a) for a, b in pairs[:10]] + pairs[:10]
+        nodes = spark.createDataFrame([(n,) for n in names], "node string")
+        edges = spark.createDataFrame(pairs, "src string, dst string")
+        got = {r.node: r.component for r in networks.connected_components(nodes, edges).collect()}
+        uf = UnionFind()
+        for n in names:
+            uf.find(n)
+        for a, b in pairs:
+            uf.union(a, b)
+        assert got == _components(uf, names)
