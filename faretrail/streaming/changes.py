@@ -182,6 +182,9 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
     stream = read_change_stream(spark, source, max_files_per_trigger, file_pattern).select(*CHANGE_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The steps below read the batch three times; saving it once runs the
+        # file read and the de-duplication state step once per batch.
+        batch = batch.checkpoint(eager=True)
         incoming = winning_changes(batch).withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
