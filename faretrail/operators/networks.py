@@ -1,23 +1,18 @@
 """Connected components: passengers linked across bookings, and town networks.
 
-Components are found by min-label propagation with pointer jumping, written as
-DataFrame joins and aggregations:
-
-  repeat
-    label(n) <- min(label(n), label(m) for every edge n-m whose m changed)   (join + min)
-    label(n) <- min(label(n), label(label(n)))                               (pointer jump)
-  until no label changes
-
-Only nodes whose label changed in the last round send it on (the others' labels
-have already reached their neighbours), so late rounds send few messages and
-the edge join shrinks to the edges of the nodes that changed.
-
-Each round is checkpointed to the shared folder, so the plan stays short and a
-lost executor recomputes one round, not the whole history. Links are emitted
-as stars (every member of a group to the group's least member), never as all
-pairs, so a group holding a third of all rows adds one edge per row. A hub
-label that many rows share is a skewed join key; adaptive execution splits
-such partitions at run time.
+Edges are rewired until every component is a star around its least node, in two
+alternating steps, each an aggregation and a join:
+
+  every node hands its larger neighbours to the least node it knows;
+  every node hands its smaller neighbours, and itself, to the least of them.
+
+The number of rounds follows the logarithm of a component's size, not the length of
+its chains, and copies of an edge disappear on the way, so the edge table shrinks as
+components settle. Each round is checkpointed to the shared folder, so the plan stays
+short and a lost executor recomputes one round, not the whole history. Links are
+emitted as stars (every member of a group to the group's least member), never as all
+pairs, so a group holding a third of all rows adds one edge per row. A node that many
+rows share is a skewed join key; adaptive execution splits such partitions at run time.
 """
 
 from __future__ import annotations
@@ -28,39 +23,31 @@ from pyspark.sql import functions as F
 from faretrail.session import work_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
 
     `nodes` has one column `node` and holds every node; `edges` has `src` and
     `dst` (either direction) between nodes. Returns `node`, `component`.
     """
     work_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    frontier = labels
-    for _ in range(max_rounds):
-        messages = (
-            both.join(frontier.select(F.col("node").alias("dst"), F.col("label").alias("_msg")), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("_msg").alias("_msg"))
-        )
-        spread = labels.join(messages, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_msg"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"),
-        )
-        target = spread.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
-        jumped = spread.join(target, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"), "_old"
-        )
-        marked = jumped.checkpoint(eager=True)
-        labels = marked.select("node", "label")
-        frontier = marked.where(F.col("label") != F.col("_old")).select("node", "label")
-        if frontier.limit(1).count() == 0:
+    high, low = F.greatest("src", "dst"), F.least("src", "dst")
+    stars = edges.where("src != dst").select(high.alias("src"), low.alias("dst")).distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        before = state
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_least"))
+        large = both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("_least").alias("dst")).distinct()
+        least = large.groupBy("src").agg(F.min("dst").alias("_least"))
+        small = large.join(least, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst")).unionByName(
+            least.select("src", F.col("_least").alias("dst")))
+        stars = small.where("src != dst").distinct().checkpoint(eager=True)
+    labels = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def _star_edges(rows: DataFrame, key: list[Column], node: str) -> DataFrame:
