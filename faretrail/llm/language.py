@@ -174,10 +174,13 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", calibrati
     models = CharacterModels(sorted(counts), counts)
     if models.languages:
         sample = rows.where(F.length("text").between(200, 20_000)).limit(calibration_rows).toPandas()
-        entropy, letters = models.entropies(sample["text"].tolist()) if len(sample) else (np.zeros((0, 1)), np.zeros(0))
-        for i, name in enumerate(models.languages):
-            own = entropy[((sample["lang"] == name) & (letters >= 100)).to_numpy(), i] if len(sample) else []
-            models.limits[i] = slack * max(own) if len(own) else np.inf
+        highest = np.zeros(len(models.languages))
+        for _, part in sample.groupby(np.arange(len(sample)) // 100):
+            entropy, letters = models.entropies(part["text"].tolist())
+            for i, name in enumerate(models.languages):
+                highest[i] = max([highest[i], *entropy[((part["lang"] == name) & (letters >= 100)).to_numpy(), i]])
+        models.limits = np.where(highest > 0, slack * highest, np.inf)
+    models.place = None
     return models
 
 
