@@ -19,7 +19,9 @@ from faretrail.session import work_dir
 MASKS = ((0, 1, 3, 6, 7),)
 STRETCH = 13
 AGREEMENT = 0.8
-BROADCAST_ROWS = 1_000_000
+# Most that is sent to every machine; beyond it, the same joins shuffle.
+BROADCAST_HASHES = 1_000_000
+BROADCAST_WORDS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -57,7 +59,7 @@ def contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", item
         .groupBy("_words").agg(F.collect_set("_item").alias("_items"), F.min("_item").alias("_item"))
     )
     keys = _seeds(items, "_item").withColumnRenamed("_at", "_item_at")
-    if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    if keys.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
         keys = F.broadcast(keys)
     source = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
     seeds = _seeds(source.select("_doc", words(F.col("_text")).alias("_words")), "_doc")
@@ -66,9 +68,10 @@ def contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", item
         seeds.join(keys, "_hash").select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct()
         .checkpoint(eager=True)
     )
-    placed = hits.join(items, "_item").groupBy("_doc").agg(F.collect_list(F.struct("_items", "_words", "_shift")).alias("_hits"))
+    laid = hits.join(items, "_item")
+    placed = laid.groupBy("_doc").agg(F.collect_list(F.struct("_items", "_words", "_shift")).alias("_hits"))
 
-    if hits.count() <= BROADCAST_ROWS:
+    if (laid.agg(F.sum(F.size("_words"))).first()[0] or 0) <= BROADCAST_WORDS:
         placed = F.broadcast(placed)
 
     def lay_over(hit: Column) -> Column:
