@@ -18,44 +18,50 @@ is counted per partition. Nothing but the histogram reaches the driver.
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.session import scratch_path
 
-# How a byte-level vocabulary splits text before merging: contractions, words, numbers, other marks, white space.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters on whose class every Unicode version agrees; other texts go to the tokenizer whole.
-_PLAIN = regex.compile(r"[\x00-\x7F -ɏ‐-‧€]*+")
-_CACHE_ENTRIES = 1_000_000
+# A byte-level vocabulary never merges across a space between two other characters; the space goes with what follows.
+_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_SPACE = re.compile(r" \s|\s \Z")
+_CACHE_ENTRIES = 500_000
 
 
-class _Encoder(dict):
-    """Token ids of a text as little-endian 32-bit numbers, remembering the ids of words."""
+class _Encoder:
+    """Token ids of texts as little-endian 32-bit numbers, remembering those of each word with the space before it."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        self[word] = ids = self._encode(word)
-        return ids
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, text: str) -> bytes:
-        if not _PLAIN.fullmatch(text) or any(s in text for s in self.special):
-            return self._encode(text)
-        return b"".join([self[word] for word in _SPLIT.findall(text)])
+        first, *words = _INNER_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+        new = list(set(words).difference(self.known))
+        if new:
+            if len(self.known) > _CACHE_ENTRIES:
+                self.known.clear()
+                new = list(set(words))
+            self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """One encoder per worker process, so that tasks share what it remembers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return _Encoder(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 1024, end_id: int = 2,
@@ -70,7 +76,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, length: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder = _Encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
             rows, size = [], 0
             for at in range(batch.num_rows):
