@@ -24,6 +24,8 @@ from faretrail.plans import views
 from faretrail.session import build_session, scratch_path
 from faretrail.sources import exports, layout
 from faretrail.sources.staging import read_bookings, read_changes, read_staging, table_path, write_table
+from faretrail.streaming import changes as change_streams
+from faretrail.streaming import exports as export_streams
 
 
 def run_clean_bookings(spark: SparkSession, staging_path: str, bookings_path: str, fmt: str = "parquet") -> DataFrame:
@@ -119,6 +121,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--staging", required=True)
     p.add_argument("--report", required=True)
     p.add_argument("--quarantine", required=True)
+    p = sub.add_parser("load-exports")
+    for name in ("landing", "out", "quarantine", "progress"):
+        p.add_argument(f"--{name}", required=True)
+    p = sub.add_parser("store-changes")
+    for name in ("feed", "out", "progress"):
+        p.add_argument(f"--{name}", required=True)
     p = sub.add_parser("write-layout")
     p.add_argument("--bookings", required=True)
     p.add_argument("--out", required=True)
@@ -134,15 +142,15 @@ def main(argv: list[str] | None = None) -> None:
         run_refresh_dashboard(spark, args.staging, args.out).show()
     elif args.job == "validate-changes":
         run_change_feed_validation(spark, args.changes, args.staging, args.report, args.quarantine).show()
+    elif args.job == "load-exports":
+        export_streams.land_and_clean_exports(spark, args.landing, args.out, args.quarantine, args.progress).awaitTermination()
+    elif args.job == "store-changes":
+        change_streams.stream_changes_to_table(spark, args.feed, args.out, args.progress).awaitTermination()
     elif args.job == "write-layout":
         run_write_bookings_layout(spark, read_bookings(spark, args.bookings), args.out)
     spark.stop()
 
 
-if __name__ == "__main__":
-    main()
-
-
 def run_apply_booking_changes(spark: SparkSession, bookings_path: str, changes_path: str, out_path: str,
                               unknown_path: str) -> DataFrame:
     """Merge the change feed into a bookings table and write the result to `out_path`.
@@ -166,11 +174,11 @@ def run_apply_booking_changes(spark: SparkSession, bookings_path: str, changes_p
 
 
 def apply_booking_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the change feed into the cleaned staging bookings; returns the merged table read back."""
-    bookings = cleaning.clean_bookings(read_staging(spark, table_path(source_dir, "booking_staging")))
-    out = scratch_path(spark, "merged-bookings")
-    write_table(changes_ops.apply_booking_changes(bookings, read_changes(spark, table_path(source_dir, "booking_changes"))), out)
-    return read_bookings(spark, out)
+    """Clean staging into a bookings table and merge the change feed into it; returns the merged table read back."""
+    bookings = scratch_path(spark, "bookings")
+    run_clean_bookings(spark, table_path(source_dir, "booking_staging"), bookings)
+    return run_apply_booking_changes(spark, bookings, table_path(source_dir, "booking_changes"),
+                                     scratch_path(spark, "merged-bookings"), scratch_path(spark, "unknown-changes"))
 
 
 DASHBOARD_DATASETS = (
@@ -219,6 +227,12 @@ def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_refresh_dashboard(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "dashboard"))
 
 
+def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the change feed and set failing rows aside; returns the counts."""
+    return run_change_feed_validation(spark, table_path(source_dir, "booking_changes"), table_path(source_dir, "booking_staging"),
+                                      scratch_path(spark, "feed-report"), scratch_path(spark, "feed-quarantine"))
+
+
 def run_change_feed_validation(spark: SparkSession, changes_path: str, staging_path: str, report_path: str,
                                quarantine_path: str) -> DataFrame:
     """Check the change feed, write the per-check counts and set the failing rows aside.
@@ -231,3 +245,7 @@ def run_change_feed_validation(spark: SparkSession, changes_path: str, staging_p
     write_table(changes_ops.change_feed_quarantine(feed, staging), quarantine_path)
     write_table(changes_ops.change_feed_validation(feed, staging), report_path)
     return spark.read.parquet(report_path)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,26 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.plans import reports
 from faretrail.session import scratch_path
+from faretrail.sources.staging import table_path
 from faretrail.streaming import changes as streams
 from faretrail.streaming import exports as export_streams
 
 
-FEED_FILES = "booking_changes*.parquet"
+def _files(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream for a table, and the file name to keep to if the table is a single file.
 
-
-def _feed(source_dir: str) -> str:
-    return source_dir
+    Spark streams folders. A table that is a folder of part files is streamed whole; a missing table is an error.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(source_dir, name), None) if status.isDirectory() else (source_dir, f"{name}.parquet")
 
 
 def stream_changes_to_table(spark: SparkSession, source_dir: str) -> DataFrame:
     table = scratch_path(spark, "changes-table")
-    streams.stream_changes_to_table(spark, _feed(source_dir), table, scratch_path(spark, "ckpt"), file_pattern=FEED_FILES).awaitTermination()
-    return spark.read.parquet(table)
+    feed, files = _files(spark, source_dir, "booking_changes")
+    streams.stream_changes_to_table(spark, feed, table, scratch_path(spark, "ckpt"), file_pattern=files).awaitTermination()
+    return streams.read_changes_table(spark, table)
 
 
 def stream_hourly_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     table = scratch_path(spark, "hourly-status")
-    query = streams.stream_hourly_status_changes(spark, _feed(source_dir), table, scratch_path(spark, "ckpt"), file_pattern=FEED_FILES)
+    feed, files = _files(spark, source_dir, "booking_changes")
+    query = streams.stream_hourly_status_changes(spark, feed, table, scratch_path(spark, "ckpt"), file_pattern=files)
     query.awaitTermination()
     return streams.read_hourly_status_changes(spark, table)
 
@@ -39,11 +45,10 @@ def stream_hourly_status_changes(spark: SparkSession, source_dir: str) -> DataFr
 def stream_route_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
     table = scratch_path(spark, "route-cancellations")
     bookings = reports.bookings(spark, source_dir)
-    query = streams.stream_route_cancellations(
-        spark, _feed(source_dir), bookings, table, scratch_path(spark, "ckpt"), file_pattern=FEED_FILES
-    )
+    feed, files = _files(spark, source_dir, "booking_changes")
+    query = streams.stream_route_cancellations(spark, feed, bookings, table, scratch_path(spark, "ckpt"), file_pattern=files)
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return streams.read_route_cancellations(spark, table)
 
 
 def stream_merge_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,23 +56,22 @@ def stream_merge_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     # The bucket count sets how finely a batch rewrites the table; it scales with the shuffle width.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     streams.start_merge_target(reports.bookings(spark, source_dir), base, table, winners, buckets)
+    feed, files = _files(spark, source_dir, "booking_changes")
     query = streams.stream_merge_changes(
-        spark, _feed(source_dir), base, table, winners, scratch_path(spark, "unknown"), scratch_path(spark, "ckpt"),
-        file_pattern=FEED_FILES, buckets=buckets,
+        spark, feed, base, table, winners, scratch_path(spark, "unknown"), scratch_path(spark, "ckpt"),
+        file_pattern=files, buckets=buckets,
     )
     query.awaitTermination()
     return streams.read_merged_bookings(spark, table)
 
 
-EXPORT_FILES = "booking_exports*.parquet"
-
-
 def land_and_clean_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export lines found in `source_dir` into typed bookings, incrementally."""
     out = scratch_path(spark, "export-bookings")
+    landing, files = _files(spark, source_dir, "booking_exports")
     query = export_streams.land_and_clean_exports(
-        spark, source_dir, out, scratch_path(spark, "export-quarantine"), scratch_path(spark, "ckpt"),
-        file_pattern=EXPORT_FILES,
+        spark, landing, out, scratch_path(spark, "export-quarantine"), scratch_path(spark, "ckpt"),
+        file_pattern=files,
     )
     query.awaitTermination()
     return export_streams.read_loaded_bookings(spark, out)

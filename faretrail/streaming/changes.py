@@ -1,20 +1,18 @@
 """Structured Streaming jobs over the change feed.
 
-The feed arrives as files in a folder, in arrival order, and delivers each
-change at least once (a redelivered change repeats the whole row, arrival
-time included). Every job:
+The feed arrives as files in a folder and delivers each change at least once, in
+no order that a job relies on. Every job:
 
 * reads the folder as a file stream with the declared schema and keeps its
   progress in a checkpoint folder, so a restarted job resumes where it stopped;
-* drops redelivered changes with `dropDuplicatesWithinWatermark` on change_id,
-  with the watermark on arrival time: copies share their arrival time, so the
-  de-duplication state only needs to live for the arrival jitter, not forever;
-* writes each micro-batch idempotently (a replayed batch rewrites what it
+* counts a change once however late its copies arrive: the ids of accepted
+  changes are kept by batch, and a batch is compared with those of earlier
+  batches within its own range of ids, so the lookup skips files;
+* writes each micro-batch under its batch id (a replayed batch rewrites what it
   wrote before), so a stop between writing and committing loses or repeats nothing.
 
 `trigger="available_now"` processes everything present and stops, which suits
-scheduled runs; `trigger="continuous"`-style processing uses a processing-time
-interval instead.
+scheduled runs; a number of seconds keeps the job running at that interval.
 """
 
 from __future__ import annotations
@@ -27,11 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faretrail.operators.changes import APPLY_BOOKING_CHANGES_SQL, merge_winners, winning_changes
 from faretrail.operators.reference_sql import with_bookings
 from faretrail.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, STAGING_COLUMNS
-
-# How far arrival order may stray from arrival-time order; copies of a change
-# share their arrival time, so state older than this can be dropped.
-ARRIVAL_JITTER = "2 days"
-
+from faretrail.session import work_dir
 
 def change_files(spark: SparkSession, source: str, file_pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,16 +38,6 @@ def change_files(spark: SparkSession, source: str, file_pattern: str | None = No
     return reader.parquet(source)
 
 
-def read_change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                       file_pattern: str | None = None) -> DataFrame:
-    """The change feed as a stream, with redelivered changes removed."""
-    return (
-        change_files(spark, source, file_pattern, max_files_per_trigger)
-        .withWatermark("received_at", ARRIVAL_JITTER)
-        .dropDuplicatesWithinWatermark(["change_id"])
-    )
-
-
 def _start(writer, checkpoint: str, trigger: str | int) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "available_now":
@@ -68,77 +52,114 @@ def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
+SEEN_SCHEMA = "change_id long, batch_id long"
+
+
+def _prepare(spark: SparkSession, path: str, schema: str | T.StructType) -> None:
+    """Make sure that a table written by batch can be read before its first batch."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def _accept(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The changes of a batch that no earlier batch accepted, one row each; their ids are added to `seen`."""
+    spark = batch.sparkSession
+    first, last = batch.agg(F.min("change_id"), F.max("change_id")).first()
+    earlier = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(
+        (F.col("batch_id") != batch_id) & F.col("change_id").between(F.lit(first), F.lit(last)))
+    fresh = batch.dropDuplicates(["change_id"]).join(earlier.select("change_id"), "change_id", "left_anti").checkpoint(eager=True)
+    _overwrite_partition(fresh.select("change_id").withColumn("batch_id", F.lit(batch_id)), seen, "batch_id")
+    return fresh
+
+
 def stream_changes_to_table(spark: SparkSession, source: str, table: str, checkpoint: str,
                             trigger: str | int = "available_now",
                             max_files_per_trigger: int | None = None,
                             file_pattern: str | None = None) -> StreamingQuery:
-    """Append each distinct change once to a Parquet changes table.
+    """Append each distinct change once to a Parquet changes table (see read_changes_table)."""
+    work_dir(spark)
+    _prepare(spark, f"{table}/seen", SEEN_SCHEMA)
+    _prepare(spark, f"{table}/changes", T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
 
-    The file sink records committed batches next to the data, so readers and
-    restarts see each batch exactly once.
-    """
-    stream = read_change_stream(spark, source, max_files_per_trigger, file_pattern).select(*CHANGE_COLUMNS)
-    return _start(stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint, trigger)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = _accept(batch, batch_id, f"{table}/seen")
+        _overwrite_partition(fresh.withColumn("batch_id", F.lit(batch_id)), f"{table}/changes", "batch_id")
+
+    stream = change_files(spark, source, file_pattern, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_changes_table(spark: SparkSession, table: str) -> DataFrame:
+    """The changes kept by stream_changes_to_table."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/changes").select(*CHANGE_COLUMNS)
 
 
 def stream_hourly_status_changes(spark: SparkSession, source: str, table: str, checkpoint: str,
                                  trigger: str | int = "available_now", max_delay: str = "24 hours",
                                  max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
+                                 file_pattern: str | None = None) -> StreamingQuery:
     """Count changes per commit hour and resulting status, ignoring those more than `max_delay` late.
 
-    A change counts when it arrived at most `max_delay` after its commit. The
-    windowed count keeps its state until the commit-time watermark passes the
-    hour; each batch writes the counts it updated under its batch id, and the
-    final count of an hour is the one from the latest batch (see read_hourly_status_changes).
+    A change counts when it arrived at most `max_delay` after its commit, whatever
+    else has arrived by then. Each batch writes the counts of the changes it
+    accepted; read_hourly_status_changes adds them up.
     """
-    stream = (
-        change_files(spark, source, file_pattern, max_files_per_trigger)
-        .where(F.col("received_at") <= F.col("changed_at") + F.expr(f"INTERVAL {max_delay}"))
-        .withWatermark("changed_at", f"{max_delay}")
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .groupBy(F.window("changed_at", "1 hour").alias("w"), "booking_status")
-        .agg(F.count(F.lit(1)).alias("n_changes"))
-        .select(F.col("w.start").alias("window_start"), "booking_status", "n_changes")
-    )
+    work_dir(spark)
+    _prepare(spark, f"{table}/seen", SEEN_SCHEMA)
+    _prepare(spark, f"{table}/counts", HOURLY_SCHEMA)
+    stream = change_files(spark, source, file_pattern, max_files_per_trigger).where(
+        F.col("received_at") <= F.col("changed_at") + F.expr(f"INTERVAL {max_delay}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partition(batch.withColumn("batch_id", F.lit(batch_id)), table, "batch_id")
+        hour = F.date_trunc("hour", "changed_at").alias("window_start")
+        counts = _accept(batch, batch_id, f"{table}/seen").groupBy(hour, "booking_status").agg(F.count(F.lit(1)).alias("n_changes"))
+        _overwrite_partition(counts.withColumn("batch_id", F.lit(batch_id)), f"{table}/counts", "batch_id")
 
-    return _start(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+HOURLY_SCHEMA = "window_start timestamp, booking_status string, n_changes long, batch_id long"
 
 
 def read_hourly_status_changes(spark: SparkSession, table: str) -> DataFrame:
-    """The latest count of every hour and status written by stream_hourly_status_changes."""
-    latest = F.max_by(F.col("n_changes"), F.col("batch_id"))
-    return spark.read.parquet(table).groupBy("window_start", "booking_status").agg(latest.alias("n_changes"))
+    """The count of every hour and status over all batches of stream_hourly_status_changes."""
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(f"{table}/counts")
+    return counts.groupBy("window_start", "booking_status").agg(F.sum("n_changes").alias("n_changes"))
 
 
 def stream_route_cancellations(spark: SparkSession, source: str, bookings: DataFrame, table: str,
                                checkpoint: str, trigger: str | int = "available_now",
                                max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None) -> StreamingQuery:
+                               file_pattern: str | None = None) -> StreamingQuery:
     """Per route, changes that cancel a booking or mark it a no-show, from the stream joined with bookings.
 
-    Each change meets every distinct route of its booking (a stream-static
-    join); the per-route counts are a small table, rewritten whole each batch.
+    Each change meets every distinct route of its booking. The routes are saved
+    when the job starts; each batch writes the counts of the changes it accepted,
+    and read_route_cancellations adds them up.
     """
-    routes = bookings.select("booking_id", "route_code").distinct()
-    stream = (
-        read_change_stream(spark, source, max_files_per_trigger, file_pattern)
-        .where(F.col("op") == "update")
-        .join(routes, "booking_id")
-        .groupBy("route_code")
-        .agg(
-            F.count_if(F.col("booking_status") == "Cancelled").alias("n_cancelled"),
-            F.count_if(F.col("booking_status") == "No Show").alias("n_no_show"),
-        )
-    )
+    work_dir(spark)
+    routes = bookings.select("booking_id", "route_code").distinct().checkpoint(eager=True)
+    _prepare(spark, f"{table}/seen", SEEN_SCHEMA)
+    _prepare(spark, f"{table}/counts", ROUTE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        counts = (
+            _accept(batch, batch_id, f"{table}/seen").where("op = 'update'").join(routes, "booking_id").groupBy("route_code")
+            .agg(F.count_if(F.col("booking_status") == "Cancelled").alias("n_cancelled"),
+                 F.count_if(F.col("booking_status") == "No Show").alias("n_no_show"))
+        )
+        _overwrite_partition(counts.withColumn("batch_id", F.lit(batch_id)), f"{table}/counts", "batch_id")
+
+    stream = change_files(spark, source, file_pattern, max_files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+ROUTE_SCHEMA = "route_code string, n_cancelled long, n_no_show long, batch_id long"
+
 
-    return _start(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+def read_route_cancellations(spark: SparkSession, table: str) -> DataFrame:
+    """The counts of every route over all batches of stream_route_cancellations."""
+    counts = spark.read.schema(ROUTE_SCHEMA).parquet(f"{table}/counts")
+    return counts.groupBy("route_code").agg(F.sum("n_cancelled").alias("n_cancelled"), F.sum("n_no_show").alias("n_no_show"))
 
 
 def bucket_of(booking_id, buckets: int) -> F.Column:
@@ -150,15 +171,15 @@ BUCKETS = 64
 WINNERS_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.LongType(), True)])
 
 
-def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """One task, hence one file, per bucket when written partitioned by bucket."""
-    return df.repartition(buckets, "bucket")
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Rows of a bucket together, a large bucket over several tasks and files, small ones sharing a task."""
+    return df.hint("rebalance", "bucket")
 
 
 def start_merge_target(bookings: DataFrame, base: str, table: str, winners: str, buckets: int = BUCKETS) -> None:
     """Lay down the starting bookings, bucketed by booking_id, as base and as the live table."""
     spark = bookings.sparkSession
-    bucketed = _by_bucket(bookings.withColumn("bucket", bucket_of(F.col("booking_id"), buckets)), buckets)
+    bucketed = _by_bucket(bookings.withColumn("bucket", bucket_of(F.col("booking_id"), buckets)))
     bucketed.write.mode("overwrite").partitionBy("bucket").parquet(base)
     spark.read.parquet(base).write.mode("overwrite").partitionBy("bucket").parquet(table)
     empty = spark.createDataFrame([], WINNERS_SCHEMA)
@@ -168,7 +189,7 @@ def start_merge_target(bookings: DataFrame, base: str, table: str, winners: str,
 def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str, winners: str,
                          unknown: str, checkpoint: str, trigger: str | int = "available_now",
                          max_files_per_trigger: int | None = None,
-                            file_pattern: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+                         file_pattern: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     """Merge the change feed into the bookings table batch by batch.
 
     The table is bucketed by booking_id. A batch touches only the buckets of
@@ -179,12 +200,12 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
     winners. Rebuilding from the start makes a replayed batch harmless.
     Changes naming no booking are written to `unknown` under their batch id.
     """
-    stream = read_change_stream(spark, source, max_files_per_trigger, file_pattern).select(*CHANGE_COLUMNS)
+    work_dir(spark)
+    stream = change_files(spark, source, file_pattern, max_files_per_trigger).select(*CHANGE_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The steps below read the batch three times; saving it once runs the
-        # file read and the de-duplication state step once per batch.
-        batch = batch.checkpoint(eager=True)
+        # The steps below read the batch three times; saving it reads its files once.
+        batch = batch.dropDuplicates(["change_id"]).checkpoint(eager=True)
         incoming = winning_changes(batch).withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if not touched:
@@ -197,11 +218,13 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
         combined = (
             winning_changes(so_far.drop("bucket").unionByName(incoming.drop("bucket")))
             .withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
-            .transform(lambda df: _by_bucket(df, len(touched)))
+            .transform(_by_bucket)
             .checkpoint(eager=True)
         )
         rebuilt = merge_winners(known, combined).withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
-        rebuilt = _by_bucket(rebuilt, len(touched)).checkpoint(eager=True)
+        # A row without a booking keeps a bucket whose last booking was deleted from staying as it was.
+        marks = spark.createDataFrame([(b,) for b in touched], "bucket long")
+        rebuilt = _by_bucket(rebuilt.unionByName(marks, allowMissingColumns=True)).checkpoint(eager=True)
         _overwrite_partition(combined, winners, "bucket")
         _overwrite_partition(rebuilt, table, "bucket")
 
@@ -210,7 +233,7 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
 
 def read_merged_bookings(spark: SparkSession, table: str) -> DataFrame:
     """The live bookings table kept by stream_merge_changes."""
-    return spark.read.parquet(table).select(*STAGING_COLUMNS)
+    return spark.read.parquet(table).where("booking_id is not null").select(*STAGING_COLUMNS)
 
 
 # Reference SQL (DuckDB): the final tables of the streams, computed in one batch.

@@ -11,6 +11,7 @@ import pytest
 
 from faretrail.operators import cleaning
 from faretrail.plans import reports
+from faretrail.plans import streams as plans
 from faretrail.streaming import changes as streams
 
 from .compare import diff, duckdb_connection
@@ -28,9 +29,10 @@ def _land_in_pieces(source_dir: str, folder: str, pieces: int) -> list[str]:
     return paths
 
 
-@pytest.fixture()
-def feed(data_root):
-    source = f"{data_root}/sf0.01"
+@pytest.fixture(params=["sf0.01", "odd"])
+def feed(data_root, request):
+    """The feed in six files. That of `odd` arrives in no order, up to two years late."""
+    source = f"{data_root}/{request.param}"
     landing = tempfile.mkdtemp(prefix="feed-all-")
     _land_in_pieces(source, landing, 6)
     return source, landing
@@ -52,7 +54,7 @@ def test_changes_to_table_resumes_without_loss_or_repeats(spark, feed):
     source, landing = feed
     table, ckpt = tempfile.mkdtemp(prefix="t-"), tempfile.mkdtemp(prefix="c-")
     _run_twice(lambda src: streams.stream_changes_to_table(spark, src, table, ckpt, max_files_per_trigger=1), landing)
-    assert diff(spark.read.parquet(table), duckdb_connection(source), streams.STREAM_CHANGES_TO_TABLE_SQL) is None
+    assert diff(streams.read_changes_table(spark, table), duckdb_connection(source), streams.STREAM_CHANGES_TO_TABLE_SQL) is None
 
 
 def test_hourly_status_changes_resumes(spark, feed):
@@ -73,7 +75,7 @@ def test_route_cancellations_resume(spark, feed):
         lambda src: streams.stream_route_cancellations(spark, src, bookings, table, ckpt, max_files_per_trigger=2),
         landing,
     )
-    got = spark.read.parquet(table)
+    got = streams.read_route_cancellations(spark, table)
     assert diff(got, duckdb_connection(source), streams.STREAM_ROUTE_CANCELLATIONS_SQL) is None
 
 
@@ -91,3 +93,31 @@ def test_merge_changes_ends_like_the_batch_merge(spark, feed):
     got = streams.read_merged_bookings(spark, table)
     assert diff(got, duckdb_connection(source), streams.STREAM_MERGE_CHANGES_SQL) is None
     assert spark.read.parquet(unknown).count() > 0
+
+
+def test_deleting_the_only_booking_of_a_bucket_removes_it(spark, feed):
+    source, landing = feed
+    changes = pq.read_table(f"{source}/booking_changes.parquet")
+    deleted = changes.filter([op == "delete" for op in changes["op"].to_pylist()]).slice(0, 1)
+    booking = deleted["booking_id"][0].as_py()
+    row = cleaning.clean_bookings(reports.staging(spark, source)).limit(1).drop("booking_id")
+    root = tempfile.mkdtemp(prefix="merge-")
+    base, table, winners, unknown, ckpt, one = (os.path.join(root, n) for n in ("base", "table", "winners", "unknown", "c", "feed"))
+    os.mkdir(one)
+    pq.write_table(deleted, os.path.join(one, "part-0.parquet"))
+    start = row.selectExpr(f"'{booking}' AS booking_id", "*")
+    streams.start_merge_target(start, base, table, winners)
+    streams.stream_merge_changes(spark, one, base, table, winners, unknown, ckpt).awaitTermination()
+    assert streams.read_merged_bookings(spark, table).count() == 0
+
+
+def test_tables_stored_as_folders_are_streamed(spark, data_root):
+    source, folders = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="folders-")
+    for name in ("booking_staging", "booking_changes", "booking_exports"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folders}/{name}.parquet")
+    for query in (plans.stream_changes_to_table, plans.stream_hourly_status_changes, plans.stream_route_cancellations,
+                  plans.stream_merge_changes, plans.land_and_clean_exports):
+        one, other = query(spark, source), query(spark, folders)
+        assert one.count() > 0 and one.exceptAll(other).count() == other.exceptAll(one).count() == 0
+    with pytest.raises(Exception, match="does not exist"):
+        plans.stream_changes_to_table(spark, f"{folders}/missing")
