@@ -26,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.llm.text import chunks
 from faretrail.session import scratch_path
 
 # A byte-level vocabulary never merges across a space between two other characters; the space goes with what follows.
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r" \s|\s \Z")
+_OTHER_SPACE = re.compile(r" \s")
 _CACHE_ENTRIES = 500_000
 
 
@@ -46,15 +47,18 @@ class _Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> bytes:
-        first, *words = _INNER_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        new = list(set(words).difference(self.known))
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; words not met before are encoded together."""
+        split = [_INNER_SPACE.split(t) if t.endswith(" ") or _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
+        firsts = self._encode([words[0] for words in split])
+        met = set().union(*split)
+        new = list(met.difference(self.known))
         if new:
             if len(self.known) > _CACHE_ENTRIES:
                 self.known.clear()
-                new = list(set(words))
+                new = list(met)
             self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, words))
+        return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -78,21 +82,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, length: int
     def cut(batches):
         encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
-            rows, size = [], 0
-            for at in range(batch.num_rows):
-                ids = encoder.ids(batch.column(1)[at].as_py() or "") + end
-                total = len(ids) // 4
-                first = (total - 1) % length + 1
-                for piece, stop in enumerate(range(first, total + 1, length)):
-                    start = max(0, stop - length) if piece else 0
-                    rows.append((batch.column(0)[at].as_py(), piece, start, stop - start, ids[4 * start : 4 * stop]))
-                size += len(ids)
-                if size > 16_000_000 or at == batch.num_rows - 1:
-                    columns = list(zip(*rows, strict=True))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, (batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                        [doc_id, "piece", "start", "length", "ids"])
-                    rows, size = [], 0
+            kinds = (batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            for begin, texts in chunks(batch.column(1)):
+                rows = []
+                for key, ids in zip(batch.column(0).slice(begin, len(texts)).to_pylist(), encoder.ids([t or "" for t in texts]), strict=True):
+                    ids += end
+                    total = len(ids) // 4
+                    stops = range((total - 1) % length + 1, total + 1, length)
+                    for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
+                        rows.append((key, piece, start, stop - start, ids[4 * start : 4 * stop]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                                 [doc_id, "piece", "start", "length", "ids"])
 
     return docs.select(doc_id, text).mapInArrow(cut, f"`{doc_id}` {kind}, piece int, start long, length long, ids binary")
 
