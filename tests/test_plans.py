@@ -37,8 +37,7 @@ def test_trips_filter_and_pruning_reach_the_scan(spark, data_root):
 
 
 def test_cleaning_is_a_single_projection(spark, data_root):
-    raw = spark.read.parquet(f"{data_root}/sf0.01/booking_staging.parquet")
-    plan = plan_of(clean_bookings(raw))
+    plan = plan_of(clean_bookings(reports.staging(spark, f"{data_root}/sf0.01")))
     assert "Exchange" not in plan, [l for l in plan.splitlines() if "Exchange" in l]
     assert "codegen id" in plan
 
