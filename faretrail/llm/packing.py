@@ -32,7 +32,8 @@ from faretrail.session import scratch_path
 # A byte-level vocabulary never merges across a space between two other characters; the space goes with what follows.
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile(r" \s")
-_CACHE_ENTRIES = 500_000
+_CACHE_ENTRIES = 1_000_000
+_WORDS_AT_ONCE = 128
 
 
 class _Encoder:
@@ -43,10 +44,32 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write a space as this letter.
+        self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word with a space before it.
+
+        Many words are encoded as one text, which is then cut where a token begins with a space. Words that hold
+        spaces themselves, and runs that give another number of cuts than words, are encoded word by word.
+        """
+        single, out = [w for w in words if " " in w], {}
+        plain = [w for w in words if " " not in w]
+        runs = [plain[i : i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
+        for run, ids in zip(runs, self._encode([f" {' '.join(run)}" for run in runs]), strict=True):
+            cuts = (4 * np.flatnonzero(self.begins_with_space[np.frombuffer(ids, "<u4")])).tolist()
+            if len(cuts) == len(run):
+                out.update(zip(run, [ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)], strict=True))
+            else:
+                single += run
+        out.update(zip(single, self._encode([f" {w}" for w in single]), strict=True))
+        return out
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; words not met before are encoded together."""
         split = [_INNER_SPACE.split(t) if t.endswith(" ") or _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
@@ -57,7 +80,7 @@ class _Encoder:
             if len(self.known) > _CACHE_ENTRIES:
                 self.known.clear()
                 new = list(met)
-            self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+            self.known.update(self._encode_words(new))
         return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, split, strict=True)]
 
 
