@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faretrail.functions.clock import seconds_of_day
 from faretrail.functions.numeric import rounded_quotient
 from faretrail.operators import reference_sql as q
 
@@ -65,7 +66,49 @@ def overall_cancellation_rate(bookings: DataFrame) -> DataFrame:
     ).withColumn("cancel_rate_pct", _lost_rate(F.col("cancelled"), F.col("no_show"), F.col("total")))
 
 
+def cancellation_notice(bookings: DataFrame, changes: DataFrame, hours: int = 48, utc_offset_hours: int = 3) -> DataFrame:
+    """Per route: bookings cancelled at least `hours` before departure, later than that, and after departure.
+
+    A booking's first cancellation counts. Departures are local times, `utc_offset_hours` ahead of UTC. Bookings whose
+    rows disagree on departure or route, or whose departure cannot be read, are left out.
+    """
+    first = changes.where((F.col("op") == "update") & (F.col("booking_status") == "Cancelled")).groupBy(
+        F.col("booking_id").alias("_id")).agg(F.min(F.unix_micros("changed_at")).alias("_at"))
+    leaves = F.unix_date("departure_date").cast("long") * 86400 + seconds_of_day(F.col("departure_time")) - utc_offset_hours * 3600
+    route = F.col("route_code")
+    agreed = (
+        bookings.select("booking_id", "route_code", leaves.alias("_leaves"))
+        .groupBy("booking_id")
+        .agg(F.min("_leaves").alias("_leaves"), F.max("_leaves").alias("_last"), F.count("_leaves").alias("_read"),
+             F.min(route).alias("route_code"), F.max(route).alias("_other"), F.count(route).alias("_routed"),
+             F.count(F.lit(1)).alias("_rows"))
+        .where((F.col("_leaves") == F.col("_last")) & (F.col("_read") == F.col("_rows"))
+               & route.eqNullSafe(F.col("_other")) & F.col("_routed").isin(F.lit(0), F.col("_rows")))
+    )
+    ahead = F.col("_leaves") * 1_000_000 - F.col("_at")
+    enough = hours * 3_600_000_000
+    return agreed.join(first, F.col("booking_id") == F.col("_id")).groupBy("route_code").agg(
+        F.count(F.lit(1)).alias("cancelled"),
+        F.count_if(ahead >= enough).alias("in_time"),
+        F.count_if((ahead > 0) & (ahead < enough)).alias("late"),
+        F.count_if(ahead <= 0).alias("after_departure"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
+CANCELLATION_NOTICE_SQL = q.with_bookings(
+    ", timed AS (SELECT booking_id, route_code, CASE WHEN " + q.is_clock("departure_time") + " THEN epoch_us(CAST(departure_date "
+    "AS TIMESTAMP)) // 1000000 + " + q.clock_seconds("departure_time") + " - 10800 END AS leaves FROM bookings), "
+    "agreed AS (SELECT booking_id, any_value(route_code) AS route_code, any_value(leaves) AS leaves FROM timed GROUP BY booking_id "
+    "HAVING count(DISTINCT coalesce(CAST(leaves AS VARCHAR), '?')) = 1 AND count(leaves) > 0 "
+    "AND count(DISTINCT coalesce('=' || route_code, '?')) = 1), "
+    "gone AS (SELECT booking_id, min(epoch_us(changed_at)) AS cancelled_us FROM booking_changes WHERE op = 'update' "
+    "AND booking_status = 'Cancelled' GROUP BY booking_id), "
+    "notice AS (SELECT route_code, leaves * 1000000 - cancelled_us AS ahead FROM agreed JOIN gone USING (booking_id)) "
+    "SELECT route_code, count(*) AS cancelled, count(*) FILTER (WHERE ahead >= 172800000000) AS in_time, "
+    "count(*) FILTER (WHERE ahead > 0 AND ahead < 172800000000) AS late, count(*) FILTER (WHERE ahead <= 0) AS after_departure "
+    "FROM notice GROUP BY route_code"
+)
 STATUS_BREAKDOWN_SQL = q.with_bookings(
     "SELECT booking_status, count(*) AS total_booking FROM bookings GROUP BY booking_status"
 )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.schema import CHANGE_COLUMNS, CHANGED_COLUMNS, STAGING_COLUMNS
@@ -166,7 +166,28 @@ def change_feed_quarantine(changes: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def booking_history(changes: DataFrame) -> DataFrame:
+    """Every version of every changed booking with the time it was valid; late changes take their place by commit time.
+
+    A version ends when the booking's next change is committed; `valid_to` is NULL for one that still holds. Deletes end
+    a version and give no row. The changes of one booking are sorted together, spilling to disk when there are many.
+    """
+    known = changes.where(F.col("op").isin("update", "delete")).dropDuplicates(["change_id"])
+    following = Window.partitionBy("booking_id").orderBy("changed_at", "change_id")
+    return (
+        known.withColumn("valid_to", F.lead("changed_at").over(following))
+        .where(F.col("op") == "update")
+        .select("booking_id", "change_id", *CHANGED_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to")
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
+BOOKING_HISTORY_SQL = (
+    "SELECT booking_id, change_id, booking_status, seats_booked, total_fare, trip_rating, CAST(changed_at AS TIMESTAMP) "
+    "AS valid_from, CAST(next AS TIMESTAMP) AS valid_to FROM (SELECT *, lead(changed_at) OVER (PARTITION BY booking_id "
+    "ORDER BY changed_at, change_id) AS next FROM (SELECT DISTINCT ON (change_id) * FROM booking_changes) "
+    "WHERE op IN ('update', 'delete')) WHERE op = 'update'"
+)
 _TS = "CAST({} AS TIMESTAMP)"
 _WINNER_SQL = (
     "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY changed_at DESC, "

@@ -8,7 +8,7 @@ and ranks over drivers use the distributed positions of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import exact_mean, float_mean
@@ -84,7 +84,40 @@ def top_rated_driver(trips: DataFrame) -> DataFrame:
     return per_driver.join(F.broadcast(best), F.col("avg_driver_rating") == F.col("_best")).drop("_best")
 
 
+def driver_consistency(trips: DataFrame, target: str = "4.0") -> DataFrame:
+    """Per driver: months with passenger ratings, months whose mean reaches `target`, the longest run of those, the worst mean.
+
+    A month without a rating breaks a run. Trips are summed per month first, so a driver's window holds one row a month.
+    """
+    d = F.col("departure_date")
+    monthly = (
+        trips.where(F.col("driver_name").isNotNull() & d.isNotNull() & F.col("trip_rating").isNotNull())
+        .groupBy("driver_name", (F.year(d) * 12 + F.month(d)).alias("_month"))
+        .agg(
+            (F.sum("trip_rating") >= F.count("trip_rating") * F.lit(target).cast("decimal(4,2)")).cast("long").alias("_good"),
+            exact_mean(F.col("trip_rating"), 2, precision=16).alias("_rating"),
+        )
+    )
+    so_far = F.sum("_good").over(Window.partitionBy("driver_name").orderBy("_month"))
+    # Good months that follow each other share the difference between month and number.
+    runs = monthly.withColumn("_run", F.col("_month") - so_far).groupBy("driver_name", "_run").agg(
+        F.count(F.lit(1)).alias("_rated"), F.sum("_good").alias("_good"), F.min("_rating").alias("_rating"))
+    return runs.groupBy("driver_name").agg(
+        F.sum("_rated").alias("rated_months"), F.sum("_good").alias("good_months"),
+        F.max("_good").alias("longest_run"), F.min("_rating").alias("worst_rating"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
+DRIVER_CONSISTENCY_SQL = q.with_trips(
+    ", m AS (SELECT driver_name, date_diff('month', DATE '1970-01-01', departure_date) AS month, "
+    "sum(trip_rating) >= 4 * count(*) AS good, " + q.mean_2dp("trip_rating") + " AS rating FROM trips "
+    "WHERE driver_name IS NOT NULL AND departure_date IS NOT NULL AND trip_rating IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT driver_name, count(*) AS run FROM (SELECT driver_name, month - row_number() OVER (PARTITION BY driver_name "
+    "ORDER BY month) AS part FROM m WHERE good) GROUP BY driver_name, part) "
+    "SELECT driver_name, count(*) AS rated_months, count(*) FILTER (WHERE good) AS good_months, "
+    "coalesce((SELECT max(run) FROM r WHERE r.driver_name = m.driver_name), 0) AS longest_run, min(rating) AS worst_rating "
+    "FROM m GROUP BY driver_name"
+)
 DRIVER_LEADERBOARD_SQL = q.with_trips(
     "SELECT driver_name, total_revenue, avg_driver_rating, "
     "CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, driver_name ASC NULLS LAST) AS INTEGER) "

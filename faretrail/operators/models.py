@@ -2,7 +2,8 @@
 
 The two supervised models are Spark ML pipelines over a feature frame that is
 checkpointed once to the shared folder, so fitting and scoring do not re-run
-the cleaning. They index and one-hot encode categorical columns, impute
+the cleaning. They hash categorical columns into a fixed number of features, so
+the model stays of one size however many drivers or routes there are, impute
 numeric ones, and fit a linear model with distributed gradient steps (L-BFGS
 over the partitions). Rows whose
 booking_id ends in the digit 0 are held out from fitting so the models can be
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
@@ -48,16 +49,13 @@ def _departure_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(categorical: list[str], numeric: list[str], estimator) -> Pipeline:
-    indexed = [f"{c}__i" for c in categorical]
-    encoded = [f"{c}__v" for c in categorical]
+def _pipeline(categorical: list[str], numeric: list[str], estimator, width: int = 1 << 14) -> Pipeline:
     imputed = [f"{c}__m" for c in numeric]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=width),
             Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
-            VectorAssembler(inputCols=[*encoded, *imputed], outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=["hashed", *imputed], outputCol="features", handleInvalid="keep"),
             estimator,
         ]
     )
@@ -115,7 +113,7 @@ def trip_rating_model(trips: DataFrame) -> DataFrame:
     model = _fit(
         _pipeline(
             RATING_CATEGORICAL, RATING_NUMERIC,
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50, solver="l-bfgs"),
         ),
         data,
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.functions.clock import hour_and_minute
 from faretrail.functions.numeric import exact_mean, rounded_quotient
 from faretrail.operators.trips import day_number, padded_day_name
 from faretrail.operators import reference_sql as q
@@ -62,7 +63,32 @@ def vehicle_load_bands(bookings: DataFrame, low: int = 2, high: int = 3) -> Data
     )
 
 
+def departure_capacity(trips: DataFrame) -> DataFrame:
+    """Per route, weekday and departure time: departures, mean seats and most seats of one departure.
+
+    A departure is one route, date and time to the minute. Trips whose date or time cannot be read are left out.
+    """
+    time = hour_and_minute(F.col("departure_time"))
+    departures = (
+        trips.where(F.col("departure_date").isNotNull() & time.isNotNull())
+        .groupBy("route_code", "departure_date", time.alias("departure_time"))
+        .agg(F.coalesce(F.sum("seats_booked"), F.lit(0)).alias("_seats"))
+    )
+    return departures.groupBy("route_code", day_number(F.col("departure_date")).alias("day_of_week"), "departure_time").agg(
+        F.count(F.lit(1)).alias("departures"),
+        exact_mean(F.col("_seats"), 2, precision=25).alias("avg_seats"),
+        F.max("_seats").alias("peak_seats"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
+DEPARTURE_CAPACITY_SQL = q.with_trips(
+    ", d AS (SELECT route_code, departure_date, lpad(split_part(departure_time, ':', 1), 2, '0') || ':' || "
+    "split_part(departure_time, ':', 2) AS t, coalesce(sum(seats_booked), 0) AS seats FROM trips WHERE departure_date IS NOT NULL AND "
+    + q.is_clock("departure_time") + " GROUP BY ALL) SELECT route_code, CAST(dayofweek(departure_date) AS INTEGER) AS day_of_week, "
+    "t AS departure_time, count(*) AS departures, " + q.mean_2dp("seats", "DECIMAL(25,2)") + " AS avg_seats, "
+    "CAST(max(seats) AS BIGINT) AS peak_seats FROM d GROUP BY ALL"
+)
 WEEKDAY_REVENUE_SQL = q.with_trips(
     "SELECT CAST(dayofweek(departure_date) AS INTEGER) AS day_num, "
     "rpad(strftime(departure_date, '%A'), 9, ' ') AS day_name, count(*) AS total_bookings, "

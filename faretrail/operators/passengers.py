@@ -75,7 +75,34 @@ def spend_quartiles(trips: DataFrame, tiles: int = 4, top_label: str = "Top Spen
     ).orderBy(F.col("total_spent").desc_nulls_first())
 
 
+def passenger_retention(trips: DataFrame) -> DataFrame:
+    """How many passengers travel again in the months after their first trip, by month of first trip.
+
+    A passenger is a cleaned phone number. The months of one passenger are few, so they are gathered as a set.
+    """
+    month = F.trunc("departure_date", "month")
+    months = (
+        trips.where(F.col("departure_date").isNotNull() & (F.col("passenger_phone") != ""))
+        .groupBy("passenger_phone").agg(F.collect_set(month).alias("_months"))
+        .select(F.array_min("_months").alias("first_month"), F.explode("_months").alias("_month"))
+    )
+    counts = months.groupBy(
+        "first_month", F.months_between("_month", "first_month").cast("int").alias("months_later")
+    ).agg(F.count(F.lit(1)).alias("passengers"))
+    everyone = F.max("passengers").over(Window.partitionBy("first_month"))
+    return counts.withColumn("retained_pct", rounded_quotient(F.col("passengers") * 100, everyone, 1, precision=25))
+
+
 # Reference SQL (DuckDB) over the raw tables.
+PASSENGER_RETENTION_SQL = q.with_trips(
+    ", t AS (SELECT DISTINCT passenger_phone AS p, CAST(date_trunc('month', departure_date) AS DATE) AS m FROM trips "
+    "WHERE departure_date IS NOT NULL AND passenger_phone <> ''), "
+    "f AS (SELECT p, min(m) AS first_month FROM t GROUP BY p), "
+    "size AS (SELECT first_month, count(*) AS n FROM f GROUP BY first_month), "
+    "c AS (SELECT first_month, CAST(date_diff('month', first_month, m) AS INTEGER) AS months_later, count(*) AS passengers "
+    "FROM t JOIN f USING (p) GROUP BY ALL) SELECT first_month, months_later, passengers, "
+    + q.round_div("100 * passengers", "n", 1, "DECIMAL(25,1)") + " AS retained_pct FROM c JOIN size USING (first_month)"
+)
 def _top_cities_sql(fare_col: str) -> str:
     return q.with_trips(
         "SELECT passenger_city, count(*) AS total_bookings, CAST(sum(seats_booked) AS BIGINT) AS total_seats, "

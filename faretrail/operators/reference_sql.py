@@ -95,6 +95,19 @@ def float_mean(col: str) -> str:
     return f"CAST(sum({col}) AS DOUBLE) / count({col})"
 
 
+def is_clock(col: str) -> str:
+    """Whether the text is a time written H:MM, HH:MM or HH:MM:SS."""
+    return (
+        f"(regexp_full_match({col}, '([0-1]?[0-9]|2[0-3]):[0-5][0-9]') "
+        f"OR regexp_full_match({col}, '([0-1][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))"
+    )
+
+
+def clock_seconds(col: str) -> str:
+    parts = [f"coalesce(TRY_CAST(split_part({col}, ':', {i}) AS BIGINT), 0) * {n}" for i, n in ((1, 3600), (2, 60), (3, 1))]
+    return f"({' + '.join(parts)})"
+
+
 def with_bookings(body: str) -> str:
     from faretrail.operators.cleaning import BOOKINGS_SQL
 

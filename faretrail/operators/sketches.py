@@ -1,9 +1,7 @@
 """Approximate answers that stay small however large the data grows.
 
-* Heavy routes: a Misra-Gries summary per partition (at most k counters, built
-  with vectorised pandas counting inside each task), merged across partitions
-  by summing and cutting back to k counters. One pass over the rows; the merged
-  counts undercount by at most N / (k + 1).
+* Heavy routes: `approx_top_k`, a frequent-items sketch of fixed size that is built in
+  each task and merged; NULL is counted beside it.
 * Distinct passengers per route: HyperLogLog++ (`approx_count_distinct`).
 * Fare quantiles per route: the Greenwald-Khanna style sketch behind
   `percentile_approx`, which returns values that occur in the data.
@@ -12,45 +10,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "key string, is_null boolean, is_total boolean, n long"
-
-
-def _partition_summaries(k: int):
-    # Kept self-contained: executors run it without importing this package.
-    def cut_back(counts: pd.Series) -> pd.Series:
-        """Misra-Gries reduction: subtract the (k+1)-th largest count and keep what stays positive."""
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            keys = batch["key"].fillna("\u0000null")
-            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
-            counts = cut_back(counts)
-        is_null = counts.index == "\u0000null"
-        yield pd.DataFrame(
-            {
-                "key": [None if n else key for key, n in zip(counts.index, is_null)] + [None],
-                "is_null": list(is_null) + [False],
-                "is_total": [False] * len(counts) + [True],
-                "n": list(counts.values.astype("int64")) + [rows],
-            }
-        )
-
-    return summarise
-
 
 def frequent_items(df: DataFrame, column: str, share: float = 0.05, error: float = 0.01) -> DataFrame:
     """Values of `column` holding at least `share` of the rows, with counts within `error` * N.
@@ -58,29 +21,21 @@ def frequent_items(df: DataFrame, column: str, share: float = 0.05, error: float
     Every value with count >= share * N is returned and none with count below
     (share - error) * N; NULL is a value of its own.
     """
-    k = math.ceil(1 / error)
-    rows = df.select(F.col(column).cast("string").alias("key"))
-    summaries = rows.mapInPandas(_partition_summaries(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("key", "is_null", "is_total").agg(F.sum("n").alias("n"))
-    # Cut the merged summary back to k counters by subtracting the (k+1)-th
-    # largest sum, as Misra-Gries merging does. The k+1 largest come from a
-    # distributed top-k (each task keeps its own k+1), so the window below sees
-    # at most k+2 rows: those counters and the row count.
-    top = merged.where(~F.col("is_total")).orderBy(F.col("n").desc()).limit(k + 1)
-    total = merged.where(F.col("is_total")).groupBy("is_total").agg(F.sum("n").alias("n"))
-    small = top.unionByName(total.select(F.lit(None).cast("string").alias("key"), F.lit(False).alias("is_null"),
-                                         "is_total", "n"))
-    whole = Window.partitionBy()
-    n_items = F.count(F.when(~F.col("is_total"), F.lit(1))).over(whole)
-    smallest = F.min(F.when(~F.col("is_total"), F.col("n"))).over(whole)
-    cut = F.when(n_items > k, smallest).otherwise(F.lit(0))
-    rows = F.max(F.when(F.col("is_total"), F.col("n"))).over(whole)
-    est = F.col("n") - F.col("_cut")
+    # The sketch is off by at most 3.5 / size, and holds three quarters of its size: half the error allowed.
+    tracked = math.ceil(5.25 / error)
+    reported = math.ceil(2 / (share - error))
+    value = F.col(column).cast("string")
+    summary = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(value.isNull()).alias("_nulls"),
+        F.call_function("approx_top_k", value, F.lit(reported), F.lit(tracked)).alias("_top"),
+    )
+    found = summary.select("_rows", "_nulls", F.explode_outer("_top").alias("_t")).select("_rows", "_t.item", "_t.count")
+    nulls = summary.select("_rows", F.lit(None).cast("string").alias("item"), F.col("_nulls").alias("count"))
     return (
-        small.withColumn("_cut", cut)
-        .withColumn("_total", rows)
-        .where(~F.col("is_total") & (est >= F.lit(share - error) * F.col("_total")))
-        .select(F.col("key").alias(column), est.alias("est_count"))
+        found.where(F.col("item").isNotNull()).unionByName(nulls)
+        .where((F.col("count") > 0) & (F.col("count") >= F.lit(share - error / 2) * F.col("_rows")))
+        .select(F.col("item").alias(column), F.col("count").alias("est_count"))
     )
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from faretrail.operators import reference_sql as q
 
-TRIPS_VIEW = "v_clean_trips"
-
 
 def satisfaction_label(rating):
     """4-5 Satisfied, 3 Neutral, 1-2 Unsatisfied, anything else (NULL, 0, 6) No Rating."""
@@ -49,12 +47,6 @@ def clean_trips(bookings: DataFrame) -> DataFrame:
     )
 
 
-def publish_trips(bookings: DataFrame, view: str = TRIPS_VIEW) -> DataFrame:
-    """Register the trips as a temporary view and return the view."""
-    clean_trips(bookings).createOrReplaceTempView(view)
-    return bookings.sparkSession.table(view)
-
-
 # Reference SQL (DuckDB): completed trips over the cleaned bookings.
 TRIPS_SQL = (
     "SELECT *, strftime(departure_date, '%Y-%m') AS travel_month, "

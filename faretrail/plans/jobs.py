@@ -11,16 +11,20 @@ shared working folder and returns what it wrote, read back.
 from __future__ import annotations
 
 import argparse
+import os
+import secrets
+import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
-from faretrail.operators import cancellations, dashboard, revenue, routes
+from faretrail.operators import cancellations, dashboard, revenue, routes, sharing
 from faretrail.operators import changes as changes_ops
 from faretrail.operators import cleaning
 from faretrail.operators import trips as trips_ops
 from faretrail.plans import views
+from faretrail.schema import STAGING_COLUMNS
 from faretrail.session import build_session, scratch_path
 from faretrail.sources import exports, layout
 from faretrail.sources.staging import read_bookings, read_changes, read_staging, table_path, write_table
@@ -130,6 +134,21 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("write-layout")
     p.add_argument("--bookings", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("nightly-refresh")
+    for name in ("staging", "exports", "changes", "out"):
+        p.add_argument(f"--{name}", required=True)
+    p = sub.add_parser("write-history")
+    p.add_argument("--changes", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("share-bookings")
+    p.add_argument("--bookings", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--secret-file", required=True)
+    p = sub.add_parser("compare-routes")
+    p.add_argument("--layout", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--before", nargs=2, required=True, metavar="DATE")
+    p.add_argument("--after", nargs=2, required=True, metavar="DATE")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"faretrail-{args.job}")
     if args.job == "clean-bookings":
@@ -148,6 +167,15 @@ def main(argv: list[str] | None = None) -> None:
         change_streams.stream_changes_to_table(spark, args.feed, args.out, args.progress).awaitTermination()
     elif args.job == "write-layout":
         run_write_bookings_layout(spark, read_bookings(spark, args.bookings), args.out)
+    elif args.job == "nightly-refresh":
+        run_nightly_booking_refresh(spark, args.staging, args.exports, args.changes, args.out)
+    elif args.job == "write-history":
+        run_booking_history(spark, args.changes, args.out)
+    elif args.job == "share-bookings":
+        run_share_bookings(spark, read_bookings(spark, args.bookings), args.out, Path(args.secret_file).read_text().strip())
+    elif args.job == "compare-routes":
+        saved = layout.read_bookings_layout(spark, args.layout)
+        write_table(routes.route_period_comparison(saved, tuple(args.before), tuple(args.after)), args.out)
     spark.stop()
 
 
@@ -191,18 +219,9 @@ DASHBOARD_DATASETS = (
 )
 
 
-def run_refresh_dashboard(spark: SparkSession, staging_path: str, out_dir: str) -> DataFrame:
-    """Refresh everything the dashboard reads.
-
-    Cleans staging into `out_dir`/bookings, publishes the trips view and the five
-    report views over that typed table, and writes each dashboard dataset to
-    `out_dir`/datasets/<name>. Returns one row per dataset with its row count,
-    counted from what was written.
-    """
-    bookings_path = f"{out_dir.rstrip('/')}/bookings"
-    bookings = run_clean_bookings(spark, staging_path, bookings_path)
-    trips = trips_ops.publish_trips(bookings)
-    views.publish_all(bookings, trips)
+def write_dashboard(spark: SparkSession, bookings: DataFrame, out_dir: str) -> DataFrame:
+    """Write each dashboard dataset to `out_dir`/<name>; returns one row per dataset with its row count."""
+    trips = trips_ops.clean_trips(bookings)
     datasets = {
         "route_revenue": routes.route_revenue(trips),
         "route_scorecard": routes.route_scorecard(trips),
@@ -213,7 +232,7 @@ def run_refresh_dashboard(spark: SparkSession, staging_path: str, out_dir: str)
     }
     counts = []
     for name in DASHBOARD_DATASETS:
-        path = f"{out_dir.rstrip('/')}/datasets/{name}"
+        path = f"{out_dir}/{name}"
         write_table(datasets[name], path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows"))
@@ -223,10 +242,77 @@ def run_refresh_dashboard(spark: SparkSession, staging_path: str, out_dir: str)
     return result
 
 
+def run_refresh_dashboard(spark: SparkSession, staging_path: str, out_dir: str) -> DataFrame:
+    """Refresh everything the dashboard reads.
+
+    Cleans staging into `out_dir`/bookings, publishes the trips and report views over
+    that typed table, and writes each dashboard dataset to `out_dir`/datasets/<name>.
+    Returns one row per dataset with its row count, counted from what was written.
+    """
+    out = out_dir.rstrip("/")
+    bookings = run_clean_bookings(spark, staging_path, f"{out}/bookings")
+    views.publish_views(spark, f"{out}/bookings")
+    return write_dashboard(spark, bookings, f"{out}/datasets")
+
+
 def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_refresh_dashboard(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "dashboard"))
 
 
+def run_nightly_booking_refresh(spark: SparkSession, staging_path: str, exports_path: str, changes_path: str,
+                                out_dir: str) -> DataFrame:
+    """Bring the bookings and all that reads them up to date from staging, depot exports and the change feed.
+
+    Each run writes a new folder below `out_dir`: bookings, the export lines that do not parse (quarantine), changes of
+    unknown bookings and the dashboard datasets. When all are written, the view `bookings`, which the report views read,
+    and the views dashboard_<dataset> move to the new folder. A run that stops earlier leaves the old tables in use.
+    """
+    run = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+    run_land_booking_exports(spark, exports_path, f"{run}/export-rows", f"{run}/quarantine")
+    exported = spark.read.parquet(f"{run}/export-rows").select(*STAGING_COLUMNS)
+    raw = read_staging(spark, staging_path).unionByName(exported).distinct()
+    write_table(cleaning.clean_bookings(raw), f"{run}/cleaned")
+    bookings = run_apply_booking_changes(spark, f"{run}/cleaned", changes_path, f"{run}/bookings", f"{run}/unknown-changes")
+    write_dashboard(spark, bookings, f"{run}/datasets")
+    views.publish_views(spark, f"{run}/bookings")
+    for name in DASHBOARD_DATASETS:
+        views.publish_table(spark, f"dashboard_{name}", f"{run}/datasets/{name}")
+    return bookings
+
+
+def nightly_booking_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_nightly_booking_refresh(spark, *[table_path(source_dir, f"booking_{n}") for n in ("staging", "exports", "changes")],
+                                       scratch_path(spark, "nightly"))
+
+
+def run_booking_history(spark: SparkSession, changes_path: str, out_path: str) -> DataFrame:
+    """Write every version of the changed bookings; returns them read back."""
+    write_table(changes_ops.booking_history(read_changes(spark, changes_path)), out_path)
+    return spark.read.parquet(out_path)
+
+
+def booking_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_booking_history(spark, table_path(source_dir, "booking_changes"), scratch_path(spark, "history"))
+
+
+def run_share_bookings(spark: SparkSession, bookings: DataFrame, out_path: str, secret: str) -> DataFrame:
+    """Write the bookings without names and phone numbers; returns them read back."""
+    write_table(sharing.share_bookings(bookings, secret), out_path)
+    return spark.read.parquet(out_path)
+
+
+def share_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share the cleaned bookings under the secret in BOOKINGS_SECRET, or under one made for this run alone."""
+    bookings = cleaning.clean_bookings(read_staging(spark, table_path(source_dir, "booking_staging")))
+    secret = os.environ.get("BOOKINGS_SECRET") or secrets.token_hex(32)
+    return run_share_bookings(spark, bookings, scratch_path(spark, "shared-bookings"), secret)
+
+
+def route_period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the bookings layout and compare the routes' two periods from it."""
+    return routes.route_period_comparison(write_bookings_layout(spark, source_dir))
+
+
 def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the change feed and set failing rows aside; returns the counts."""
     return run_change_feed_validation(spark, table_path(source_dir, "booking_changes"), table_path(source_dir, "booking_staging"),

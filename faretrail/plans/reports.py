@@ -15,6 +15,7 @@ from faretrail.operators import (
     changes as changes_ops,
     cleaning,
     dashboard,
+    drift,
     drivers,
     models,
     networks,
@@ -26,7 +27,8 @@ from faretrail.operators import (
     trips as trips_ops,
 )
 from faretrail.plans import views
-from faretrail.sources.staging import read_changes, read_staging, table_path
+from faretrail.session import scratch_path
+from faretrail.sources.staging import read_changes, read_staging, table_path, write_table
 
 
 def staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def repeated_booking_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def v_clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed trips, published as the view v_clean_trips."""
-    return trips_ops.publish_trips(bookings(spark, source_dir))
+    return published_views(spark, source_dir)["v_clean_trips"]
 
 
 # Routes
@@ -162,6 +164,10 @@ def top_rated_driver(spark: SparkSession, source_dir: str) -> DataFrame:
     return drivers.top_rated_driver(trips(spark, source_dir))
 
 
+def driver_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drivers.driver_consistency(trips(spark, source_dir))
+
+
 # Monthly revenue
 
 def monthly_revenue_lag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,6 +220,10 @@ def spend_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return passengers.spend_quartiles(trips(spark, source_dir))
 
 
+def passenger_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return passengers.passenger_retention(trips(spark, source_dir))
+
+
 # Cancellations and operations
 
 def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,6 +254,14 @@ def vehicle_load_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.vehicle_load_bands(bookings(spark, source_dir))
 
 
+def departure_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.departure_capacity(trips(spark, source_dir))
+
+
+def cancellation_notice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cancellations.cancellation_notice(bookings(spark, source_dir), changes(spark, source_dir))
+
+
 # Dashboard
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,24 +274,31 @@ def vehicle_type_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Published views
 
+def published_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Save the cleaned bookings and publish the views over them."""
+    path = scratch_path(spark, "bookings")
+    write_table(bookings(spark, source_dir), path)
+    return views.publish_views(spark, path)
+
+
 def v_route_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish_route_performance(trips(spark, source_dir))
+    return published_views(spark, source_dir)["v_route_performance"]
 
 
 def v_driver_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish_driver_performance(trips(spark, source_dir))
+    return published_views(spark, source_dir)["v_driver_performance"]
 
 
 def v_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish_monthly_revenue(trips(spark, source_dir))
+    return published_views(spark, source_dir)["v_monthly_revenue"]
 
 
 def v_cancellation_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish_cancellation_analysis(bookings(spark, source_dir))
+    return published_views(spark, source_dir)["v_cancellation_analysis"]
 
 
 def v_passenger_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish_passenger_insights(trips(spark, source_dir))
+    return published_views(spark, source_dir)["v_passenger_insights"]
 
 
 # Change feed
@@ -296,6 +321,12 @@ def booking_status_as_of(spark: SparkSession, source_dir: str, instant: str = "2
     return changes_ops.booking_status_as_of(bookings(spark, source_dir), changes(spark, source_dir), instant)
 
 
+def staging_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live bookings that staging lacks or holds in an older state."""
+    live = read_staging(spark, table_path(source_dir, "live_bookings"))
+    return drift.staging_drift(bookings(spark, source_dir), cleaning.clean_bookings(live))
+
+
 # Networks
 
 def passenger_identity_links(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ line, so it runs inside the JVM on any number of files in parallel:
 
 * a leading byte-order mark and one trailing carriage return are removed;
 * a line parses when it is a sequence of fields, each either quoted
-  ("..." with "" for a quote inside) or unquoted (no comma or quote), and has
-  exactly 21 of them;
+  ("..." with "" for a quote inside) or unquoted (no comma, and quotes only in
+  pairs, which stay in the text), and has exactly 21 of them;
 * an unquoted empty field is NULL, a quoted empty field the empty string, and
   all other text is kept exactly.
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from faretrail.schema import STAGING_COLUMNS
 
-_QUOTED = '"(?:[^"]++|"")*+"'
-_UNQUOTED = '[^,"]*+'
+_QUOTED = '"(?:[^"]++|"")*+"(?![^,])'
+_UNQUOTED = '[^,"]*+(?:"[^,"]*+"[^,"]*+)*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 _WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 
@@ -48,7 +48,7 @@ def split_export_lines(lines: DataFrame) -> DataFrame:
     unquoted = F.transform(
         fields,
         lambda f: F.when(f == "", F.lit(None).cast("string"))
-        .when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+        .when(f.rlike(f"^{_QUOTED}\\z"), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
         .otherwise(f),
     )
     return lines.withColumns({"_header": F.col("line_no") == 1, "_fields": unquoted, REASON: reason})

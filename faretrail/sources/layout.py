@@ -1,6 +1,8 @@
 """Writing the bookings table in a layout that lets filtered reads skip data.
 
-* Split by booking_status into folders, so a status filter reads one folder.
+* Split by booking_status into folders, so a status filter reads one folder. The folder
+  is named for the status after an underscore, which tells an empty status from NULL;
+  readers take booking_status from the folder's name.
 * Within each status, rows are range-partitioned and sorted on departure_date
   then route_code, so each file covers a narrow date and route range and its
   Parquet min/max statistics let date and route filters skip files and row groups.
@@ -12,11 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faretrail.schema import BOOKING_SCHEMA, STAGING_COLUMNS
 from faretrail.operators import reference_sql as q
 
-PARTITION_COLUMN = "booking_status"
+STATUS = "booking_status"
+FOLDER = "status"
 SORT_COLUMNS = ("departure_date", "route_code")
 BLOOM_COLUMNS = ("driver_name", "payment_method", "vehicle_type", "passenger_city")
 
@@ -26,12 +30,14 @@ def write_bookings_layout(bookings: DataFrame, path: str, num_files: int | None
     """Write typed bookings to `path`, split by status and clustered on date and route."""
     spark = bookings.sparkSession
     n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(PARTITION_COLUMN).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in SORT_COLUMNS]]
+    order = [F.col(FOLDER).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in SORT_COLUMNS]]
     writer = (
-        bookings.repartitionByRange(n, *order)
+        bookings.withColumn(FOLDER, F.concat(F.lit("_"), STATUS))
+        .drop(STATUS)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(FOLDER)
         .option("maxRecordsPerFile", max_records_per_file)
     )
     for c in BLOOM_COLUMNS:
@@ -41,14 +47,16 @@ def write_bookings_layout(bookings: DataFrame, path: str, num_files: int | None
 
 def read_bookings_layout(spark: SparkSession, path: str) -> DataFrame:
     """Read the laid-out table back with the booking schema and column order."""
-    return spark.read.schema(BOOKING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)
+    stored = T.StructType([f for f in BOOKING_SCHEMA.fields if f.name != STATUS]).add(FOLDER, "string")
+    laid_out = spark.read.schema(stored).parquet(path)
+    return laid_out.withColumn(STATUS, F.expr(f"substring({FOLDER}, 2)")).select(*STAGING_COLUMNS)
 
 
 def layout_report(spark: SparkSession, path: str) -> DataFrame:
     """Per status folder: rows and departure date range."""
     return (
         read_bookings_layout(spark, path)
-        .groupBy(PARTITION_COLUMN)
+        .groupBy(STATUS)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.min("departure_date").alias("min_date"),

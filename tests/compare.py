@@ -9,7 +9,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("booking_staging", "booking_changes", "booking_exports")
+TABLES = ("booking_staging", "booking_changes", "booking_exports", "live_bookings")
 
 
 def duckdb_connection(source_dir: str) -> duckdb.DuckDBPyConnection:

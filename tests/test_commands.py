@@ -16,6 +16,9 @@ def test_commands_run(data_root):
         landing[name] = os.path.join(out, f"{name}-landing")
         os.mkdir(landing[name])
         os.symlink(path, os.path.join(landing[name], "part-0.parquet"))
+    secret = os.path.join(out, "secret")
+    with open(secret, "w") as f:
+        f.write("made up for this test")
     commands = [
         f"clean-bookings --staging {staging} --out {out}/bookings",
         f"land-exports --exports {exports} --out {out}/staging --quarantine {out}/rejected",
@@ -24,6 +27,10 @@ def test_commands_run(data_root):
         f"validate-changes --changes {changes} --staging {staging} --report {out}/report --quarantine {out}/quarantine",
         f"refresh-dashboard --staging {staging} --out {out}/dashboard",
         f"load-exports --landing {landing['exports']} --out {out}/loaded --quarantine {out}/refused --progress {out}/p1",
+        f"nightly-refresh --staging {staging} --exports {exports} --changes {changes} --out {out}/nightly",
+        f"write-history --changes {changes} --out {out}/history",
+        f"share-bookings --bookings {out}/bookings --out {out}/shared --secret-file {secret}",
+        f"compare-routes --layout {out}/layout --out {out}/routes --before 2023-07-01 2023-12-31 --after 2024-07-01 2024-12-31",
         f"store-changes --feed {landing['changes']} --out {out}/changes --progress {out}/p2",
     ]
     for command in commands:

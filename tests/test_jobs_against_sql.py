@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from faretrail.operators import changes, cleaning
+from faretrail.operators import changes, cleaning, routes
 from faretrail.plans import jobs, reports
 from faretrail.sources import layout
 
@@ -16,6 +16,8 @@ CASES = {
     "apply_booking_changes": (jobs.apply_booking_changes, changes.APPLY_BOOKING_CHANGES_SQL),
     "write_bookings_layout": (jobs.write_bookings_layout, layout.WRITE_BOOKINGS_LAYOUT_SQL),
     "layout_report": (jobs.layout_report, layout.LAYOUT_REPORT_SQL),
+    "booking_history": (jobs.booking_history, changes.BOOKING_HISTORY_SQL),
+    "route_period_comparison": (jobs.route_period_comparison, routes.ROUTE_PERIOD_COMPARISON_SQL),
     "late_changes": (reports.late_changes, changes.LATE_CHANGES_SQL),
     "change_feed_validation": (reports.change_feed_validation, changes.CHANGE_FEED_VALIDATION_SQL),
     "booking_status_as_of": (reports.booking_status_as_of, changes.BOOKING_STATUS_AS_OF_SQL),

@@ -49,6 +49,7 @@ def test_layout_reads_prune_status_folders(spark, data_root):
     back = layout.read_bookings_layout(spark, path)
     filtered = back.where((F.col("booking_status") == "Cancelled") & (F.col("route_code") == "RT001"))
     plan = plan_of(filtered)
-    assert "PartitionFilters: [isnotnull(booking_status" in plan and "RT001" in plan
+    folders = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+    assert "= Cancelled" in folders and "RT001" in plan
     expected = bookings.where((F.col("booking_status") == "Cancelled") & (F.col("route_code") == "RT001"))
     assert filtered.exceptAll(expected).count() == 0 and expected.exceptAll(filtered).count() == 0
