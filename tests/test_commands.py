@@ -6,6 +6,7 @@ import os
 import subprocess
 import sys
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 
 def test_commands_run(data_root):
@@ -21,9 +22,9 @@ def test_commands_run(data_root):
         f.write("made up for this test")
     commands = [
         f"clean-bookings --staging {staging} --out {out}/bookings",
+        f"write-layout --bookings {out}/bookings --out {out}/layout",
         f"land-exports --exports {exports} --out {out}/staging --quarantine {out}/rejected",
         f"apply-changes --bookings {out}/bookings --changes {changes} --out {out}/merged --unknown {out}/unknown",
-        f"write-layout --bookings {out}/bookings --out {out}/layout",
         f"validate-changes --changes {changes} --staging {staging} --report {out}/report --quarantine {out}/quarantine",
         f"refresh-dashboard --staging {staging} --out {out}/dashboard",
         f"load-exports --landing {landing['exports']} --out {out}/loaded --quarantine {out}/refused --progress {out}/p1",
@@ -33,6 +34,12 @@ def test_commands_run(data_root):
         f"compare-routes --layout {out}/layout --out {out}/routes --before 2023-07-01 2023-12-31 --after 2024-07-01 2024-12-31",
         f"store-changes --feed {landing['changes']} --out {out}/changes --progress {out}/p2",
     ]
-    for command in commands:
-        run = subprocess.run([sys.executable, "-m", "faretrail.plans.jobs", *command.split()], capture_output=True, text=True, timeout=200)
-        assert run.returncode == 0, f"{command}: {run.stderr[-2000:]}"
+    def run(command: str) -> None:
+        done = subprocess.run([sys.executable, "-m", "faretrail.plans.jobs", *command.split()], capture_output=True, text=True, timeout=200)
+        assert done.returncode == 0, f"{command}: {done.stderr[-2000:]}"
+
+    # The first two commands write what others read; those then run side by side.
+    for command in commands[:2]:
+        run(command)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run, commands[2:]))
