@@ -46,6 +46,15 @@ def _suffixes(texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
             hash_runs(words, at, at + prefix))
 
 
+def _by_first(doc: np.ndarray, start: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest suffix of each label, and all that start later. A repeated row's suffix at the earliest place is neither."""
+    order = np.lexsort((start, doc, label))
+    new = np.diff(label[order], prepend=~label[order[:1]]) != 0
+    first = order[new]
+    earliest = first[np.cumsum(new) - 1]
+    return first, order[(doc[order] != doc[earliest]) | (start[order] != start[earliest])]
+
+
 def _squeeze(values: np.ndarray) -> bytes:
     """Whole numbers as compressed differences, byte by byte."""
     steps = np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8)
@@ -86,7 +95,7 @@ def _groups(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray, int]:
 def repeated_starts(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, starts) with the word numbers at which a window starts that also starts earlier; several rows per document.
 
-    Earlier means in a document with a smaller id, or before in the same one. `doc_id` is a whole number; `starts` is
+    Earlier means in a document with a smaller id, or before in the same one; a repeated row is the same document. `doc_id` is a whole number; `starts` is
     binary, little-endian unsigned 32-bit.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("_doc"), F.col(text).alias("_text"))
@@ -100,10 +109,8 @@ def repeated_starts(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", t
                 ids = batch.column(0).slice(begin, len(texts)).to_numpy()
                 row, start, label, bin_, prefix = _suffixes(texts, window)
                 doc = ids[row]
-                order = np.lexsort((start, doc, label))
-                new = np.diff(label[order], prepend=~label[order[:1]]) != 0
+                kept, gone = _by_first(doc, start, label)
                 group = first[bin_] + (prefix % split[bin_].astype(np.uint64)).astype(np.int64)
-                kept, gone = order[new], order[~new]
                 kept = kept[np.lexsort((start[kept], doc[kept], group[kept]))]
                 rows = []
                 if len(gone):
@@ -131,8 +138,7 @@ def repeated_starts(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", t
                 label.append(np.frombuffer(l, np.uint64))
         if doc:
             doc, start, label = np.concatenate(doc), np.concatenate(start), np.concatenate(label)
-            order = np.lexsort((start, doc, label))
-            later = order[1:][label[order[1:]] == label[order[:-1]]]
+            _, later = _by_first(doc, start, label)
             settled.append((doc[later], start[later]))
         doc, start = (np.concatenate(c) for c in zip(*settled, strict=True))
         order = np.lexsort((start, doc))

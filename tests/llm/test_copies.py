@@ -85,6 +85,15 @@ def test_repeats_match_brute_force(spark, odd_docs, no_docs, monkeypatch):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (2, f"{text} end"), (1, text), (2, f"{text} end")]
+    for parts in (1, 4):  # copies in one batch and in several
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found = repeats.remove_repeats(docs).select("doc_id", "kept_text").collect()
+        assert sorted(map(tuple, found)) == [(1, text), (1, text), (2, "end"), (2, "end")]
+
+
 def test_fingerprints_estimate_likeness_and_merge(odd_docs):
     words = [f"w{i}" for i in range(4000)]
     whole, half, other = " ".join(words), " ".join(words[:2000]), " ".join(f"x{i}" for i in range(4000))
