@@ -1,23 +1,28 @@
 """Find test passages in training documents, word substitutions included.
 
 A fixed mask picks some words out of every short stretch and skips the others, so a
-stretch still gives the same hash when a skipped word was changed. The mask below finds
-every 13-word stretch with up to two changed words; more masks find more changes. Hashes of the test texts and
-of all documents meet in an equality join; each hit is then laid over the test text at
-its place and counts only where at least 80 % of 13 words in a row agree.
+stretch still gives the same hash when a skipped word was changed. The masks below leave
+one whole for every change of words that still lets 80 % agree, in 13 words in a row or in
+a shorter test text. Hashes of the test texts and of all documents meet in an equality
+join; each hit is then laid over the test text at its place and counts only where that
+share agrees. Documents are hashed only with the masks that some test text needs.
 
 All of it is native column expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.session import work_dir
 
-MASKS = ((0, 1, 3, 6, 7),)
 STRETCH = 13
+# Each mask with the least and most words of the test texts it is for; longer ones count as STRETCH.
+MASKS = (((0, 1, 3, 6, 7), STRETCH, STRETCH), ((0, 1, 2, 3), 5, 12), ((0, 1, 3, 4), 5, 12), ((0, 1, 2, 4), 5, 5), ((0, 2, 3, 4), 5, 5))
 AGREEMENT = 0.8
 # Most that is sent to every machine; beyond it, the same joins shuffle.
 BROADCAST_HASHES = 1_000_000
@@ -29,23 +34,25 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7F]+"), "")
 
 
-def _hashes(body: str) -> Column:
-    """For each mask, the hash of the picked words at every place, one mask after the other."""
+def _hashes(body: str, masks: list[int]) -> Column:
+    """For each of `masks`, the hash of the picked words at every place, one mask after the other; null where it does not fit."""
     places = F.sequence(F.lit(0), F.size(body) - 1)
 
     def at(mask: int) -> Column:
-        return F.transform(places, lambda i: F.xxhash64(F.lit(mask), *[F.get(F.col(body), i + o) for o in MASKS[mask]]))
+        picked = MASKS[mask][0]
+        return F.transform(places, lambda i: F.when(i + picked[-1] < F.size(body), F.xxhash64(F.lit(mask), *[F.get(F.col(body), i + o) for o in picked])))
 
-    return F.when(F.size(body) > 0, F.concat(*[at(m) for m in range(len(MASKS))]))
+    return F.when(F.size(body) > 0, F.concat(*[at(m) for m in masks]))
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    """(key, place, hash) of every mask at every place of `_words`."""
+def _seeds(texts: DataFrame, key: str, masks: list[int]) -> DataFrame:
+    """(key, number of words, mask's place in `masks`, place, hash) of every mask at every place of `_words` where it fits."""
     # The words end before the rows multiply; else every row would carry a copy of them. The outer form keeps the
     # planner from testing for empty arrays first, which would hash every text twice.
-    hashed = texts.select(key, F.size("_words").alias("_n"), _hashes("_words").alias("_hashes"))
+    hashed = texts.select(key, F.size("_words").alias("_n"), _hashes("_words", masks).alias("_hashes"))
     seeds = hashed.select(key, "_n", F.posexplode_outer("_hashes").alias("_p", "_hash"))
-    return seeds.where("_p is not null").select(key, (F.col("_p") % F.col("_n")).alias("_at"), "_hash")
+    return seeds.where("_hash is not null").select(
+        key, "_n", F.floor(F.col("_p") / F.col("_n")).alias("_mask"), (F.col("_p") % F.col("_n")).alias("_at"), "_hash")
 
 
 def contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -58,11 +65,14 @@ def contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", item
         tests.select(F.col(item_id).alias("_item"), words(F.col(text)).alias("_words")).where(F.size("_words") >= 5)
         .groupBy("_words").agg(F.collect_set("_item").alias("_items"), F.min("_item").alias("_item"))
     )
-    keys = _seeds(items, "_item").withColumnRenamed("_at", "_item_at")
+    lengths = [r[0] for r in items.select(F.least(F.size("_words"), F.lit(STRETCH))).distinct().collect()]
+    masks = [m for m, (_, least, most) in enumerate(MASKS) if any(least <= n <= most for n in lengths)] or [0]
+    meant = [(F.col("_mask") == i) & F.least("_n", F.lit(STRETCH)).between(*MASKS[m][1:]) for i, m in enumerate(masks)]
+    keys = _seeds(items, "_item", masks).where(reduce(or_, meant)).select("_item", F.col("_at").alias("_item_at"), "_hash")
     if keys.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
         keys = F.broadcast(keys)
     source = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
-    seeds = _seeds(source.select("_doc", words(F.col("_text")).alias("_words")), "_doc")
+    seeds = _seeds(source.select("_doc", words(F.col("_text")).alias("_words")), "_doc", masks)
     work_dir(docs.sparkSession)
     hits = (
         seeds.join(keys, "_hash").select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -122,3 +123,18 @@ def test_passages_are_found_with_changed_words(spark, odd_docs, no_docs):
     assert decontamination.contaminated(odd_docs, items).count() == 0
     assert decontamination.without_contaminated(odd_docs, items).count() == odd_docs.count()
     assert decontamination.contaminated(no_docs, items).count() == 0
+
+
+def test_short_passages_are_found_with_every_change_that_may_be(spark):
+    tests, docs, want = [], [], set()
+    for n in range(5, 14):
+        text = [f"q{n}x{i}" for i in range(n)]
+        tests.append((n, " ".join(text)))
+        for changed in itertools.chain.from_iterable(itertools.combinations(range(n), k) for k in range(4)):
+            own = ["changed" if i in changed else w for i, w in enumerate(text)]
+            if n - len(changed) >= 0.8 * n:
+                want.add((len(docs), n))
+            docs.append((len(docs), " ".join(["before", *own, "and", "after"])))
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(tests, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
