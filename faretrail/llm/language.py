@@ -1,17 +1,16 @@
 """Language identification with one character language model per language.
 
 Every language gets an interpolated Kneser-Ney model over runs of four
-characters. Letters are folded to lower case and numbered with `ALPHABET`;
-everything else is a word break. A run of four characters is a code below
-`SYMBOLS ** ORDER`, which bounds every table, whatever the corpus holds. The
-tables are sorted code arrays searched by bisection.
+characters. Letters and the marks that belong to them are folded to lower case, each with a
+64-bit code of its own; everything else is a word break. A run is known by a 64-bit hash, and
+the tables are sorted hash arrays that grow with what the corpus holds.
 
 A document goes to the language whose model gives the lowest cross-entropy per
 character. A document whose best cross-entropy is far above what the language's
 own training documents show is rejected.
 
-Counting runs over all training documents as a Spark aggregation; only the
-bounded code counts reach the driver. Scoring is a column expression, so it
+Counting runs over all training documents as a Spark aggregation; only the distinct runs
+reach the driver. Scoring is a column expression, so it
 adds no shuffle.
 """
 
@@ -25,107 +24,133 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm.text import chunks, code_points, sum_between
+from faretrail.llm.text import chunks, code_points, mix, sum_between
 
 UNDETERMINED = "und"
 ORDER = 4
-SYMBOLS = 64
-# Letters with a number of their own: the Latin alphabet and its common marked letters. Other letters
-# share the numbers left over.
-ALPHABET = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýß"
 DISCOUNT = 0.75
+# A run's hash is its last letter's code plus _STEP times the hash of the run before it.
+_STEP = 0x9E3779B97F4A7C15
+_BACK = np.uint64(pow(_STEP, -1, 1 << 64))
+_RUNS = [f"run{k}" for k in range(1, ORDER + 1)]
 
 
 @lru_cache(maxsize=1)
-def _symbol_of() -> np.ndarray:
-    """The symbol of every code point: 0 for a word break, else 1 to SYMBOLS - 1."""
-    own = {c: i + 1 for i, c in enumerate(ALPHABET)}
-    shared = SYMBOLS - 1 - len(own)
-    table = np.zeros(0x110000, dtype=np.uint8)
+def _letter_codes() -> np.ndarray:
+    """The code of every code point: 0 for a word break, else the same for upper and lower case only."""
+    folded = np.zeros(0x110000, np.uint64)
     for point in range(0x110000):
         char = chr(point)
         if char.isalpha():
-            low = char.lower()[0]
-            table[point] = own.get(low) or own.get(unicodedata.normalize("NFD", low)[0]) or len(own) + 1 + (ord(low) >> 7) % shared
-    return table
+            folded[point] = ord(char.lower()[0])
+        elif unicodedata.category(char) in ("Mn", "Mc") and not (0xFE00 <= point <= 0xFE0F or point >= 0xE0100):
+            folded[point] = point  # vowel signs and accents, but not the selectors that follow symbols
+    return mix(folded)
 
 
-def _windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of all four-symbol runs, their bounds per text, and each text's number of letters.
+def _windows(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1 to ORDER symbols that end at each symbol, their bounds per text, and each text's number of letters.
 
-    Runs of word breaks count as one. Each text is preceded by three breaks, so its first letter
-    has a full history; a window never reaches into the text before it.
+    Runs of word breaks count as one. Each text is preceded by breaks, so its first letter
+    has a full history; a run never reaches into the text before it.
     """
     points, bounds = code_points([f"\n{t}\n" if t else "\n\n" for t in texts])
-    symbols = _symbol_of()[points]
-    letter = symbols > 0
+    codes = _letter_codes()[points]
+    letter = codes > 0
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     kept = np.concatenate([[0], np.cumsum(sum_between(keep, bounds), dtype=np.int64)])
-    symbols = symbols[keep].astype(np.int32)
-    codes = symbols.copy()
-    for back in range(1, ORDER):
-        codes[back:] += symbols[:-back] << (6 * back)
-    # Histories that cross into the text before are cut to breaks.
-    starts = kept[:-1]
-    for at in range(ORDER - 1):
-        where = starts + at
-        where = where[where < kept[1:]]
-        codes[where] &= (1 << (6 * (at + 1))) - 1
-    return codes, kept, sum_between(letter, bounds)
+    codes = codes[keep]
+    starts = kept[:-1][kept[:-1] < len(codes)]
+    runs = [codes]
+    for _ in range(1, ORDER):
+        longer = np.zeros_like(codes)
+        np.multiply(runs[-1][:-1], np.uint64(_STEP), out=longer[1:])
+        longer[starts] = 0
+        longer += codes
+        runs.append(longer)
+    return runs, kept, sum_between(letter, bounds)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value stands, in the values' order, and how often it occurs."""
+    order = np.argsort(values)
+    ordered = values[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]]))
+    return order[first], np.diff(np.append(first, len(ordered)))
 
 
 class CharacterModels:
-    """Kneser-Ney models of several languages over the same codes."""
+    """Kneser-Ney models of several languages over the same runs."""
 
-    def __init__(self, languages: list[str], counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        """`counts`: per language, sorted codes of `ORDER` symbols and how often each occurs."""
+    def __init__(self, languages: list[str], counts: dict[str, tuple[list[np.ndarray], np.ndarray]]):
+        """`counts`: per language, the distinct runs as `_windows` gives them and how often each occurs."""
         self.languages = languages
         self.levels = {name: self._levels(*counts[name]) for name in languages}
         self.limits = np.full(len(languages), np.inf)
-        self.codes = np.unique(np.concatenate([counts[name][0] for name in languages])) if languages else np.zeros(0, np.int64)
-        self.table = [self._bits(name, self.codes) for name in languages]
-        self.place = None
+        runs = [np.concatenate([np.zeros(0, np.uint64), *(counts[name][0][k] for name in languages)]) for k in range(ORDER)]
+        at, _ = _distinct(runs[-1])
+        runs = [r[at] for r in runs]
+        self.symbols = len(np.unique(runs[0])) + 1
+        self.hashes = np.append(runs[-1], np.uint64(2**64 - 1))  # the end stops every search
+        self.table = [np.append(self._bits(name, runs), np.float32(0)) for name in languages]
+        self.begins = None
 
     @staticmethod
-    def _levels(codes: np.ndarray, counts: np.ndarray) -> list[tuple]:
-        """For each order from ORDER to 1: codes and counts, histories with their totals and followers."""
+    def _levels(runs: list[np.ndarray], counts: np.ndarray) -> list[tuple]:
+        """For each order from ORDER to 1: runs and counts, histories with their totals and followers."""
         levels, weight = [], counts.astype(np.float64)
         for order in range(ORDER, 0, -1):
-            history, first = np.unique(codes >> 6, return_index=True)
-            followers = np.diff(np.append(first, len(codes)))
-            levels.append((codes, weight, history, np.add.reduceat(weight, first), followers))
-            # A lower order counts the different symbols seen before a run, not how often the run occurs.
-            codes, weight = np.unique(codes & ((1 << (6 * (order - 1))) - 1), return_counts=True)
-            weight = weight.astype(np.float64)
+            history, which, followers = np.unique((runs[order - 1] - runs[0]) * _BACK, return_inverse=True, return_counts=True)
+            by_hash = np.argsort(runs[order - 1])
+            levels.append((runs[order - 1][by_hash], weight[by_hash], history, np.bincount(which, weight), followers))
+            if order > 1:
+                # A lower order counts the different symbols seen before a run, not how often the run occurs.
+                at, seen = _distinct(runs[order - 2])
+                runs, weight = [r[at] for r in runs], seen.astype(np.float64)
         return levels
 
-    def _bits(self, name: str, codes: np.ndarray) -> np.ndarray:
+    def _bits(self, name: str, runs: list[np.ndarray]) -> np.ndarray:
         """Bits that each run's last symbol takes after the others, under one language."""
-        chance = np.full(len(codes), 1.0 / SYMBOLS)
+        chance = np.full(len(runs[0]), 1.0 / self.symbols)
         for order in range(1, ORDER + 1):
             known, weight, history, total, followers = self.levels[name][ORDER - order]
-            own = codes & ((1 << (6 * order)) - 1)
+            own = runs[order - 1]
+            before = (own - runs[0]) * _BACK
             at = np.minimum(np.searchsorted(known, own), len(known) - 1)
             count = np.where(known[at] == own, weight[at], 0.0)
-            h = np.minimum(np.searchsorted(history, own >> 6), len(history) - 1)
-            seen = history[h] == own >> 6
+            h = np.minimum(np.searchsorted(history, before), len(history) - 1)
+            seen = history[h] == before
             mixed = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers[h] * chance) / total[h]
             chance = np.where(seen, mixed, chance)
         return -np.log2(chance).astype(np.float32)
 
+    def _places(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's place among the sorted ones, and which of `wanted` are not there.
+
+        Hashes are spread evenly, so their leading bits lead to within a few places.
+        """
+        leading = np.uint64(64 - (2 * len(self.hashes)).bit_length())
+        if self.begins is None:  # once per process
+            self.begins = np.searchsorted(self.hashes, np.arange(1 << (64 - int(leading)), dtype=np.uint64) << leading).astype(np.int32)
+        at = self.begins[wanted >> leading]
+        there = self.hashes[at]
+        behind = np.flatnonzero(there < wanted)
+        while len(behind):
+            at[behind] += 1
+            there[behind] = self.hashes[at[behind]]
+            behind = behind[there[behind] < wanted[behind]]
+        return at, np.flatnonzero((there != wanted) | (at == len(self.hashes) - 1))
+
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per symbol of each text under each language, and the texts' numbers of letters."""
-        if self.place is None:  # each code's place in the sorted array, opened once per process: one read per symbol
-            self.place = np.full(SYMBOLS**ORDER, -1, np.int32)
-            self.place[self.codes] = np.arange(len(self.codes))
-        codes, bounds, letters = _windows(texts)
-        at = self.place[codes]
-        new = np.flatnonzero(at < 0)
+        runs, bounds, letters = _windows(texts)
+        at, new = self._places(runs[-1])
+        unseen = [r[new] for r in runs]
         out = np.zeros((len(texts), len(self.languages)))
         for i, name in enumerate(self.languages):
             bits = self.table[i][at]
-            bits[new] = self._bits(name, codes[new])
+            bits[new] = self._bits(name, unseen)
             out[:, i] = sum_between(bits, bounds)
         return out / np.maximum(np.diff(bounds), 1)[:, None], letters
 
@@ -142,20 +167,22 @@ class CharacterModels:
         return names, np.where(known, share, 0.0), known & (lowest <= self.limits[best])
 
 
-def _count_codes(batches):
+def _count_runs(batches):
     for batch in batches:
         langs = batch.column(0)
         for begin, texts in chunks(batch.column(1)):
-            codes, bounds, letters = _windows(texts)
             names = langs.slice(begin, len(texts)).to_pylist()
-            which = {name: i for i, name in enumerate(dict.fromkeys(names))}
-            owner = np.repeat(np.array([which[n] for n in names], np.int64), np.diff(bounds))
-            keys, counts = np.unique((owner << 32) + codes, return_counts=True)
-            labels = list(which)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([labels[k] for k in keys >> 32], pa.string()), pa.array(keys & 0xFFFFFFFF), pa.array(counts)],
-                ["lang", "code", "n"],
-            )
+            order = sorted(range(len(texts)), key=names.__getitem__)
+            runs, bounds, _ = _windows([texts[i] for i in order])
+            ends = {names[i]: bounds[n + 1] for n, i in enumerate(order)}
+            start = 0
+            for name, end in ends.items():
+                at, counts = _distinct(runs[-1][start:end])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(at), pa.string()), *[pa.array(r[start:end][at].view(np.int64)) for r in runs], pa.array(counts)],
+                    ["lang", *_RUNS, "n"],
+                )
+                start = end
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", calibration_rows: int = 4000,
@@ -165,12 +192,10 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", calibrati
     The counts cover every row. The rejection limit of a language is `slack` times the highest
     cross-entropy among at most `calibration_rows` of the training rows.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counted = (
-        rows.mapInArrow(_count_codes, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-        .toPandas().sort_values(["lang", "code"])
-    )
-    counts = {str(k): (g["code"].to_numpy(), g["n"].to_numpy()) for k, g in counted.groupby("lang")}
+    rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+    schema = ", ".join(f"{c} long" for c in (*_RUNS, "n"))
+    counted = rows.mapInArrow(_count_runs, f"lang string, {schema}").groupBy("lang", *_RUNS).agg(F.sum("n").alias("n")).toPandas()
+    counts = {str(k): ([g[r].to_numpy().view(np.uint64) for r in _RUNS], g["n"].to_numpy()) for k, g in counted.groupby("lang")}
     models = CharacterModels(sorted(counts), counts)
     if models.languages:
         sample = rows.where(F.length("text").between(200, 20_000)).limit(calibration_rows).toPandas()
@@ -180,7 +205,6 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", calibrati
             for i, name in enumerate(models.languages):
                 highest[i] = max([highest[i], *entropy[((part["lang"] == name) & (letters >= 100)).to_numpy(), i]])
         models.limits = np.where(highest > 0, slack * highest, np.inf)
-    models.place = None
     return models
 
 
@@ -189,7 +213,7 @@ def language_of(spark: SparkSession, models: CharacterModels, text: Column) -> C
 
     Null texts and texts without a letter give `und`, score 0 and accepted false.
     """
-    models.place = None
+    models.begins = None
     shared = spark.sparkContext.broadcast(models)
 
     def judge(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,21 @@ def test_toxicity_is_told_on_held_out_documents(spark, source):
     assert (rows["predicted"] == rows["truth"]).mean() > 0.93
 
 
+def _made_up_texts(letters, texts, words, seed=1):
+    """Texts of five-letter words drawn from `letters`, made up for the tests."""
+    draw = random.Random(seed)
+    return [" ".join("".join(draw.choices(letters, k=5)) for _ in range(words)) for _ in range(texts)]
+
+
+def test_languages_that_share_a_script_are_told_apart(spark):
+    scripts = {"a": "\u0430\u0431\u0432\u0433\u0434", "b": "\u0437\u0438\u043a\u043b\u043c", "c": "\u0e01\u0e02\u0e04", "d": "\u0e07\u0e08\u0e09"}
+    rows = [(name, t) for name, letters in scripts.items() for t in _made_up_texts(letters, 20, 60)]
+    models = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    for name, letters in scripts.items():
+        names, _, accepted = models.judge(_made_up_texts(letters, 10, 60, seed=2))
+        assert names == [name] * 10 and accepted.all()
+
+
 def test_odd_texts_get_a_score(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)], "doc_id long, quality int, toxic int")
     models = language.train(odd_docs)
