@@ -9,8 +9,8 @@ A document goes to the language whose model gives the lowest cross-entropy per
 character. A document whose best cross-entropy is far above what the language's
 own training documents show is rejected.
 
-Counting runs over all training documents as a Spark aggregation; only the distinct runs
-reach the driver. Scoring is a column expression, so it
+Counting and calibration run over all training documents as Spark aggregations; only the
+distinct runs and a limit per language reach the driver. Scoring is a column expression, so it
 adds no shuffle.
 """
 
@@ -185,12 +185,35 @@ def _count_runs(batches):
                 start = end
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", calibration_rows: int = 4000,
-          slack: float = 1.25) -> CharacterModels:
+def _limits(rows: DataFrame, models: CharacterModels, share: float, letters: int = 100) -> dict[str, float]:
+    """Per language, the cross-entropy that `share` of its documents stay within.
+
+    Short texts vary more, so those under `letters` letters count only for a language without longer ones.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+
+    def own_entropy(batches):
+        place = {name: i for i, name in enumerate(shared.value.languages)}
+        for batch in batches:
+            for begin, texts in chunks(batch.column(1)):
+                langs = batch.column(0).slice(begin, len(texts))
+                entropy, size = shared.value.entropies(texts)
+                # A language whose texts hold no letter has no model.
+                own = entropy[np.arange(len(texts)), [place.get(n, 0) for n in langs.to_pylist()]]
+                yield pa.RecordBatch.from_arrays([langs, pa.array(own), pa.array(size)], ["lang", "entropy", "letters"])
+
+    def within(least: int) -> Column:
+        return F.percentile_approx(F.when(F.col("letters") >= least, F.col("entropy")), share)
+
+    judged = rows.mapInArrow(own_entropy, "lang string, entropy double, letters double")
+    return dict(judged.groupBy("lang").agg(F.coalesce(within(letters), within(1))).collect())
+
+
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", share: float = 0.99, slack: float = 1.25) -> CharacterModels:
     """Learn a model for each language of `labelled`; rows with a null language are left out.
 
-    The counts cover every row. The rejection limit of a language is `slack` times the highest
-    cross-entropy among at most `calibration_rows` of the training rows.
+    Counts and limits cover every row. The rejection limit of a language is `slack` times the
+    cross-entropy that `share` of its documents stay within.
     """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     schema = ", ".join(f"{c} long" for c in (*_RUNS, "n"))
@@ -198,13 +221,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", calibrati
     counts = {str(k): ([g[r].to_numpy().view(np.uint64) for r in _RUNS], g["n"].to_numpy()) for k, g in counted.groupby("lang")}
     models = CharacterModels(sorted(counts), counts)
     if models.languages:
-        sample = rows.where(F.length("text").between(200, 20_000)).limit(calibration_rows).toPandas()
-        highest = np.zeros(len(models.languages))
-        for _, part in sample.groupby(np.arange(len(sample)) // 100):
-            entropy, letters = models.entropies(part["text"].tolist())
-            for i, name in enumerate(models.languages):
-                highest[i] = max([highest[i], *entropy[((part["lang"] == name) & (letters >= 100)).to_numpy(), i]])
-        models.limits = np.where(highest > 0, slack * highest, np.inf)
+        found = _limits(rows, models, share)
+        models.limits = np.array([slack * found[name] for name in models.languages])
     return models
 
 

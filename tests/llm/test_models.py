@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,15 @@ def test_languages_that_share_a_script_are_told_apart(spark):
         assert names == [name] * 10 and accepted.all()
 
 
+def test_every_language_rejects_what_is_unlike_its_documents(spark):
+    rows = [("long", t) for t in _made_up_texts("abcde", 300, 60)] + [("short", t) for t in _made_up_texts("klmno", 30, 10)]
+    models = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert np.isfinite(models.limits).all()
+    texts = [_made_up_texts(letters, 1, 60, seed=2)[0] for letters in ("abcde", "klmno", "abxyz", "klxyz")]
+    names, _, accepted = models.judge(texts)
+    assert names == ["long", "short"] * 2 and accepted.tolist() == [True, True, False, False]
+
+
 def test_odd_texts_get_a_score(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)], "doc_id long, quality int, toxic int")
     models = language.train(odd_docs)
