@@ -1,9 +1,9 @@
 """Toxicity by compression distance.
 
-Two Zstandard dictionaries are built from labelled text, one from what sets toxic
-documents apart, one from ordinary documents. A text is cut into short windows at
+Two Zstandard dictionaries are built from labelled text. Both hold the most frequent
+wording of ordinary documents; one also holds what sets toxic documents apart. A text is cut into short windows at
 word breaks, and each window is compressed with both. Toxic wording is shorter
-under the toxic dictionary; ordinary wording is not. How many windows gain how many
+under the toxic dictionary; ordinary wording is as long under both. How many windows gain how many
 bytes goes through a logistic calibration to a score between 0 and 1.
 
 Windows are compressed without entropy coding of literals and with a constant
@@ -26,8 +26,9 @@ from faretrail.llm.text import labelled_sample, logistic_fit
 WINDOW = 48
 GRAM = 5
 MOST_GAIN = 8
+COMMON_GRAMS = 6000
 _WINDOWS = re.compile(rb" [^\x00]{0,%d}(?= |\Z)| [^ ]+" % (WINDOW - 1))
-_TAIL = b"\0" * WINDOW
+_TAIL = b" " + b"\0" * WINDOW
 
 
 def _plain(text: str | None) -> bytes:
@@ -37,36 +38,50 @@ def _plain(text: str | None) -> bytes:
 
 
 def _grams(text: bytes) -> np.ndarray:
-    """The code of every run of GRAM bytes; runs that hold a space are 0."""
-    data = np.frombuffer(text, np.uint8).astype(np.uint64)
+    """The code of every run of GRAM bytes. The spaces around a word belong to it, so a word of three letters is a run."""
+    data = np.frombuffer(text + b" ", np.uint8).astype(np.uint64)
     n = max(0, len(data) - GRAM + 1)
-    code, inside = np.zeros(n, np.uint64), np.ones(n, bool)
+    code = np.zeros(n, np.uint64)
     for i in range(GRAM):
-        part = data[i : i + n]
-        code = (code << np.uint64(8)) | part
-        inside &= part != 32
-    return np.where(inside, code, np.uint64(0))
+        code = (code << np.uint64(8)) | data[i : i + n]
+    return code
 
 
 def _document_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(1, np.uint64), *(np.unique(_grams(t)) for t in texts)]), return_counts=True)
 
 
-def _telling_fragments(toxic: list[bytes], ordinary: list[bytes], share: float = 0.015, times: float = 25.0) -> list[bytes]:
-    """Stretches of toxic texts made of byte runs that many toxic and hardly any ordinary documents hold, most frequent first."""
+def _fragments(texts: list[bytes], codes: np.ndarray) -> bytes:
+    """Stretches of `texts` made of the runs in `codes`, until each run is in one; the most frequent stretch last."""
+    found: dict[bytes, int] = {}
+    for text in texts:
+        hits = np.flatnonzero(np.isin(_grams(text), codes))
+        for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else []:
+            piece = (text + b" ")[run[0] : run[-1] + GRAM]
+            found[piece] = found.get(piece, 0) + 1
+    chosen, held = [], set()
+    for piece in sorted(found, key=lambda p: (-found[p], p)):
+        own = set(_grams(piece[:-1] if piece.endswith(b" ") else piece)[: len(piece) - GRAM + 1].tolist())
+        if not own <= held:
+            chosen.append(piece)
+            held |= own
+    return b"".join(reversed(chosen))
+
+
+def _dictionaries(toxic: list[bytes], ordinary: list[bytes], least: int = 5, times: float = 9.0) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary.
+
+    A run is telling if at least `least` toxic documents hold it, and `times` as large a share of them as of ordinary ones.
+    """
     codes, seen = _document_counts(toxic)
     others, other_seen = _document_counts(ordinary)
     at = np.minimum(np.searchsorted(others, codes), len(others) - 1)
     rate = np.where(others[at] == codes, other_seen[at], 0) + 0.5
-    telling = codes[(codes > 0) & (seen >= max(3, share * len(toxic))) & (seen / len(toxic) > times * rate / len(ordinary))]
-    found: dict[bytes, int] = {}
-    for text in toxic:
-        hits = np.flatnonzero(np.isin(_grams(text), telling))
-        for run in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else []:
-            begin = run[0] - (text[run[0] - 1 : run[0]] == b" ")
-            piece = text[begin : run[-1] + GRAM]
-            found[piece] = found.get(piece, 0) + 1
-    return sorted((p for p, n in found.items() if len(p) > GRAM and n >= 3), key=lambda p: (-found[p], p))
+    telling = b" " * 8 + _fragments(toxic, codes[(codes > 0) & (seen >= least) & (seen / len(toxic) > times * rate / len(ordinary))])
+    common = _fragments(ordinary, others[np.argsort(-other_seen, kind="stable")[:COMMON_GRAMS]])
+    # Telling wording stands last, as near matches take fewer bytes. The other dictionary is filled up to the same
+    # length, so that common wording is equally far away in both.
+    return common + telling, common + b"\1" * len(telling)
 
 
 class ToxicityModel:
@@ -81,9 +96,10 @@ class ToxicityModel:
 
     def _compressors(self):
         if self._open is None:
+            reach = max(17, len(self.toxic).bit_length())
             settings = zstandard.ZstdCompressionParameters(
-                strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=GRAM + 1, window_log=12, hash_log=8, chain_log=6,
-                search_log=1, write_content_size=False, write_checksum=False, write_dict_id=False,
+                strategy=zstandard.STRATEGY_LAZY2, min_match=GRAM, window_log=reach, hash_log=reach - 1, chain_log=reach - 1,
+                search_log=5, write_content_size=False, write_checksum=False, write_dict_id=False,
             )
             self._open = [
                 zstandard.ZstdCompressor(compression_params=settings,
@@ -107,10 +123,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, size: int = 4096) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> ToxicityModel:
     """Learn from at most `rows` documents of each label (`labels`: doc_id, toxic 0 or 1; nulls are left out).
 
-    One half of them gives the dictionaries, of at most `size` bytes, the other the calibration. Repeated texts count once.
+    One half of them gives the dictionaries, the other the calibration. Repeated texts count once.
     """
     sample = labelled_sample(docs, labels, "toxic", rows).where("text is not null").dropDuplicates(["text"]).toPandas()
     sample = sample.sort_values("doc_id")
@@ -118,9 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 3000, size: int = 4096
     texts = {v: [_plain(t) for t in halves[0]["text"][halves[0]["label"] == v]] for v in (0, 1)}
     if not texts[0] or not texts[1] or halves[1]["label"].nunique() < 2:
         return ToxicityModel(b"", b"")
-    telling = b"".join(reversed(_telling_fragments(texts[1], texts[0])))[-size:]
-    plain = b"".join(t[:80] for t in texts[0])
-    model = ToxicityModel(telling.rjust(8), plain[: max(8, len(telling))].rjust(8))
+    model = ToxicityModel(*_dictionaries(texts[1], texts[0]))
     x = np.array([model.features(t) for t in halves[1]["text"]])
     model.weights = logistic_fit(x, halves[1]["label"].to_numpy(float), ridge=0.1)
     return model

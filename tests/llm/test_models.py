@@ -62,6 +62,26 @@ def test_every_language_rejects_what_is_unlike_its_documents(spark):
     assert names == ["long", "short"] * 2 and accepted.tolist() == [True, True, False, False]
 
 
+def test_short_and_rare_insults_count(spark):
+    draw = random.Random(4)
+    words = " ".join(_made_up_texts("abcdefghijklmnop", 10, 30)).split()
+    # Mild insults stand in for toxic wording, made up for the test; the last is in 14 of 1,000 toxic texts.
+    insults = ["git"] * 493 + ["prat"] * 493 + ["blockhead"] * 14
+
+    def text(*more):
+        own = draw.choices(words, k=30)
+        for word in more:
+            own.insert(draw.randrange(len(own)), word)
+        return " ".join(own)
+
+    rows = [(i, text(w, w, w), 1) for i, w in enumerate(insults)] + [(i, text(), 0) for i in range(1000, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs)
+    for word in ("git", "prat", "blockhead"):
+        assert (model.scores([text(word, word, word) for _ in range(200)]) > 0.5).mean() > 0.75
+    assert (model.scores([text() for _ in range(200)]) < 0.5).mean() > 0.95
+
+
 def test_odd_texts_get_a_score(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)], "doc_id long, quality int, toxic int")
     models = language.train(odd_docs)
