@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm import decontamination, language, packing, private_data, quality, repeats, simhash, toxicity, url_rules
+from faretrail.llm import clustering, decontamination, language, language_model, packing, private_data, quality, repeats, simhash, toxicity, url_rules
 from faretrail.llm.text import fold, read_table
 
 URL_RULES = [
@@ -86,3 +86,17 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(fold("doc_id", 5) != 0))
     scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity.toxicity_of(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each document is under a model of word pairs, learned from nine tenths of the documents."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    model = language_model.train(docs.where(fold("doc_id", 10) != 0))
+    scored = docs.withColumn("_s", language_model.score_of(model, F.col("text")))
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "_s.n_tokens", "_s.n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "_s.base_score", "_s.score")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every complete vector of 64 components, after ten rounds."""
+    return clustering.cluster(read_table(spark, source_dir, "embeddings"), k=8, rounds=10, size=64, seed=3)

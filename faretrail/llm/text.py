@@ -119,3 +119,17 @@ def spans_of(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     return edges[::2], edges[1::2]
+
+
+def word_hashes(texts: list[str | None], fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts, and the number of each text's first word (one bound more than texts).
+
+    Words are runs of characters other than ASCII white space. `fold_case` takes A to Z as a to z.
+    """
+    parts = [(t or "").encode("utf-8", "replace") for t in texts]
+    if fold_case:
+        parts = [p.lower() for p in parts]
+    data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
+    begins, ends = spans_of(~((data == 32) | ((data >= 9) & (data <= 13))))
+    first = np.searchsorted(begins, np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)]))
+    return hash_runs(data, begins, ends), first
