@@ -27,7 +27,8 @@ from faretrail.llm.text import chunks, mix, word_hashes
 from faretrail.session import scratch_path
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-BYTES_PER_FILE = 32_000_000
+BYTES_PER_FILE = 16_000_000
+TOKENS_AT_ONCE = 2_000_000
 # Numbers kept of every word: how often it occurs, after how many words, before how many, and before how many just once or twice.
 COUNT, PRECEDED, FOLLOWED, ONCE, TWICE = range(5)
 _PAIRS = "part int, first binary, times binary, second binary, n binary"
@@ -49,11 +50,14 @@ def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, where one of each stands, and the sums of their values."""
+def _sums(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, where one of each stands, and the sums of each column's values over them."""
     order = np.argsort(keys)
     begins = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    return keys[order[begins]], order[begins], np.add.reduceat(values[order], begins, axis=0) if len(keys) else values
+    out = np.zeros((len(begins), len(columns)), np.int64)
+    for i, values in enumerate(columns if len(keys) else ()):
+        out[:, i] = np.add.reduceat(values[order], begins, dtype=np.int64)
+    return keys[order[begins]], order[begins], out
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -151,22 +155,32 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
     size = source.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     bits = max(1, int(size // BYTES_PER_FILE).bit_length())
 
+    def send(run: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """The distinct pairs of a run of texts and how often each occurs, a row per part."""
+        before, tokens = (np.concatenate(c) for c in zip(*run, strict=True))
+        keys, at, n = _sums(_key(before, tokens), np.ones(len(tokens), np.uint8))
+        bounds, rows = _by_part(keys, bits), []
+        for part in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[part], bounds[part + 1])
+            # In order of their first word, each first word travels once.
+            order = np.argsort(before[at[own]])
+            first, times = np.unique(before[at[own]], return_counts=True)
+            rows.append((int(part), first.tobytes(), _squeeze(times), tokens[at[own]][order].tobytes(), _squeeze(n[own, 0][order])))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
+                                          ["part", "first", "times", "second", "n"])
+
     def count(batches):
+        run, size = [], 0
         for batch in batches:
-            for _, texts in chunks(batch.column(0), 4_000_000):
+            for _, texts in chunks(batch.column(0)):
                 tokens, before, _ = _tokens(texts)
-                keys, at, n = _sums(_key(before, tokens), np.ones(len(tokens), np.int64))
-                bounds = _by_part(keys, bits)
-                rows = []
-                for part in np.flatnonzero(np.diff(bounds)):
-                    own = slice(bounds[part], bounds[part + 1])
-                    # In order of their first word, each first word travels once.
-                    order = np.argsort(before[at[own]])
-                    first, times = np.unique(before[at[own]], return_counts=True)
-                    rows.append((int(part), first.tobytes(), _squeeze(times), tokens[at[own]][order].tobytes(), _squeeze(n[own][order])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
-                    ["part", "first", "times", "second", "n"])
+                run.append((before, tokens))
+                size += len(tokens)
+                if size >= TOKENS_AT_ONCE:
+                    yield send(run)
+                    run, size = [], 0
+        if run:
+            yield send(run)
 
     def store_pairs(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
@@ -176,15 +190,18 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
         second = np.concatenate([none, *(np.frombuffer(s, np.uint64) for _, _, s, _ in rows)])
         n = np.concatenate([np.zeros(0, np.int64), *(_expand(c)[:, 0] for *_, c in rows)])
         keys, at, n = _sums(_key(first, second), n)
+        n = n[:, 0]
         _save(folder, f"pairs-{part}-keys", keys)
         _save(folder, f"pairs-{part}-numbers", n[:, None].astype(np.min_scalar_type(n.max(initial=0))))
         if not len(keys):
             return pa.table([[]] * 3, pa.schema([("part", pa.int32()), ("word", pa.binary()), ("numbers", pa.binary())]))
-        first, second, one = first[at], second[at], np.ones_like(n)
-        none = np.zeros_like(n)
+        first, second, one = first[at], second[at], np.ones(len(n), np.uint8)
+        leading, _, before = _sums(first, n, one, n == 1, n == 2, n == 3, n == 4)
+        following, _, after = _sums(second, n, one)
         # The start of a text is no word, but its count is what all shares after it add up to.
-        leading = np.stack([np.where(first == START, n, 0), none, one, n == 1, n == 2, n == 3, n == 4], 1)
-        words, _, numbers = _sums(np.concatenate([first, second]), np.concatenate([leading, np.stack([n, one, *[none] * 5], 1)]))
+        before[leading != START, 0] = 0
+        before, after = np.insert(before, 1, 0, axis=1), np.pad(after, ((0, 0), (0, 5)))
+        words, _, numbers = _sums(np.concatenate([leading, following]), *np.concatenate([before, after]).T)
         bounds = _by_part(words, bits)
         parts = [(int(p), slice(bounds[p], bounds[p + 1])) for p in np.flatnonzero(np.diff(bounds))]
         return pa.table({"part": pa.array([p for p, _ in parts], pa.int32()), "word": pa.array([words[s].tobytes() for _, s in parts], pa.binary()),
@@ -194,7 +211,7 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
         part = table.column("part")[0].as_py()
         rows = [r for r in zip(table.column("word").to_pylist(), table.column("numbers").to_pylist(), strict=True) if r[0] is not None]
         words = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(w, np.uint64) for w, _ in rows)])
-        words, _, numbers = _sums(words, np.concatenate([np.zeros((0, 7), np.int64), *(_expand(n, 7) for _, n in rows)]))
+        words, _, numbers = _sums(words, *np.concatenate([np.zeros((0, 7), np.int64), *(_expand(n, 7) for _, n in rows)]).T)
         _save(folder, f"words-{part}-keys", words)
         _save(folder, f"words-{part}-numbers", numbers[:, :5].astype(np.min_scalar_type(numbers.max(initial=0))))
         real = words != START
@@ -228,7 +245,7 @@ def score_of(model: PairModel, text: Column) -> Column:
     names = ["n_tokens", "n_known", "base_score", "score"]
 
     def score(texts: pa.Array) -> pa.Array:
-        runs = [model.score(run) for _, run in chunks(texts, 4_000_000)] or [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
+        runs = [model.score(run) for _, run in chunks(texts)] or [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
         return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*runs, strict=True)], names)
 
     return F.arrow_udf(score, "n_tokens long, n_known long, base_score double, score double").asNondeterministic()(text)

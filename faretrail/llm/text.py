@@ -91,7 +91,7 @@ def _powers(name: str, base: int, n: int) -> np.ndarray:
     """base ** 0, 1, ... n - 1 modulo 2 ** 64, kept for later calls."""
     kept = _POWERS.get(name)
     if kept is None or len(kept) < n:
-        steps = np.full(max(n, 1 << 16), base % (1 << 64), np.uint64)
+        steps = np.full(-(-n // (1 << 19)) << 19, base % (1 << 64), np.uint64)
         steps[0] = 1
         kept = _POWERS[name] = np.multiply.accumulate(steps)
     return kept[:n]
