@@ -13,6 +13,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from faretrail.llm.text import chunks, hash_runs, spans_of
 
 SIZE = 128
 SHINGLE = 5
+RUN_BYTES = 2_000_000
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
@@ -118,10 +120,32 @@ def containment_of(a: Column, b: Column) -> Column:
 
 
 def compare_texts(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
-    """`docs` with `fingerprint` of the column `text`, and `<name>_fingerprint` and `near_<name>` for each other text column.
+    """`docs` without its texts, but with `fingerprint` of the column `text`, and `<name>_fingerprint` and `near_<name>` for each other text column.
 
-    `others` maps names to text columns.
+    `others` maps names to text columns. A text that stands in several rows or columns near each other is fingerprinted once. The other
+    columns of `docs` must not bear the new names.
     """
-    marks = {"fingerprint": fingerprint_of(F.col(text))} | {f"{n}_fingerprint": fingerprint_of(F.col(c)) for n, c in others.items()}
-    return docs.withColumns(marks).withColumns(
-        {f"near_{n}": resemblance_of(F.col("fingerprint"), F.col(f"{n}_fingerprint")) for n in others})
+    columns = [text, *others.values()]
+    kept = [c for c in docs.columns if c not in columns]
+    made = ["fingerprint", *[f"{n}_fingerprint" for n in others], *[f"near_{n}" for n in others]]
+    if clash := set(kept) & set(made):
+        raise ValueError(f"columns to be added exist: {sorted(clash)}")
+
+    def compare(batches):
+        for batch in batches:
+            texts = [batch.column(c) for c in columns]
+            sizes = sum(pc.fill_null(pc.binary_length(t), 0).to_numpy().astype(np.int64) for t in texts)
+            run_of = np.cumsum(sizes) // RUN_BYTES
+            edges = np.flatnonzero(np.diff(run_of, prepend=-1, append=-1))
+            for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                rows = [[t or "" for t in column.slice(begin, end - begin).to_pylist()] for column in texts]
+                different = list(dict.fromkeys(t for column in rows for t in column))
+                found = dict(zip(different, sketches(different), strict=True))
+                own, *rest = ([found[t] for t in column] for column in rows)
+                near = [pa.array([resemblance(a, b) for a, b in zip(own, other, strict=True)], pa.float64()) for other in rest]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(begin, end - begin) for c in kept), *map(pa.array, (own, *rest)), *near], kept + made)
+
+    schema = docs.select(*kept).schema
+    for name in made:
+        schema = schema.add(name, "double" if name.startswith("near_") else "string")
+    return docs.mapInArrow(compare, schema)
