@@ -1,15 +1,15 @@
 """Remove passages that occur earlier in the corpus, word for word.
 
-Every word of every document starts a suffix, cut at `window` words. The suffixes are
-sorted into trees by prefix: a first word's suffixes form one group with those of other
-words while they fit in memory, and a frequent word's suffixes are split by a longer
-prefix. In a group, a node at depth `window` with more than one leaf is a repeated
-passage; its earliest leaf stays, the others go. Neighbouring leaves join into passages
-as long as the repeat is.
-
-A suffix travels as a 64-bit hash of its words and its place. Repeats within one batch of
+Every word of every document starts a window. Windows come together in groups of bounded
+size by the word in them whose hash is least, and if it is frequent also by the one whose
+hash is greatest. Equal windows share both, and so do most neighbouring ones: a repeated
+passage is found in a few groups, not in one for each of its windows. In a group, the
+earliest of equal windows stays, the others go. Neighbouring ones join into passages as
+long as the repeat is.
+
+A window travels as a 64-bit hash of its words and its place. Repeats within one batch of
 documents are settled where they are found, so a passage that a third of all documents
-share sends one suffix per batch. A document's text travels once, at the end.
+share sends one window per batch. A document's text travels once, at the end.
 """
 
 from __future__ import annotations
@@ -23,31 +23,33 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.text import chunks, hash_runs, spans_of
+from faretrail.llm.text import chunks, hash_runs, mix, word_hashes
 
-GROUP_SUFFIXES = 1_000_000
+GROUP_WINDOWS = 1_000_000
 BINS = 4096
-LONG_PREFIX = 4
 _GROUP_SCHEMA = "group int, docs binary, starts binary, labels binary"
 
 
-def _suffixes(texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
-    """Of every full window: its text's row, its first word's number, its hash, its first word's bin, its long prefix's hash."""
-    data = np.frombuffer(b"\n".join((t or "").encode("utf-8", "replace") for t in texts) + b"\n", np.uint8)
-    begins, ends = spans_of(~((data == 32) | ((data >= 9) & (data <= 13))))
-    sizes = np.array([len((t or "").encode("utf-8", "replace")) + 1 for t in texts], np.int64)
-    first = np.searchsorted(begins, np.concatenate([[0], np.cumsum(sizes)]))
-    words = hash_runs(data, begins, ends)
+def _windows(texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
+    """Of every full window: its text's row, its first word's number, its hash, the bin of its least word, and its greatest word.
+
+    Least and greatest are by hash. Neighbouring windows mostly share them, and equal windows always do.
+    """
+    words, first = word_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     at = np.arange(max(0, len(words) - window + 1))
+    least = greatest = words
+    reach = 1
+    while reach < window and len(at):
+        step = min(reach, window - reach)
+        least, greatest = np.minimum(least[:-step], least[step:]), np.maximum(greatest[:-step], greatest[step:])
+        reach += step
     at = at[owner[at] == owner[at + window - 1]]
-    prefix = min(LONG_PREFIX, window)
-    return (owner[at], at - first[owner[at]], hash_runs(words, at, at + window), (words[at] % np.uint64(BINS)).astype(np.int64),
-            hash_runs(words, at, at + prefix))
+    return owner[at], at - first[owner[at]], hash_runs(words, at, at + window), (mix(least[at]) % np.uint64(BINS)).astype(np.int64), mix(greatest[at])
 
 
 def _by_first(doc: np.ndarray, start: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest suffix of each label, and all that start later. A repeated row's suffix at the earliest place is neither."""
+    """The earliest window of each label, and all that start later. A repeated row's window at the earliest place is neither."""
     order = np.lexsort((start, doc, label))
     new = np.diff(label[order], prepend=~label[order[:1]]) != 0
     first = order[new]
@@ -67,22 +69,22 @@ def _expand(data: bytes) -> np.ndarray:
 
 
 def _groups(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """For each first-word bin, its first group and its number of groups; and the number of all groups."""
+    """For each bin, its first group and its number of groups; and the number of all groups."""
     def count(batches):
         total = np.zeros(BINS, np.int64)
         for batch in batches:
             for _, texts in chunks(batch.column(0)):
-                total += np.bincount(_suffixes(texts, window)[3], minlength=BINS)
+                total += np.bincount(_windows(texts, window)[3], minlength=BINS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
 
     counts = np.zeros(BINS, np.int64)
     for row in docs.select("_text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect():
         counts[row["bin"]] = row["n"]
-    split = np.maximum(1, -(-counts // GROUP_SUFFIXES))
+    split = np.maximum(1, -(-counts // GROUP_WINDOWS))
     first, group, filled = np.zeros(BINS, np.int64), 0, 0
     for b in range(BINS):
-        if filled and (split[b] > 1 or filled + counts[b] > GROUP_SUFFIXES):
+        if filled and (split[b] > 1 or filled + counts[b] > GROUP_WINDOWS):
             group, filled = group + 1, 0
         first[b] = group
         if split[b] > 1:
@@ -102,15 +104,15 @@ def repeated_starts(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", t
     first, split, groups = _groups(source, window)
 
     def sort_out(batches):
-        """Send the earliest suffix of each kind to its group; what repeats it here is settled."""
+        """Send the earliest window of each kind to its group; what repeats it here is settled."""
         turn = 0
         for batch in batches:
             for begin, texts in chunks(batch.column(1)):
                 ids = batch.column(0).slice(begin, len(texts)).to_numpy()
-                row, start, label, bin_, prefix = _suffixes(texts, window)
+                row, start, label, bin_, other = _windows(texts, window)
                 doc = ids[row]
                 kept, gone = _by_first(doc, start, label)
-                group = first[bin_] + (prefix % split[bin_].astype(np.uint64)).astype(np.int64)
+                group = first[bin_] + (other % split[bin_].astype(np.uint64)).astype(np.int64)
                 kept = kept[np.lexsort((start[kept], doc[kept], group[kept]))]
                 rows = []
                 if len(gone):
@@ -126,8 +128,8 @@ def repeated_starts(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", t
                         [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
                         ["group", "docs", "starts", "labels"])
 
-    def deep_nodes(table: pa.Table) -> pa.Table:
-        """The leaves after the first of every node at full depth, with what was settled before, by document."""
+    def later_windows(table: pa.Table) -> pa.Table:
+        """All but the earliest of equal windows, with what was settled before, by document."""
         doc, start, label, settled = [], [], [], []
         for d, s, l in zip(*(table.column(c).to_pylist() for c in ("docs", "starts", "labels")), strict=True):
             if l is None:
@@ -147,7 +149,7 @@ def repeated_starts(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", t
         return pa.table({"doc": pa.array(doc[edges[:-1]], pa.int64()),
                          "starts": pa.array([start[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
-    return source.mapInArrow(sort_out, _GROUP_SCHEMA).groupBy("group").applyInArrow(deep_nodes, "doc long, starts binary")
+    return source.mapInArrow(sort_out, _GROUP_SCHEMA).groupBy("group").applyInArrow(later_windows, "doc long, starts binary")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

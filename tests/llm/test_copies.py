@@ -74,7 +74,7 @@ def _without_repeats(rows, window):
 
 
 def test_repeats_match_brute_force(spark, odd_docs, no_docs, monkeypatch):
-    monkeypatch.setattr(repeats, "GROUP_SUFFIXES", 40)
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 40)
     draw = random.Random(3)
     passages = [" ".join(draw.choice("abcdefgh") for _ in range(draw.randint(3, 40))) for _ in range(12)]
     rows = [(i, "\n".join(draw.choice(passages) for _ in range(draw.randint(0, 8)))) for i in range(80)]
