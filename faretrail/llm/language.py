@@ -32,20 +32,23 @@ DISCOUNT = 0.75
 # A run's hash is its last letter's code plus _STEP times the hash of the run before it.
 _STEP = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_STEP, -1, 1 << 64))
+RUN_CHARACTERS = 700_000  # takes about 30 MB
 _RUNS = [f"run{k}" for k in range(1, ORDER + 1)]
 
 
 @lru_cache(maxsize=1)
-def _letter_codes() -> np.ndarray:
-    """The code of every code point: 0 for a word break, else the same for upper and lower case only."""
+def _letter_codes() -> tuple[np.ndarray, np.ndarray]:
+    """The code of every code point, 0 for a word break, else the same for upper and lower case only; and which are letters, not marks."""
     folded = np.zeros(0x110000, np.uint64)
+    letters = np.zeros(0x110000, bool)
     for point in range(0x110000):
         char = chr(point)
         if char.isalpha():
+            letters[point] = True
             folded[point] = ord(char.lower()[0])
         elif unicodedata.category(char) in ("Mn", "Mc") and not (0xFE00 <= point <= 0xFE0F or point >= 0xE0100):
             folded[point] = point  # vowel signs and accents, but not the selectors that follow symbols
-    return mix(folded)
+    return mix(folded), letters
 
 
 def _windows(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -55,10 +58,11 @@ def _windows(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray, np.
     has a full history; a run never reaches into the text before it.
     """
     points, bounds = code_points([f"\n{t}\n" if t else "\n\n" for t in texts])
-    codes = _letter_codes()[points]
-    letter = codes > 0
-    keep = letter.copy()
-    keep[1:] |= letter[:-1]
+    table, letters = _letter_codes()
+    codes = table[points]
+    inside = codes > 0
+    keep = inside.copy()
+    keep[1:] |= inside[:-1]
     kept = np.concatenate([[0], np.cumsum(sum_between(keep, bounds), dtype=np.int64)])
     codes = codes[keep]
     starts = kept[:-1][kept[:-1] < len(codes)]
@@ -69,7 +73,7 @@ def _windows(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray, np.
         longer[starts] = 0
         longer += codes
         runs.append(longer)
-    return runs, kept, sum_between(letter, bounds)
+    return runs, kept, sum_between(letters[points], bounds)
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +174,7 @@ class CharacterModels:
 def _count_runs(batches):
     for batch in batches:
         langs = batch.column(0)
-        for begin, texts in chunks(batch.column(1)):
+        for begin, texts in chunks(batch.column(1), RUN_CHARACTERS):
             names = langs.slice(begin, len(texts)).to_pylist()
             order = sorted(range(len(texts)), key=names.__getitem__)
             runs, bounds, _ = _windows([texts[i] for i in order])
@@ -195,7 +199,7 @@ def _limits(rows: DataFrame, models: CharacterModels, share: float, letters: int
     def own_entropy(batches):
         place = {name: i for i, name in enumerate(shared.value.languages)}
         for batch in batches:
-            for begin, texts in chunks(batch.column(1)):
+            for begin, texts in chunks(batch.column(1), RUN_CHARACTERS):
                 langs = batch.column(0).slice(begin, len(texts))
                 entropy, size = shared.value.entropies(texts)
                 # A language whose texts hold no letter has no model.
@@ -236,7 +240,7 @@ def language_of(spark: SparkSession, models: CharacterModels, text: Column) -> C
 
     def judge(texts: pa.Array) -> pa.Array:
         names, scores, accepted = [], [], []
-        for _, run in chunks(texts):
+        for _, run in chunks(texts, RUN_CHARACTERS):
             n, s, a = shared.value.judge(run)
             names += n
             scores.append(s)

@@ -32,7 +32,7 @@ from faretrail.session import scratch_path
 # A byte-level vocabulary never merges across a space between two other characters; the space goes with what follows.
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile(r" \s")
-_CACHE_ENTRIES = 1_000_000
+_CACHE_ENTRIES = 500_000  # about 150 MB in every worker
 _WORDS_AT_ONCE = 128
 
 
@@ -44,6 +44,7 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.again: set[str] = set()  # the known words that were met a second time
         vocabulary = self.tokenizer.get_vocab()
         # Byte-level vocabularies write a space as this letter.
         self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -76,10 +77,14 @@ class _Encoder:
         firsts = self._encode([words[0] for words in split])
         met = set().union(*split)
         new = list(met.difference(self.known))
+        self.again.update(met.intersection(self.known))
         if new:
-            if len(self.known) > _CACHE_ENTRIES:
-                self.known.clear()
-                new = list(met)
+            if len(self.known) + len(new) > _CACHE_ENTRIES:
+                # Words met once are the most and the least useful.
+                kept = self.again if len(self.again) < _CACHE_ENTRIES // 2 else met.intersection(self.known)
+                self.known = {w: self.known[w] for w in kept}
+                self.again = set()
+                new = list(met.difference(self.known))
             self.known.update(self._encode_words(new))
         return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, split, strict=True)]
 
