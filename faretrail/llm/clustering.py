@@ -103,7 +103,8 @@ def cluster(table: DataFrame, k: int = 8, rounds: int = 10, size: int = 64, seed
 
     def saved(frame: DataFrame) -> DataFrame:
         name, path = f"clustering_{uuid.uuid4().hex}", scratch_path(spark, "clustering")
-        frame.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
+        # Parquet's default codec is slow on values as large as a block.
+        frame.write.bucketBy(buckets, "block").option("path", path).option("compression", "zstd").saveAsTable(name)
         tables.append(name)
         return spark.table(name)
 
