@@ -117,9 +117,10 @@ class PairModel:
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, log10 probability by smoothed word frequency, and by the model."""
         tokens, before, bounds = _tokens(texts)
-        words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
+        words, own = np.unique(np.append(tokens, START), return_inverse=True)
         numbers = self._find("words", words, 5)
-        own, history = place[: len(tokens)], place[len(tokens) :]
+        own, history = own[:-1], np.concatenate([own[-1:], own[:-2]])
+        history[bounds[:-1]] = history[0]
         keys, pair = np.unique(_key(before, tokens), return_inverse=True)
         seen = self._find("pairs", keys, 1)[pair, 0]
 
@@ -159,13 +160,15 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
         """The distinct pairs of a run of texts and how often each occurs, a row per part."""
         before, tokens = (np.concatenate(c) for c in zip(*run, strict=True))
         keys, at, n = _sums(_key(before, tokens), np.ones(len(tokens), np.uint8))
-        bounds, rows = _by_part(keys, bits), []
+        first, second, n = before[at], tokens[at], n[:, 0]
+        # By part, and in each part by first word, so that each first word travels once.
+        order = np.argsort(keys >> np.uint64(64 - bits) << np.uint64(64 - bits) | first >> np.uint64(bits))
+        bounds = _by_part(keys, bits)
+        first, second, n, rows = first[order], second[order], n[order], []
         for part in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[part], bounds[part + 1])
-            # In order of their first word, each first word travels once.
-            order = np.argsort(before[at[own]])
-            first, times = np.unique(before[at[own]], return_counts=True)
-            rows.append((int(part), first.tobytes(), _squeeze(times), tokens[at[own]][order].tobytes(), _squeeze(n[own, 0][order])))
+            begins = np.flatnonzero(np.diff(first[own], prepend=~first[own][:1]))
+            rows.append((int(part), first[own][begins].tobytes(), _squeeze(np.diff(begins, append=own.stop - own.start)), second[own].tobytes(), _squeeze(n[own])))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
                                           ["part", "first", "times", "second", "n"])
 

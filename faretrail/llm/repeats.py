@@ -30,22 +30,32 @@ BINS = 4096
 _GROUP_SCHEMA = "group int, docs binary, starts binary, labels binary"
 
 
-def _windows(texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
-    """Of every full window: its text's row, its first word's number, its hash, the bin of its least word, and its greatest word.
-
-    Least and greatest are by hash. Neighbouring windows mostly share them, and equal windows always do.
-    """
+def _places(texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
+    """Every word's hash, every full window's first word and text, each text's first word, and each window's bin by its least word."""
     words, first = word_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     at = np.arange(max(0, len(words) - window + 1))
-    least = greatest = words
+    at = at[owner[at] == owner[at + window - 1]]
+    return words, at, owner[at], first, (mix(_over_windows(np.minimum, words, window)[at]) % np.uint64(BINS)).astype(np.int64)
+
+
+def _over_windows(choose: np.ufunc, words: np.ndarray, window: int) -> np.ndarray:
+    """The least or greatest of every `window` neighbours."""
     reach = 1
-    while reach < window and len(at):
+    while reach < window <= len(words):
         step = min(reach, window - reach)
-        least, greatest = np.minimum(least[:-step], least[step:]), np.maximum(greatest[:-step], greatest[step:])
+        words = choose(words[:-step], words[step:])
         reach += step
-    at = at[owner[at] == owner[at + window - 1]]
-    return owner[at], at - first[owner[at]], hash_runs(words, at, at + window), (mix(least[at]) % np.uint64(BINS)).astype(np.int64), mix(greatest[at])
+    return words
+
+
+def _windows(texts: list[str | None], window: int) -> tuple[np.ndarray, ...]:
+    """Of every full window: its text's row, its first word's number, its hash, the bin of its least word, and its greatest word.
+
+    Least and greatest are by hash. Neighbouring windows mostly share them, and equal windows always do.
+    """
+    words, at, owner, first, bins = _places(texts, window)
+    return owner, at - first[owner], hash_runs(words, at, at + window), bins, mix(_over_windows(np.maximum, words, window)[at])
 
 
 def _by_first(doc: np.ndarray, start: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +84,7 @@ def _groups(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray, int]:
         total = np.zeros(BINS, np.int64)
         for batch in batches:
             for _, texts in chunks(batch.column(0)):
-                total += np.bincount(_windows(texts, window)[3], minlength=BINS)
+                total += np.bincount(_places(texts, window)[-1], minlength=BINS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
 
