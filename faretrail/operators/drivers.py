@@ -107,6 +107,19 @@ def driver_consistency(trips: DataFrame, target: str = "4.0") -> DataFrame:
         F.max("_good").alias("longest_run"), F.min("_rating").alias("worst_rating"))
 
 
+def driver_rating_before_trip(trips: DataFrame) -> DataFrame:
+    """Each trip beside its driver's mean rating on the latest earlier day with one: booking_id, driver_name, departure_date, rating_before, trip_rating.
+
+    Trips of the same day never count. A driver's trips are folded to one row per day before the days are put in order, so a busy
+    driver's trips never come together.
+    """
+    known = trips.where("driver_name is not null and departure_date is not null")
+    days = known.groupBy("driver_name", "departure_date").agg(exact_mean(F.col("driver_rating"), 2, value_scale=2, precision=3).alias("rating"))
+    earlier = Window.partitionBy("driver_name").orderBy("departure_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("driver_name", "departure_date", F.last("rating", ignorenulls=True).over(earlier).alias("rating_before"))
+    return known.join(before, ["driver_name", "departure_date"]).select("booking_id", "driver_name", "departure_date", "rating_before", "trip_rating")
+
+
 # Reference SQL (DuckDB) over the raw tables.
 DRIVER_CONSISTENCY_SQL = q.with_trips(
     ", m AS (SELECT driver_name, date_diff('month', DATE '1970-01-01', departure_date) AS month, "
@@ -151,3 +164,9 @@ TOP_RATED_DRIVER_SQL = q.with_trips(
     + " AS avg_driver_rating FROM trips GROUP BY driver_name)) "
     "WHERE avg_driver_rating IS NOT NULL AND avg_driver_rating = best"
 )
+DRIVER_RATING_BEFORE_TRIP_SQL = q.with_trips(
+    ", d AS (SELECT driver_name AS n, departure_date AS day, " + q.round_div(q.cents("sum(driver_rating)"), "count(driver_rating)", 2, "DECIMAL(3,2)", num_scale=2)
+    + " AS rating FROM trips WHERE driver_rating IS NOT NULL AND departure_date IS NOT NULL GROUP BY ALL) "
+    "SELECT booking_id, driver_name, departure_date, rating AS rating_before, trip_rating "
+    "FROM (FROM trips WHERE driver_name IS NOT NULL AND departure_date IS NOT NULL) t ASOF LEFT JOIN d ON t.driver_name = d.n AND t.departure_date > d.day"
+)

@@ -19,7 +19,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.operators import cancellations, dashboard, revenue, routes, sharing
+from faretrail.operators import cancellations, dashboard, drivers, operations, passengers, revenue, routes, sharing, spellings
 from faretrail.operators import changes as changes_ops
 from faretrail.operators import cleaning
 from faretrail.operators import trips as trips_ops
@@ -149,6 +149,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--before", nargs=2, required=True, metavar="DATE")
     p.add_argument("--after", nargs=2, required=True, metavar="DATE")
+    p = sub.add_parser("write-reports")
+    p.add_argument("--layout", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("standardise-bookings")
+    p.add_argument("--bookings", required=True)
+    p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"faretrail-{args.job}")
     if args.job == "clean-bookings":
@@ -176,6 +182,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "compare-routes":
         saved = layout.read_bookings_layout(spark, args.layout)
         write_table(routes.route_period_comparison(saved, tuple(args.before), tuple(args.after)), args.out)
+    elif args.job == "write-reports":
+        run_write_all_reports(spark, args.layout, args.out).show(50)
+    elif args.job == "standardise-bookings":
+        run_standardise_bookings(spark, read_bookings(spark, args.bookings), args.out)
     spark.stop()
 
 
@@ -335,3 +345,50 @@ def run_change_feed_validation(spark: SparkSession, changes_path: str, staging_p
 
 if __name__ == "__main__":
     main()
+
+
+TRIP_REPORTS = (
+    routes.route_revenue, routes.route_seats_revenue, routes.route_popularity, routes.route_scorecard, routes.route_revenue_per_seat,
+    routes.route_revenue_rank, drivers.driver_leaderboard, drivers.driver_satisfaction, drivers.driver_rank_by_vehicle,
+    drivers.driver_rating_bands, revenue.monthly_revenue_lag, revenue.monthly_growth_pct, revenue.monthly_growth_delta, revenue.best_month,
+    revenue.worst_month, revenue.cumulative_revenue, revenue.top_bottom_months, revenue.route_month_pivot, passengers.top_passenger_cities,
+    passengers.gender_class_pivot, passengers.satisfaction_share, passengers.spend_quartiles, operations.weekday_revenue,
+    operations.busiest_departure_times,
+)
+BOOKING_REPORTS = (
+    cancellations.status_breakdown, cancellations.route_cancellation_rate, cancellations.lost_revenue, operations.vehicle_load_bands,
+)
+
+
+def run_write_all_reports(spark: SparkSession, layout_path: str, out_dir: str) -> DataFrame:
+    """Write every report over the saved bookings at `layout_path` to `out_dir`/<report>; returns one row per report with its row count.
+
+    Trip reports read the folder of completed bookings alone.
+    """
+    bookings = layout.read_bookings_layout(spark, layout_path)
+    trips = trips_ops.clean_trips(bookings)
+    counts = []
+    for source, reports in ((trips, TRIP_REPORTS), (bookings, BOOKING_REPORTS)):
+        for report in reports:
+            path = f"{out_dir.rstrip('/')}/{report.__name__}"
+            write_table(report(source), path)
+            counts.append((report.__name__, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "report string, n_rows long")
+
+
+def write_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    saved = scratch_path(spark, "bookings-layout")
+    layout.write_bookings_layout(cleaning.clean_bookings(read_staging(spark, table_path(source_dir, "booking_staging"))), saved)
+    return run_write_all_reports(spark, saved, scratch_path(spark, "reports"))
+
+
+def run_standardise_bookings(spark: SparkSession, bookings: DataFrame, out_path: str) -> DataFrame:
+    """Write the bookings with one spelling per value."""
+    found = scratch_path(spark, "spellings")
+    write_table(spellings.standard_spellings(bookings), found)
+    write_table(spellings.standardise(bookings, spark.read.parquet(found)), out_path)
+    return read_bookings(spark, out_path)
+
+
+def standardise_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_standardise_bookings(spark, clean_bookings(spark, source_dir), scratch_path(spark, "standardised"))

@@ -17,14 +17,20 @@ from faretrail.operators import (
     dashboard,
     drift,
     drivers,
+    fares,
+    joint_travel,
+    journeys,
     models,
+    names,
     networks,
     operations,
     passengers,
     revenue,
     routes,
+    shifts,
     sketches,
     trips as trips_ops,
+    vehicles,
 )
 from faretrail.plans import views
 from faretrail.session import scratch_path
@@ -363,3 +369,42 @@ def trip_rating_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def route_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.route_demand_forecast(bookings(spark, source_dir))
+
+
+# Planning and pricing
+
+def vehicle_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vehicles.vehicle_double_bookings(trips(spark, source_dir))
+
+
+def cheapest_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.cheapest_journeys(trips(spark, source_dir))
+
+
+def route_revenue_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shifts.route_revenue_shifts(trips(spark, source_dir))
+
+
+def routes_used_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return joint_travel.routes_used_together(trips(spark, source_dir))
+
+
+def passenger_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the summary of passengers per day and route, and answer from it."""
+    path = scratch_path(spark, "passenger-reach")
+    write_table(joint_travel.reach_summary(trips(spark, source_dir)), path)
+    return joint_travel.passenger_reach(spark.read.parquet(path))
+
+
+def driver_rating_before_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drivers.driver_rating_before_trip(trips(spark, source_dir))
+
+
+# Likely mistakes in the records
+
+def suspicious_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fares.suspicious_fares(bookings(spark, source_dir))
+
+
+def similar_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return names.similar_names(bookings(spark, source_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from faretrail.operators import changes, cleaning, routes
+from faretrail.operators import changes, cleaning, routes, spellings
 from faretrail.plans import jobs, reports
 from faretrail.sources import layout
 
@@ -18,6 +18,7 @@ CASES = {
     "layout_report": (jobs.layout_report, layout.LAYOUT_REPORT_SQL),
     "booking_history": (jobs.booking_history, changes.BOOKING_HISTORY_SQL),
     "route_period_comparison": (jobs.route_period_comparison, routes.ROUTE_PERIOD_COMPARISON_SQL),
+    "standardise_bookings": (jobs.standardise_bookings, spellings.STANDARDISE_BOOKINGS_SQL),
     "late_changes": (reports.late_changes, changes.LATE_CHANGES_SQL),
     "change_feed_validation": (reports.change_feed_validation, changes.CHANGE_FEED_VALIDATION_SQL),
     "booking_status_as_of": (reports.booking_status_as_of, changes.BOOKING_STATUS_AS_OF_SQL),
