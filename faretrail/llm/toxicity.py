@@ -126,9 +126,10 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> ToxicityModel:
     """Learn from at most `rows` documents of each label (`labels`: doc_id, toxic 0 or 1; nulls are left out).
 
-    One half of them gives the dictionaries, the other the calibration. Repeated texts count once.
+    One half of them gives the dictionaries, the other the calibration. Repeated texts count once, with the label of the least doc_id.
     """
-    sample = labelled_sample(docs, labels, "toxic", rows).where("text is not null").dropDuplicates(["text"]).toPandas()
+    known = labelled_sample(docs, labels, "toxic", rows).where("text is not null")
+    sample = known.groupBy("text").agg(F.min(F.struct("doc_id", "label")).alias("_least")).select("_least.*", "text").toPandas()
     sample = sample.sort_values("doc_id")
     halves = [sample.iloc[i::2] for i in (0, 1)]
     texts = {v: [_plain(t) for t in halves[0]["text"][halves[0]["label"] == v]] for v in (0, 1)}
