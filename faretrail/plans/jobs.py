@@ -149,6 +149,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--before", nargs=2, required=True, metavar="DATE")
     p.add_argument("--after", nargs=2, required=True, metavar="DATE")
+    p = sub.add_parser("quarantine-dates")
+    p.add_argument("--staging", required=True)
+    p.add_argument("--quarantine", required=True)
     p = sub.add_parser("write-reports")
     p.add_argument("--layout", required=True)
     p.add_argument("--out", required=True)
@@ -182,6 +185,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "compare-routes":
         saved = layout.read_bookings_layout(spark, args.layout)
         write_table(routes.route_period_comparison(saved, tuple(args.before), tuple(args.after)), args.out)
+    elif args.job == "quarantine-dates":
+        run_invalid_departure_dates(spark, args.staging, args.quarantine)
     elif args.job == "write-reports":
         run_write_all_reports(spark, args.layout, args.out).show(50)
     elif args.job == "standardise-bookings":
@@ -392,3 +397,13 @@ def run_standardise_bookings(spark: SparkSession, bookings: DataFrame, out_path:
 
 def standardise_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_standardise_bookings(spark, clean_bookings(spark, source_dir), scratch_path(spark, "standardised"))
+
+
+def run_invalid_departure_dates(spark: SparkSession, staging_path: str, quarantine_path: str) -> DataFrame:
+    """Set the rows whose departure date cannot be read aside, for review."""
+    write_table(cleaning.invalid_departure_dates(read_staging(spark, staging_path)), quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def invalid_departure_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_invalid_departure_dates(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "unreadable-dates"))

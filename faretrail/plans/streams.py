@@ -15,6 +15,7 @@ from faretrail.session import scratch_path
 from faretrail.sources.staging import table_path
 from faretrail.streaming import changes as streams
 from faretrail.streaming import exports as export_streams
+from faretrail.streaming import revenue as revenue_streams
 
 
 def _files(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
@@ -75,3 +76,11 @@ def land_and_clean_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return export_streams.read_loaded_bookings(spark, out)
+
+
+def stream_route_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = scratch_path(spark, "route-revenue")
+    revenue_streams.start_route_revenue(reports.bookings(spark, source_dir), table)
+    feed, files = _files(spark, source_dir, "booking_changes")
+    revenue_streams.stream_route_revenue(spark, feed, table, scratch_path(spark, "ckpt"), file_pattern=files).awaitTermination()
+    return revenue_streams.read_route_revenue(spark, table)

@@ -18,6 +18,7 @@ CASES = {
     "layout_report": (jobs.layout_report, layout.LAYOUT_REPORT_SQL),
     "booking_history": (jobs.booking_history, changes.BOOKING_HISTORY_SQL),
     "route_period_comparison": (jobs.route_period_comparison, routes.ROUTE_PERIOD_COMPARISON_SQL),
+    "invalid_departure_dates": (jobs.invalid_departure_dates, cleaning.INVALID_DEPARTURE_DATES_SQL),
     "standardise_bookings": (jobs.standardise_bookings, spellings.STANDARDISE_BOOKINGS_SQL),
     "late_changes": (reports.late_changes, changes.LATE_CHANGES_SQL),
     "change_feed_validation": (reports.change_feed_validation, changes.CHANGE_FEED_VALIDATION_SQL),

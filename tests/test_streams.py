@@ -13,6 +13,7 @@ from faretrail.operators import cleaning
 from faretrail.plans import reports
 from faretrail.plans import streams as plans
 from faretrail.streaming import changes as streams
+from faretrail.streaming import revenue
 
 from .compare import diff, duckdb_connection
 
@@ -121,3 +122,11 @@ def test_tables_stored_as_folders_are_streamed(spark, data_root):
         assert one.count() > 0 and one.exceptAll(other).count() == other.exceptAll(one).count() == 0
     with pytest.raises(Exception, match="does not exist"):
         plans.stream_changes_to_table(spark, f"{folders}/missing")
+
+
+def test_route_revenue_equals_a_recount(spark, feed):
+    source, landing = feed
+    table, ckpt = os.path.join(tempfile.mkdtemp(prefix="t-"), "revenue"), tempfile.mkdtemp(prefix="c-")
+    revenue.start_route_revenue(reports.bookings(spark, source), table)
+    _run_twice(lambda src: revenue.stream_route_revenue(spark, src, table, ckpt, max_files_per_trigger=2), landing)
+    assert diff(revenue.read_route_revenue(spark, table), duckdb_connection(source), revenue.STREAM_ROUTE_REVENUE_SQL) is None
