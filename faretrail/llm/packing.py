@@ -32,7 +32,7 @@ from faretrail.session import scratch_path
 # A byte-level vocabulary never merges across a space between two other characters; the space goes with what follows.
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile(r" \s")
-_CACHE_ENTRIES = 500_000  # about 150 MB in every worker
+_CACHE_ENTRIES = 1_000_000  # about 300 MB in every worker
 _WORDS_AT_ONCE = 128
 
 
