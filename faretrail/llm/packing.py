@@ -44,7 +44,7 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        self.again: set[str] = set()  # the known words that were met a second time
+        self.again: set[str] = set()  # words met a second time, noted once the memory is half full
         vocabulary = self.tokenizer.get_vocab()
         # Byte-level vocabularies write a space as this letter.
         self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -77,7 +77,8 @@ class _Encoder:
         firsts = self._encode([words[0] for words in split])
         met = set().union(*split)
         new = list(met.difference(self.known))
-        self.again.update(met.intersection(self.known))
+        if len(self.known) > _CACHE_ENTRIES // 2:
+            self.again.update(met.intersection(self.known))
         if new:
             if len(self.known) + len(new) > _CACHE_ENTRIES:
                 # Words met once are the most and the least useful.
