@@ -121,15 +121,22 @@ def spans_of(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes in one array, where each word begins and ends in it, and the number of each text's first word.
+
+    Words are runs of characters other than ASCII white space. There is one number more than texts.
+    """
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    begins, ends = spans_of(~((data == 32) | ((data >= 9) & (data <= 13))))
+    first = np.searchsorted(begins, np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)]))
+    return data, begins, ends, first
+
+
 def word_hashes(texts: list[str | None], fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word of all texts, and the number of each text's first word (one bound more than texts).
 
-    Words are runs of characters other than ASCII white space. `fold_case` takes A to Z as a to z.
+    `fold_case` takes A to Z as a to z.
     """
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
-    if fold_case:
-        parts = [p.lower() for p in parts]
-    data = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
-    begins, ends = spans_of(~((data == 32) | ((data >= 9) & (data <= 13))))
-    first = np.searchsorted(begins, np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)]))
+    data, begins, ends, first = split_words([p.lower() for p in parts] if fold_case else parts)
     return hash_runs(data, begins, ends), first

@@ -86,6 +86,18 @@ def test_repeats_match_brute_force(spark, odd_docs, no_docs, monkeypatch):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_a_phrase_too_frequent_for_one_group_loses_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 50)
+    draw = random.Random(11)
+    phrase = "one phrase that all of them share".split()
+    endings = [[f"w{draw.randrange(500)}" for _ in range(9)] for _ in range(150)]
+    rows = [(i, " ".join([*draw.choice(endings), *phrase, *draw.choice(endings)])) for i in range(400)]
+    rows += [(i + 400, text) for i, text in rows[::40]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in repeats.remove_repeats(docs, 12).collect()}
+    assert found == _without_repeats(rows, 12) and sum(n for _, n, _ in found.values()) > 1000
+
+
 def test_repeated_rows_keep_their_text(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text), (2, f"{text} end"), (1, text), (2, f"{text} end")]
