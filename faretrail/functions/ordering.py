@@ -69,24 +69,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond).drop(*[f"_k_{k}" for k in keys])
 
 
-def competition_rank(df: DataFrame, order: Sequence[Column], tie_columns: Sequence[str],
-                     partition_by: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    """rank(): 1 + the rows before the row's tie group in `order`, within `partition_by`.
+def ranks_of_value(df: DataFrame, value: str, within: str, overall_name: str, within_name: str) -> DataFrame:
+    """Add rank() by `value` descending (NULL first) over all rows, and the same within each `within`.
 
-    `tie_columns` are the columns `order` sorts on; rows equal in all of them
-    (NULLs equal) share a rank and the next rank skips.
+    Ranks are counted on the distinct values, with how many rows have each, and joined back once. However many rows share a
+    value, they never meet in one task's sort. `within` is a column of few values.
     """
-    part = [F.col(p).asc_nulls_last() for p in partition_by]
-    positioned = global_positions(df, [*part, *order])
-    tie_first = positioned.groupBy(*partition_by, *tie_columns).agg(F.min(POSITION).alias("_tie_first"))
-    out = _null_safe_join(positioned, tie_first, [*partition_by, *tie_columns])
-    if partition_by:
-        part_first = positioned.groupBy(*partition_by).agg(F.min(POSITION).alias("_part_first"))
-        out = _null_safe_join(out, part_first, list(partition_by))
-        rank = F.col("_tie_first") - F.col("_part_first") + 1
-    else:
-        rank = F.col("_tie_first")
-    return out.withColumn(name, rank.cast("int")).drop(POSITION, "_tie_first", "_part_first")
+    spark = df.sparkSession
+    work_dir(spark)
+    order = F.col(value).desc_nulls_first()
+    counts = (
+        df.groupBy(within, value).agg(F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), order)
+        .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    # One row per partition and value of `within`: how many rows stand in the partitions before.
+    earlier = Window.orderBy("_part").rangeBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy("_part", within).agg(F.sum("_n").alias("_size"))
+    offsets = sizes.select(
+        "_part", within, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_size").over(Window.partitionBy(within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_own_before"))
+    n = F.sum("_n")
+    with_equals = n.over(Window.partitionBy("_part").orderBy(order)) - n.over(Window.partitionBy("_part", value))
+    own = n.over(Window.partitionBy("_part", within).orderBy(order)) - F.col("_n")
+    placed = counts.select("_part", within, value, with_equals.alias("_here"), own.alias("_own_here"))
+    ranks = _null_safe_join(placed, F.broadcast(offsets), ["_part", within]).select(
+        within, value, (F.col("_before") + F.col("_here") + 1).cast("int").alias(overall_name),
+        (F.col("_own_before") + F.col("_own_here") + 1).cast("int").alias(within_name))
+    return _null_safe_join(df, ranks, [within, value])
 
 
 def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:

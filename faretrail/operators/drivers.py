@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.numeric import exact_mean, float_mean
-from faretrail.functions.ordering import competition_rank, row_numbers
+from faretrail.functions.ordering import ranks_of_value, row_numbers
 from faretrail.operators import reference_sql as q
 
 
@@ -56,9 +56,7 @@ def driver_rank_by_vehicle(trips: DataFrame) -> DataFrame:
         F.sum("total_fare").alias("total_revenue"),
         exact_mean(F.col("trip_rating"), 2, precision=16).alias("avg_passenger_rating"),
     )
-    by_revenue = [F.col("total_revenue").desc_nulls_first()]
-    overall = competition_rank(pairs, by_revenue, ["total_revenue"], name="overall_rank")
-    ranked = competition_rank(overall, by_revenue, ["total_revenue"], ["vehicle_type"], name="vehicle_rank")
+    ranked = ranks_of_value(pairs, "total_revenue", "vehicle_type", "overall_rank", "vehicle_rank")
     return ranked.select(
         "driver_name", "vehicle_type", "total_trips", "total_revenue", "avg_passenger_rating",
         "overall_rank", "vehicle_rank",

@@ -14,6 +14,7 @@ from faretrail.plans import reports
 from faretrail.session import scratch_path
 from faretrail.sources.staging import table_path
 from faretrail.streaming import changes as streams
+from faretrail.streaming import departures
 from faretrail.streaming import exports as export_streams
 from faretrail.streaming import revenue as revenue_streams
 
@@ -84,3 +85,12 @@ def stream_route_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     feed, files = _files(spark, source_dir, "booking_changes")
     revenue_streams.stream_route_revenue(spark, feed, table, scratch_path(spark, "ckpt"), file_pattern=files).awaitTermination()
     return revenue_streams.read_route_revenue(spark, table)
+
+
+def stream_departure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures that filled up while booking changes arrived, with the instant and the seats taken then."""
+    table = scratch_path(spark, "departure-alerts")
+    departures.start_departure_alerts(reports.bookings(spark, source_dir), table)
+    feed, files = _files(spark, source_dir, "booking_changes")
+    departures.stream_departure_alerts(spark, feed, table, scratch_path(spark, "ckpt"), file_pattern=files).awaitTermination()
+    return departures.read_departure_alerts(spark, table)

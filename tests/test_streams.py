@@ -3,6 +3,7 @@ feed is split into files and however often the job stops and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,15 +13,18 @@ import pytest
 from faretrail.operators import cleaning
 from faretrail.plans import reports
 from faretrail.plans import streams as plans
+from faretrail.schema import CHANGE_SCHEMA, STAGING_COLUMNS
 from faretrail.streaming import changes as streams
-from faretrail.streaming import revenue
+from faretrail.streaming import departures, revenue
 
 from .compare import diff, duckdb_connection
 
 
-def _land_in_pieces(source_dir: str, folder: str, pieces: int) -> list[str]:
-    """Split the change feed, in arrival order, into `pieces` files named in arrival order."""
+def _land_in_pieces(source_dir: str, folder: str, pieces: int, sort: bool = False) -> list[str]:
+    """Split the change feed into `pieces` files named in its order, or in that of the times of arrival with `sort`."""
     table = pq.read_table(f"{source_dir}/booking_changes.parquet")
+    if sort:
+        table = table.sort_by("received_at")
     step = -(-table.num_rows // pieces)
     paths = []
     for i in range(pieces):
@@ -130,3 +134,31 @@ def test_route_revenue_equals_a_recount(spark, feed):
     revenue.start_route_revenue(reports.bookings(spark, source), table)
     _run_twice(lambda src: revenue.stream_route_revenue(spark, src, table, ckpt, max_files_per_trigger=2), landing)
     assert diff(revenue.read_route_revenue(spark, table), duckdb_connection(source), revenue.STREAM_ROUTE_REVENUE_SQL) is None
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_departures_alert_once_wherever_the_feed_is_cut(spark, data_root, name):
+    source, landing = f"{data_root}/{name}", tempfile.mkdtemp(prefix="feed-all-")
+    _land_in_pieces(source, landing, 5, sort=True)
+    table, ckpt = os.path.join(tempfile.mkdtemp(prefix="t-"), "alerts"), tempfile.mkdtemp(prefix="c-")
+    departures.start_departure_alerts(reports.bookings(spark, source), table)
+    _run_twice(lambda src: departures.stream_departure_alerts(spark, src, table, ckpt, max_files_per_trigger=1), landing)
+    assert diff(departures.read_departure_alerts(spark, table), duckdb_connection(source), departures.STREAM_DEPARTURE_ALERTS_SQL) is None
+
+
+def test_changes_of_one_instant_count_together(spark):
+    """Made-up bookings: two changes arrive at once in different files, one fills the departure and one empties it."""
+    trip = {"route_code": "R", "departure_date": "2024-05-01", "departure_time": "08:00", "booking_status": "Completed"}
+    rows = [{**trip, "booking_id": f"B{i}", "seats_booked": "4"} for i in range(3)]
+    rows[2]["booking_status"] = "Cancelled"
+    text = spark.createDataFrame([tuple(r.get(c) for c in STAGING_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in STAGING_COLUMNS))
+    at = [dt.datetime(2024, 4, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    changes = [(1, "B2", "update", "Completed", 4, at[0]), (2, "B0", "delete", None, None, at[0]), (3, "B1", "update", "Completed", 6, at[1])]
+    landing = tempfile.mkdtemp(prefix="feed-all-")
+    for i, (number, booking, op, status, seats, when) in enumerate(changes):
+        row = spark.createDataFrame([(number, booking, op, status, seats, None, None, when, when)], CHANGE_SCHEMA).toArrow()
+        pq.write_table(row, os.path.join(landing, f"part-{i}.parquet"))
+    table, ckpt = os.path.join(tempfile.mkdtemp(prefix="t-"), "alerts"), tempfile.mkdtemp(prefix="c-")
+    departures.start_departure_alerts(cleaning.clean_bookings(text), table)
+    _run_twice(lambda src: departures.stream_departure_alerts(spark, src, table, ckpt, max_files_per_trigger=1), landing)
+    assert [(r["alerted_at"].astimezone(dt.timezone.utc), r["seats"]) for r in departures.read_departure_alerts(spark, table).collect()] == [(at[1], 10)]
