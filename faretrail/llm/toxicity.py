@@ -1,10 +1,10 @@
 """Toxicity by compression distance.
 
-Two Zstandard dictionaries are built from labelled text. Both hold the most frequent
-wording of ordinary documents; one also holds what sets toxic documents apart. A text is cut into short windows at
-word breaks, and each window is compressed with both. Toxic wording is shorter
-under the toxic dictionary; ordinary wording is as long under both. How many windows gain how many
-bytes goes through a logistic calibration to a score between 0 and 1.
+Two Zstandard dictionaries are built from labelled text, one from toxic and one from ordinary
+documents. Each holds what sets its own kind apart, besides the wording that both share. A
+text is cut into short windows at word breaks, and each window is compressed with both. It is
+shorter under the dictionary of the kind it reads like. How many windows gain how many bytes
+on either side goes through a logistic calibration to a score between 0 and 1.
 
 Windows are compressed without entropy coding of literals and with a constant
 compressible tail, so a difference in length comes from dictionary matches alone,
@@ -68,20 +68,29 @@ def _fragments(texts: list[bytes], codes: np.ndarray) -> bytes:
     return b"".join(reversed(chosen))
 
 
-def _dictionaries(toxic: list[bytes], ordinary: list[bytes], least: int = 5, times: float = 9.0) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary.
+def _telling(own: list[bytes], other: list[bytes], least: int, times: float) -> np.ndarray:
+    """Codes of the runs that tell `own` from `other`.
 
-    A run is telling if at least `least` toxic documents hold it, and `times` as large a share of them as of ordinary ones.
+    A run is telling if at least `least` of the own documents hold it, and `times` as large a share of them as of the others.
     """
-    codes, seen = _document_counts(toxic)
-    others, other_seen = _document_counts(ordinary)
+    codes, seen = _document_counts(own)
+    others, other_seen = _document_counts(other)
     at = np.minimum(np.searchsorted(others, codes), len(others) - 1)
     rate = np.where(others[at] == codes, other_seen[at], 0) + 0.5
-    telling = b" " * 8 + _fragments(toxic, codes[(codes > 0) & (seen >= least) & (seen / len(toxic) > times * rate / len(ordinary))])
-    common = _fragments(ordinary, others[np.argsort(-other_seen, kind="stable")[:COMMON_GRAMS]])
-    # Telling wording stands last, as near matches take fewer bytes. The other dictionary is filled up to the same
-    # length, so that common wording is equally far away in both.
-    return common + telling, common + b"\1" * len(telling)
+    return codes[(codes > 0) & (seen >= least) & (seen / len(own) > times * rate / len(other))]
+
+
+def _dictionaries(toxic: list[bytes], ordinary: list[bytes], least: int = 5, times: float = 9.0) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary."""
+    runs = [_telling(toxic, ordinary, least, times), _telling(ordinary, toxic, least, times)]
+    telling = [_fragments(toxic, runs[0]), _fragments(ordinary, runs[1])]
+    codes, seen = _document_counts(toxic + ordinary)
+    seen[np.isin(codes, np.concatenate(runs))] = 0
+    shared = _fragments(toxic + ordinary, codes[np.argsort(-seen, kind="stable")[:COMMON_GRAMS]])
+    # Telling wording stands last, as near matches take fewer bytes. The shorter one is filled up, so that shared
+    # wording is equally far away in both.
+    size = max(map(len, telling)) + 8
+    return tuple(shared + b"\1" * (size - len(own) - 8) + b" " * 8 + own for own in telling)
 
 
 class ToxicityModel:
@@ -109,17 +118,23 @@ class ToxicityModel:
         return self._open
 
     def features(self, text: str | None) -> np.ndarray:
-        """For each gain from 1 to MOST_GAIN bytes: log of one plus the windows that gain as much or more, and their share."""
+        """For each gain from 1 to MOST_GAIN bytes: log of one plus the windows that gain as much or more, and their share.
+
+        First the gains under the toxic dictionary, then those under the ordinary one.
+        """
         ordinary, toxic = self._compressors()
         windows = [w + _TAIL for w in _WINDOWS.findall(_plain(text))]
         gains = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows], np.int64)
-        counts = np.bincount(np.clip(gains, 0, MOST_GAIN), minlength=MOST_GAIN + 1)[:0:-1].cumsum()[::-1]
-        return np.concatenate([np.log1p(counts), counts / max(1, len(windows))])
+        found = []
+        for side in (gains, -gains):
+            counts = np.bincount(np.clip(side, 0, MOST_GAIN), minlength=MOST_GAIN + 1)[:0:-1].cumsum()[::-1]
+            found += [np.log1p(counts), counts / max(1, len(windows))]
+        return np.concatenate(found)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         if self.weights is None:
             return np.zeros(len(texts))
-        x = np.array([self.features(t) for t in texts]).reshape(len(texts), 2 * MOST_GAIN)
+        x = np.array([self.features(t) for t in texts]).reshape(len(texts), 4 * MOST_GAIN)
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 

@@ -82,6 +82,27 @@ def test_short_and_rare_insults_count(spark):
     assert (model.scores([text() for _ in range(200)]) < 0.5).mean() > 0.95
 
 
+def test_ordinary_wording_lowers_a_score(spark):
+    """Made-up texts: half of the ordinary ones thank somebody, toxic ones never do but for a mild insult."""
+    draw = random.Random(8)
+    words = " ".join(_made_up_texts("abcdefghijklmnop", 10, 30)).split()
+
+    def text(*more):
+        own = draw.choices(words, k=30)
+        for word in more:
+            own.insert(draw.randrange(len(own)), word)
+        return " ".join(own)
+
+    rows = [(i, text(*draw.choice([(), ("blockhead",)])), 1) for i in range(600)]
+    rows += [(i, text(*draw.choice([(), ("grateful", "grateful")])), 0) for i in range(600, 1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs)
+    plain = [text() for _ in range(200)]
+    assert model.scores([f"{t} grateful grateful" for t in plain]).mean() < model.scores(plain).mean() - 0.1
+    again = toxicity.train(docs.repartition(7), docs)
+    assert (model.scores(plain) == again.scores(plain)).all()
+
+
 def test_odd_texts_get_a_score(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)], "doc_id long, quality int, toxic int")
     models = language.train(odd_docs)
