@@ -7,6 +7,10 @@ a shorter test text. Hashes of the test texts and of all documents meet in an eq
 join; each hit is then laid over the test text at its place and counts only where that
 share agrees. Documents are hashed only with the masks that some test text needs.
 
+A hash that many test texts share, such as that of a common phrase, would pair each of them
+with every document that holds it. It only marks the places instead. The stretches around them
+are then looked up by all their words less those that may differ, which finds true matches only.
+
 All of it is native column expressions.
 """
 
@@ -24,6 +28,8 @@ STRETCH = 13
 # Each mask with the least and most words of the test texts it is for; longer ones count as STRETCH.
 MASKS = (((0, 1, 3, 6, 7), STRETCH, STRETCH), ((0, 1, 2, 3), 5, 12), ((0, 1, 3, 4), 5, 12), ((0, 1, 2, 4), 5, 5), ((0, 2, 3, 4), 5, 5))
 AGREEMENT = 0.8
+# Places in test texts that one hash may lead to directly.
+SHARED = 16
 # Most that is sent to every machine; beyond it, the same joins shuffle.
 BROADCAST_HASHES = 1_000_000
 BROADCAST_WORDS = 1_000_000
@@ -55,6 +61,44 @@ def _seeds(texts: DataFrame, key: str, masks: list[int]) -> DataFrame:
         key, "_n", F.floor(F.col("_p") / F.col("_n")).alias("_mask"), (F.col("_p") % F.col("_n")).alias("_at"), "_hash")
 
 
+def _choices(body: str, start: Column, width: Column) -> Column:
+    """Hashes of the `width` words from `start` on, one for every choice of the words that may differ, which it leaves out."""
+    own = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.xxhash64(width, i, F.get(F.col(body), start + i)))
+
+    def leave_out(hashes: Column) -> Column:
+        whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+        one = F.transform(hashes, lambda a: whole.bitwiseXOR(a))
+        two = F.flatten(F.transform(hashes, lambda a, i: F.transform(
+            F.slice(hashes, i + 2, F.size(hashes)), lambda b: whole.bitwiseXOR(a).bitwiseXOR(b))))
+        return F.when(width - 2 >= AGREEMENT * width, two).otherwise(one)
+
+    # One element, so that the words are hashed once and not at every use.
+    return F.flatten(F.transform(F.array(own), leave_out))
+
+
+def _stretches(keys: DataFrame, masks: list[int]) -> DataFrame:
+    """Every stretch of a test text around the places of `keys`: _hash, _item, _width, _start, and _offset of the place in it."""
+    width = F.least("_n", F.lit(STRETCH))
+    span = F.get(F.array(*[F.lit(MASKS[m][0][-1] + 1) for m in masks]), F.col("_mask").cast("int"))
+    first, last = F.greatest(F.lit(0), F.col("_at") + span - width), F.least(F.col("_at"), F.col("_n") - width)
+    return keys.select("_hash", "_item", "_at", width.alias("_width"), F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("_start")).select(
+        "_hash", "_item", "_width", "_start", (F.col("_at") - F.col("_start")).alias("_offset"))
+
+
+def _close_matches(marked: DataFrame, source: DataFrame, stretches: DataFrame, items: DataFrame) -> DataFrame:
+    """(_doc, _item, _shift) where a marked stretch of a document equals one of a test text but for words that may differ."""
+    places = marked.groupBy("_doc").agg(F.collect_list(F.struct("_width", "_shift")).alias("_places"))
+    body = source.join(places, "_doc").select("_doc", "_places", words(F.col("_text")).alias("_words"))
+
+    def look_up(place: Column) -> Column:
+        return F.struct(place["_shift"].alias("at"), _choices("_words", place["_shift"], place["_width"]).alias("hashes"))
+
+    hashed = body.select("_doc", F.explode(F.transform("_places", look_up)).alias("_p")).select("_doc", "_p.at", F.explode("_p.hashes").alias("_hash"))
+    wanted = stretches.select("_item", "_width", "_start").distinct().join(items.select("_item", "_words"), "_item").select(
+        "_item", "_start", F.explode(_choices("_words", F.col("_start"), F.col("_width"))).alias("_hash"))
+    return hashed.join(wanted, "_hash").select("_doc", "_item", (F.col("at") - F.col("_start")).alias("_shift"))
+
+
 def contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """Documents that hold a passage of `tests`: doc_id, item_id, agreement, matched_words; one row per document and test text.
 
@@ -68,16 +112,26 @@ def contaminated(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", item
     lengths = [r[0] for r in items.select(F.least(F.size("_words"), F.lit(STRETCH))).distinct().collect()]
     masks = [m for m, (_, least, most) in enumerate(MASKS) if any(least <= n <= most for n in lengths)] or [0]
     meant = [(F.col("_mask") == i) & F.least("_n", F.lit(STRETCH)).between(*MASKS[m][1:]) for i, m in enumerate(masks)]
-    keys = _seeds(items, "_item", masks).where(reduce(or_, meant)).select("_item", F.col("_at").alias("_item_at"), "_hash")
-    if keys.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
-        keys = F.broadcast(keys)
+    work_dir(docs.sparkSession)
+    keys = _seeds(items, "_item", masks).where(reduce(or_, meant)).checkpoint()
+    shared = keys.groupBy("_hash").count().where(F.col("count") > SHARED).select("_hash")
+    stretches = None if shared.isEmpty() else _stretches(keys.join(shared, "_hash"), masks)
+    direct = keys if stretches is None else keys.join(shared, "_hash", "left_anti")
+    lookup = direct.select("_hash", "_item", F.col("_at").alias("_offset"), F.lit(None).cast("int").alias("_width"))
+    if stretches is not None:
+        marks = stretches.select("_hash", "_offset", "_width").distinct()
+        lookup = lookup.unionByName(marks, allowMissingColumns=True)
+    if lookup.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
+        lookup = F.broadcast(lookup)
     source = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
     seeds = _seeds(source.select("_doc", words(F.col("_text")).alias("_words")), "_doc", masks)
-    work_dir(docs.sparkSession)
     hits = (
-        seeds.join(keys, "_hash").select("_doc", "_item", (F.col("_at") - F.col("_item_at")).alias("_shift")).distinct()
+        seeds.join(lookup, "_hash").select("_doc", "_item", "_width", (F.col("_at") - F.col("_offset")).cast("int").alias("_shift")).distinct()
         .checkpoint(eager=True)
     )
+    if stretches is not None:
+        close = _close_matches(hits.where("_width is not null"), source, stretches, items)
+        hits = hits.where("_width is null").select("_doc", "_item", "_shift").unionByName(close).distinct().checkpoint(eager=True)
     laid = hits.join(items, "_item")
     placed = laid.groupBy("_doc").agg(F.collect_list(F.struct("_items", "_words", "_shift")).alias("_hits"))
 

@@ -150,3 +150,26 @@ def test_short_passages_are_found_with_every_change_that_may_be(spark):
     found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                          spark.createDataFrame(tests, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
+def test_a_phrase_that_many_test_passages_share_leads_to_true_matches_only(spark, monkeypatch):
+    draw = random.Random(4)
+    phrase = "which of these is".split()
+    tests = [(i, [*phrase, *[f"t{draw.randrange(10**6)}" for _ in range(2 + i % 12)]]) for i in range(120)]
+    docs = [(i, ["so", *phrase, *[f"d{draw.randrange(10**6)}" for _ in range(12)]]) for i in range(120)]
+    want = set()
+    for i, text in tests[::3]:
+        own = list(text)
+        for place in draw.sample(range(len(own)), len(own) // 5 if len(own) < 13 else 2):
+            own[place] = "changed"
+        docs.append((1000 + i, ["before", *own, "after"]))
+        want.add((1000 + i, i))
+    docs.append((2000, tests[11][1][2:]))  # the document begins within the passage
+    want.add((2000, 11))
+    saved = []
+    close = decontamination._close_matches
+    monkeypatch.setattr(decontamination, "_close_matches", lambda *a: saved.append(close(*a).distinct().count()) or close(*a))
+    found = decontamination.contaminated(*[
+        spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{key} long, text string") for key, rows in (("doc_id", docs), ("item_id", tests))])
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+    assert 0 < saved[0] <= len(want)
