@@ -134,29 +134,21 @@ def change_feed_checks(changes: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
-def change_feed_validation(changes: DataFrame, staging: DataFrame) -> DataFrame:
-    """Rows failing each check; all six checks always appear."""
-    checked = change_feed_checks(changes, staging)
+def change_feed_validation(checked: DataFrame) -> DataFrame:
+    """How many rows of `change_feed_checks` fail each check, copies included; all six checks always appear."""
     copies = F.col("_copies")
-    aggs = [F.sum(F.when(F.col(c), copies).otherwise(0)).alias(c) for c in CHECKS if c != "redelivered"]
-    # Rows beyond the first of a change_id: all copies of all versions, less one per change_id.
-    per_id_rows = checked.groupBy("change_id").agg(F.sum(copies).alias("_rows"))
-    redelivered = per_id_rows.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("redelivered"))
-    wide = checked.agg(*aggs)
-    stacked_checks = [c for c in CHECKS if c != "redelivered"]
-    long = wide.selectExpr(
-        f"stack({len(stacked_checks)}, "
-        + ", ".join(f"'{c}', CAST(coalesce(`{c}`, 0) AS BIGINT)" for c in stacked_checks)
-        + ") AS (check, n_rows)"
-    )
-    return long.unionByName(
-        redelivered.select(F.lit("redelivered").alias("check"), F.col("redelivered").cast("long").alias("n_rows"))
+    failing = {c: F.when(F.col(c), copies).otherwise(0) for c in CHECKS if c != "redelivered"}
+    per_id = checked.groupBy("change_id").agg(
+        *[F.sum(rows).alias(c) for c, rows in failing.items()],
+        # Rows beyond the first of a change_id, whatever their version.
+        (F.sum(copies) - 1).alias("redelivered"),
     )
+    totals = per_id.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in CHECKS])
+    return totals.select(F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("n_rows")) for c in CHECKS])).alias("_c")).select("_c.*")
 
 
-def change_feed_quarantine(changes: DataFrame, staging: DataFrame) -> DataFrame:
-    """Change rows failing any check other than redelivery, with the checks they fail."""
-    checked = change_feed_checks(changes, staging)
+def change_feed_quarantine(checked: DataFrame) -> DataFrame:
+    """Rows of `change_feed_checks` failing any check other than redelivery, with the checks they fail."""
     failed = F.array_compact(
         F.array(*[F.when(F.col(c), F.lit(c)) for c in CHECKS if c != "redelivered"])
     )

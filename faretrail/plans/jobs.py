@@ -25,7 +25,7 @@ from faretrail.operators import cleaning
 from faretrail.operators import trips as trips_ops
 from faretrail.plans import views
 from faretrail.schema import STAGING_COLUMNS
-from faretrail.session import build_session, scratch_path
+from faretrail.session import build_session, scratch_path, work_dir
 from faretrail.sources import exports, layout
 from faretrail.sources.staging import read_bookings, read_changes, read_staging, table_path, write_table
 from faretrail.streaming import changes as change_streams
@@ -45,6 +45,7 @@ def run_land_booking_exports(spark: SparkSession, exports_path: str, staging_pat
     The split is checkpointed once to the shared folder so the two writes do
     not parse every line twice.
     """
+    work_dir(spark)
     lines = spark.read.schema("file_name string, line_no bigint, line string").parquet(exports_path)
     split = exports.split_export_lines(lines).checkpoint(eager=True)
     rows, quarantine = exports.parse_export_lines_from_split(split)
@@ -198,21 +199,15 @@ def run_apply_booking_changes(spark: SparkSession, bookings_path: str, changes_p
                               unknown_path: str) -> DataFrame:
     """Merge the change feed into a bookings table and write the result to `out_path`.
 
-    Changes naming no booking are written to `unknown_path`. When `out_path` is
-    the bookings table itself, the merge is first written beside it in the
-    shared folder and then copied over, so the table is never read while it is
-    being replaced.
+    Changes naming no booking are written to `unknown_path`. `out_path` may not be
+    the bookings table itself: a stop while that is replaced would leave only part of it.
     """
+    if out_path.rstrip("/") == bookings_path.rstrip("/"):
+        raise ValueError("write the merged bookings to a new location, not over the bookings they are made from")
     bookings = read_bookings(spark, bookings_path)
     changes = read_changes(spark, changes_path)
     write_table(changes_ops.unknown_booking_changes(bookings, changes), unknown_path)
-    merged = changes_ops.apply_booking_changes(bookings, changes)
-    if out_path.rstrip("/") == bookings_path.rstrip("/"):
-        staged = scratch_path(spark, "merged-bookings")
-        write_table(merged, staged)
-        write_table(read_bookings(spark, staged), out_path)
-    else:
-        write_table(merged, out_path)
+    write_table(changes_ops.apply_booking_changes(bookings, changes), out_path)
     return read_bookings(spark, out_path)
 
 
@@ -341,17 +336,13 @@ def run_change_feed_validation(spark: SparkSession, changes_path: str, staging_p
     Rows failing any check other than redelivery go to `quarantine_path` with
     the names of the checks they fail; returns the counts read back.
     """
-    feed = read_changes(spark, changes_path)
-    staging = read_staging(spark, staging_path)
-    write_table(changes_ops.change_feed_quarantine(feed, staging), quarantine_path)
-    write_table(changes_ops.change_feed_validation(feed, staging), report_path)
+    work_dir(spark)
+    checked = changes_ops.change_feed_checks(read_changes(spark, changes_path), read_staging(spark, staging_path)).checkpoint()
+    write_table(changes_ops.change_feed_quarantine(checked), quarantine_path)
+    write_table(changes_ops.change_feed_validation(checked), report_path)
     return spark.read.parquet(report_path)
 
 
-if __name__ == "__main__":
-    main()
-
-
 TRIP_REPORTS = (
     routes.route_revenue, routes.route_seats_revenue, routes.route_popularity, routes.route_scorecard, routes.route_revenue_per_seat,
     routes.route_revenue_rank, drivers.driver_leaderboard, drivers.driver_satisfaction, drivers.driver_rank_by_vehicle,
@@ -407,3 +398,7 @@ def run_invalid_departure_dates(spark: SparkSession, staging_path: str, quaranti
 
 def invalid_departure_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_invalid_departure_dates(spark, table_path(source_dir, "booking_staging"), scratch_path(spark, "unreadable-dates"))
+
+
+if __name__ == "__main__":
+    main()

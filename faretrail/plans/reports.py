@@ -319,7 +319,7 @@ def late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return changes_ops.change_feed_validation(changes(spark, source_dir), staging(spark, source_dir))
+    return changes_ops.change_feed_validation(changes_ops.change_feed_checks(changes(spark, source_dir), staging(spark, source_dir)))
 
 
 def booking_status_as_of(spark: SparkSession, source_dir: str, instant: str = "2024-07-01T00:00:00Z") -> DataFrame:
@@ -357,6 +357,10 @@ def approx_fare_quantiles_per_route(spark: SparkSession, source_dir: str) -> Dat
     return sketches.approx_fare_quantiles_per_route(trips(spark, source_dir))
 
 
+def fare_quantiles_per_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fares.fare_quantiles_per_route(trips(spark, source_dir))
+
+
 # Models
 
 def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:

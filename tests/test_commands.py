@@ -32,6 +32,9 @@ def test_commands_run(data_root):
         f"write-history --changes {changes} --out {out}/history",
         f"share-bookings --bookings {out}/bookings --out {out}/shared --secret-file {secret}",
         f"compare-routes --layout {out}/layout --out {out}/routes --before 2023-07-01 2023-12-31 --after 2024-07-01 2024-12-31",
+        f"write-reports --layout {out}/layout --out {out}/reports",
+        f"standardise-bookings --bookings {out}/bookings --out {out}/standardised",
+        f"quarantine-dates --staging {staging} --quarantine {out}/unreadable-dates",
         f"store-changes --feed {landing['changes']} --out {out}/changes --progress {out}/p2",
     ]
     def run(command: str) -> None:

@@ -12,7 +12,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from faretrail.operators import joint_travel, journeys, names, shifts, vehicles
+from faretrail.operators import fares, joint_travel, journeys, names, shifts, vehicles
 from faretrail.plans import jobs, reports
 
 
@@ -127,3 +127,18 @@ def test_all_reports_are_written_from_saved_bookings(spark, data_root):
     assert len(counts) == 28
     for name in ("route_revenue", "driver_leaderboard", "spend_quartiles", "status_breakdown", "route_month_pivot"):
         assert counts[name] == getattr(reports, name)(spark, source).count()
+
+
+def test_fare_quantiles_equal_sorting(spark):
+    draw = random.Random(8)
+    rows = [(draw.choice(["RT001", "RT002", None]), Decimal(draw.choice([0, 5, 999_999_999_999, draw.randrange(10**6)])) / 100) for _ in range(500)]
+    rows += [("RT003", None), ("RT004", Decimal(7)), ("RT004", None)]
+    fares_of: dict = {}
+    for route, fare in rows:
+        if fare is not None:
+            fares_of.setdefault(route, []).append(fare)
+    want = {(r, sorted(f)[-(-len(f) // 4) - 1], sorted(f)[-(-9 * len(f) // 10) - 1]) for r, f in fares_of.items()}
+    trips = spark.createDataFrame(rows, "route_code string, total_fare decimal(12,2)")
+    found = fares.fare_quantiles_per_route(trips, shares=(0.25, 0.9), parts=50)
+    assert found.columns == ["route_code", "fare_p25", "fare_p90"] and set(map(tuple, found.collect())) == want
+    assert fares.fare_quantiles_per_route(trips.where("false")).count() == 0
