@@ -17,7 +17,9 @@ def routes_used_together(trips: DataFrame, least_share: float = 0.01) -> DataFra
     """Sets of two and three routes that at least `least_share` of all passengers have travelled on: route_a, route_b, route_c, passengers.
 
     A passenger is a phone number. Many passengers use the same routes, so sets of routes are counted once each and weigh as many
-    passengers as use exactly them. A set of three is only counted if its first two routes are used together often enough.
+    passengers as use exactly them. Routes that too few passengers use are left out before pairs are made, and a set of three is
+    only counted if its first two routes are used together often enough. What is broadcast is the routes and pairs that pass
+    `least_share`: their number follows from the share, not from the number of passengers.
     """
     used = trips.where("route_code is not null and passenger_phone != ''").groupBy("passenger_phone").agg(F.array_sort(F.collect_set("route_code")).alias("routes"))
     baskets = used.groupBy("routes").agg(F.count(F.lit(1)).alias("n"))
@@ -27,11 +29,14 @@ def routes_used_together(trips: DataFrame, least_share: float = 0.01) -> DataFra
     def frequent(sets: DataFrame, *columns: str) -> DataFrame:
         return sets.groupBy(*columns).agg(F.sum("n").alias("passengers")).join(F.broadcast(total)).where(enough).drop("total")
 
-    first = baskets.where(F.size("routes") > 1).select("routes", "n", F.posexplode("routes").alias("i", "route_a"))
-    pairs = first.select("routes", "n", "route_a", F.posexplode(F.slice("routes", F.col("i") + 2, F.size("routes"))).alias("j", "route_b"), "i")
+    single = frequent(baskets.select("n", F.explode("routes").alias("route")), "route").agg(F.collect_list("route").alias("single"))
+    busy = baskets.join(F.broadcast(single)).select("n", F.array_intersect("routes", "single").alias("routes")).where(F.size("routes") > 1)
+    first = busy.groupBy("routes").agg(F.sum("n").alias("n")).select("n", "routes", F.posexplode("routes").alias("i", "route_a"))
+    later = first.select("n", "route_a", F.slice("routes", F.col("i") + 2, F.size("routes")).alias("later"))
+    pairs = later.select("n", "route_a", "later", F.posexplode("later").alias("j", "route_b"))
     often = frequent(pairs, "route_a", "route_b")
-    after = F.slice("routes", F.col("i") + F.col("j") + 3, F.size("routes"))
-    triples = pairs.join(often.select("route_a", "route_b"), ["route_a", "route_b"]).select("n", "route_a", "route_b", F.explode(after).alias("route_c"))
+    after = F.slice("later", F.col("j") + 2, F.size("later"))
+    triples = pairs.join(F.broadcast(often.select("route_a", "route_b")), ["route_a", "route_b"]).select("n", "route_a", "route_b", F.explode(after).alias("route_c"))
     return often.select("route_a", "route_b", F.lit(None).cast("string").alias("route_c"), "passengers").unionByName(frequent(triples, "route_a", "route_b", "route_c"))
 
 

@@ -142,3 +142,11 @@ def test_fare_quantiles_equal_sorting(spark):
     found = fares.fare_quantiles_per_route(trips, shares=(0.25, 0.9), parts=50)
     assert found.columns == ["route_code", "fare_p25", "fare_p90"] and set(map(tuple, found.collect())) == want
     assert fares.fare_quantiles_per_route(trips.where("false")).count() == 0
+
+
+def test_only_frequent_pairs_of_routes_are_broadcast(spark):
+    # Made-up trips. The pairs made from each passenger's routes are many, so they must stay spread over the tasks.
+    trips = spark.createDataFrame([(f"07{p}", f"R{r}") for p in range(50) for r in range(p % 7)], "passenger_phone string, route_code string")
+    plan = joint_travel.routes_used_together(trips)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [route_a" in line]
+    assert joins and all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
