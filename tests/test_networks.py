@@ -117,3 +117,22 @@ def test_random_graphs_match_union_find(spark):
         for a, b in pairs:
             uf.union(a, b)
         assert got == _components(uf, names)
+
+
+def test_each_round_leaves_a_smaller_graph(spark, monkeypatch):
+    # Made-up bookings in one long chain: each shares a phone with the one before and a name with the one after.
+    rows = [(f"B{i:05d}", f"07{i // 2}", f"P{(i + 1) // 2}", "Town") for i in range(2000)]
+    bookings = spark.createDataFrame(rows, "booking_id string, passenger_phone string, passenger_name string, passenger_city string")
+    kept = []
+    checkpoint = type(bookings).checkpoint
+
+    def counted(frame, eager=True):
+        done = checkpoint(frame, eager)
+        if done.columns == ["src", "dst"]:
+            kept.append(done.count())
+        return done
+
+    monkeypatch.setattr(type(bookings), "checkpoint", counted)
+    got = networks.passenger_identity_links(bookings).collect()
+    assert len(got) == 2000 and {r.passenger_key for r in got} == {"B00000"}
+    assert kept[-1] == 0 and sum(kept) < 4 * kept[0]
