@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretrail.functions import cleaning as c
-from faretrail.operators.cleaning import clean_bookings
+from faretrail.operators.cleaning import clean_bookings, repeated_booking_ids
 from faretrail.schema import STAGING_SCHEMA
 
 NAMES = [
@@ -131,3 +131,12 @@ def test_csv_staging_keeps_spaces_and_empty_strings(spark, data_root, tmp_path):
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     back = read_staging(spark, path, fmt="csv")
     assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
+
+
+def test_versions_are_told_apart_without_moving_their_texts(spark):
+    # Made-up rows whose texts are alike once joined: only the first two are copies.
+    rows = [("B1", "a", "bc"), ("B1", "a", "bc"), ("B1", "ab", "c"), ("B1", None, "abc"), ("B1", "", "abc"), ("B1", "-", "abc"), ("B2", "a", "b")]
+    found = repeated_booking_ids(spark.createDataFrame(rows, "booking_id string, passenger_name string, passenger_city string"))
+    assert [tuple(r) for r in found.collect()] == [("B1", 6, 5)]
+    exchanges = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert exchanges and not any("passenger_name" in x for x in exchanges)
