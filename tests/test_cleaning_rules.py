@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretrail.functions import cleaning as c
-from faretrail.operators.cleaning import clean_bookings, repeated_booking_ids
+from faretrail.operators.cleaning import clean_bookings, drop_repeated_rows, repeated_booking_ids
 from faretrail.schema import STAGING_SCHEMA
 
 NAMES = [
@@ -140,3 +140,11 @@ def test_versions_are_told_apart_without_moving_their_texts(spark):
     assert [tuple(r) for r in found.collect()] == [("B1", 6, 5)]
     exchanges = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
     assert exchanges and not any("passenger_name" in x for x in exchanges)
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_compared(spark, monkeypatch):
+    monkeypatch.setattr("faretrail.operators.cleaning.ROWS_PER_TASK", 100)
+    # Made-up rows, each twice.
+    kept = drop_repeated_rows(spark.range(1000).selectExpr("string(id % 500) AS booking_id", "if(id % 2 = 0, null, 'x') AS passenger_name"))
+    assert kept.rdd.getNumPartitions() == 11
+    assert kept.count() == 500
