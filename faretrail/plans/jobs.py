@@ -280,9 +280,13 @@ def run_nightly_booking_refresh(spark: SparkSession, staging_path: str, exports_
     run = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     run_land_booking_exports(spark, exports_path, f"{run}/export-rows", f"{run}/quarantine")
     exported = spark.read.parquet(f"{run}/export-rows").select(*STAGING_COLUMNS)
-    raw = read_staging(spark, staging_path).unionByName(exported).distinct()
-    write_table(cleaning.clean_bookings(raw), f"{run}/cleaned")
-    bookings = run_apply_booking_changes(spark, f"{run}/cleaned", changes_path, f"{run}/bookings", f"{run}/unknown-changes")
+    raw = read_staging(spark, staging_path).unionByName(exported)
+    changes = read_changes(spark, changes_path)
+    write_table(changes_ops.unknown_booking_changes(raw, changes), f"{run}/unknown-changes")
+    # Repeats are dropped and changes merged where the rows of a booking lie together, so the bookings are moved once.
+    cleaned = cleaning.clean_bookings(cleaning.drop_repeated_rows(raw, by="booking_id"))
+    write_table(changes_ops.apply_booking_changes(cleaned, changes), f"{run}/bookings")
+    bookings = read_bookings(spark, f"{run}/bookings")
     write_dashboard(spark, bookings, f"{run}/datasets")
     views.publish_views(spark, f"{run}/bookings")
     for name in DASHBOARD_DATASETS:

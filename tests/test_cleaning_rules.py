@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretrail.functions import cleaning as c
+from faretrail.operators.changes import apply_booking_changes
 from faretrail.operators.cleaning import clean_bookings, drop_repeated_rows, repeated_booking_ids
-from faretrail.schema import STAGING_SCHEMA
+from faretrail.schema import CHANGE_SCHEMA, STAGING_SCHEMA
 
 NAMES = [
     ("  sAM doe ", "Sam Doe"),
@@ -148,3 +149,13 @@ def test_repeated_rows_are_dealt_out_before_they_are_compared(spark, monkeypatch
     kept = drop_repeated_rows(spark.range(1000).selectExpr("string(id % 500) AS booking_id", "if(id % 2 = 0, null, 'x') AS passenger_name"))
     assert kept.rdd.getNumPartitions() == 11
     assert kept.count() == 500
+
+
+def test_merging_changes_moves_the_kept_rows_no_further(spark):
+    # Made-up staging rows and changes.
+    raw = spark.createDataFrame([(f"B{i % 9}", *["x"] * 20) for i in range(20)], STAGING_SCHEMA)
+    changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    merged = apply_booking_changes(clean_bookings(drop_repeated_rows(raw, by="booking_id")), changes).hint("merge")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.count() == 9
+    assert plan.count("Exchange hashpartitioning(booking_id") <= 2
