@@ -163,8 +163,12 @@ def read_route_cancellations(spark: SparkSession, table: str) -> DataFrame:
 
 
 def bucket_of(booking_id, buckets: int) -> F.Column:
-    """The bucket of a booking: a hash of its id modulo the bucket count."""
-    return F.pmod(F.xxhash64(booking_id), F.lit(buckets))
+    """The bucket of a booking: a hash of its id modulo the bucket count.
+
+    It is the hash that a join on booking_id deals rows out by. With as many shuffle partitions as buckets, or a
+    multiple or divisor of them, a bucket's rows come out of the join together.
+    """
+    return F.pmod(F.hash(booking_id), F.lit(buckets)).cast("long")
 
 
 BUCKETS = 64
@@ -224,7 +228,7 @@ def stream_merge_changes(spark: SparkSession, source: str, base: str, table: str
         rebuilt = merge_winners(known, combined).withColumn("bucket", bucket_of(F.col("booking_id"), buckets))
         # A row without a booking keeps a bucket whose last booking was deleted from staying as it was.
         marks = spark.createDataFrame([(b,) for b in touched], "bucket long")
-        rebuilt = _by_bucket(rebuilt.unionByName(marks, allowMissingColumns=True)).checkpoint(eager=True)
+        rebuilt = rebuilt.unionByName(marks, allowMissingColumns=True)
         _overwrite_partition(combined, winners, "bucket")
         _overwrite_partition(rebuilt, table, "bucket")
 

@@ -9,6 +9,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from faretrail.operators import cleaning
 from faretrail.plans import reports
@@ -162,3 +163,9 @@ def test_changes_of_one_instant_count_together(spark):
     departures.start_departure_alerts(cleaning.clean_bookings(text), table)
     _run_twice(lambda src: departures.stream_departure_alerts(spark, src, table, ckpt, max_files_per_trigger=1), landing)
     assert [(r["alerted_at"].astimezone(dt.timezone.utc), r["seats"]) for r in departures.read_departure_alerts(spark, table).collect()] == [(at[1], 10)]
+
+
+def test_a_join_on_booking_ids_keeps_buckets_together(spark):
+    # Made-up booking ids.
+    dealt = spark.range(500).selectExpr("concat('BK', id) AS booking_id").repartition(8, "booking_id")
+    assert dealt.where(streams.bucket_of(F.col("booking_id"), 8) != F.spark_partition_id()).count() == 0
