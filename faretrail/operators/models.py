@@ -1,11 +1,11 @@
 """Learned models: cancellation risk, passenger rating, and route demand forecasts.
 
-The two supervised models are Spark ML pipelines over a feature frame that is
-checkpointed once to the shared folder, so fitting and scoring do not re-run
-the cleaning. They hash categorical columns into a fixed number of features, so
-the model stays of one size however many drivers or routes there are, impute
-numeric ones, and fit a linear model with distributed gradient steps (L-BFGS
-over the partitions). Rows whose
+The two supervised models are Spark ML pipelines over a feature table that is
+written once to the shared folder, so fitting and scoring do not re-run the
+cleaning; it holds the features alone, so no other column is cleaned. They hash
+categorical columns into a fixed number of features, so the model stays of one
+size however many drivers or routes there are, impute numeric ones, and fit a
+linear model with distributed gradient steps (L-BFGS over the partitions). Rows whose
 booking_id ends in the digit 0 are held out from fitting so the models can be
 judged on rows they never saw. The demand forecast works on the route-month
 table with DataFrame joins and aggregations: a calendar-month index pooled over
@@ -19,12 +19,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from faretrail.session import work_dir
+from faretrail.session import scratch_path, work_dir
+from faretrail.sources.staging import write_table
 
 LOST = ("Cancelled", "No Show")
 
@@ -49,11 +49,10 @@ def _departure_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(categorical: list[str], numeric: list[str], estimator, width: int = 1 << 14) -> Pipeline:
+def _pipeline(numeric: list[str], estimator) -> Pipeline:
     imputed = [f"{c}__m" for c in numeric]
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=width),
             Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
             VectorAssembler(inputCols=["hashed", *imputed], outputCol="features", handleInvalid="keep"),
             estimator,
@@ -67,13 +66,17 @@ def _filled(df: DataFrame, columns: list[str]) -> DataFrame:
                            for c in columns})
 
 
+def _saved_features(df: DataFrame, categorical: list[str], numeric: list[str], width: int = 1 << 14) -> DataFrame:
+    """Write booking_id, label, the hashed categorical columns and the numeric ones to the shared folder; returns them read back."""
+    hasher = FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=width)
+    path = scratch_path(df.sparkSession, "features")
+    write_table(hasher.transform(_filled(df, categorical)).select("booking_id", "label", "hashed", *numeric), path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fit(pipeline: Pipeline, data: DataFrame):
-    """Fit on the rows that are not held out, cached once for the optimiser's passes."""
-    training = data.where(~held_out(F.col("booking_id"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return pipeline.fit(training)
-    finally:
-        training.unpersist()
+    """Fit on the rows that are not held out. The estimator itself caches what its passes need."""
+    return pipeline.fit(data.where(~held_out(F.col("booking_id"))))
 
 
 RISK_CATEGORICAL = ["route_code", "route_from", "route_to", "vehicle_type", "seat_class", "payment_method",
@@ -83,14 +86,12 @@ RISK_NUMERIC = ["f_month", "f_hour", "f_seats", "f_fare", "f_total"]
 
 def cancellation_risk_model(bookings: DataFrame) -> DataFrame:
     """Risk (0 to 1) that a booking ends cancelled or as a no-show, from what is known before departure."""
-    work_dir(bookings.sparkSession)
     eligible = bookings.where(F.col("booking_status").isin("Completed", *LOST))
-    data = _filled(_departure_features(eligible), RISK_CATEGORICAL).withColumn(
-        "label", F.col("booking_status").isin(*LOST).cast("double")
-    ).checkpoint(eager=True)
+    labelled = _departure_features(eligible).withColumn("label", F.col("booking_status").isin(*LOST).cast("double"))
+    data = _saved_features(labelled, RISK_CATEGORICAL, RISK_NUMERIC)
     model = _fit(
         _pipeline(
-            RISK_CATEGORICAL, RISK_NUMERIC,
+            RISK_NUMERIC,
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
         ),
         data,
@@ -105,14 +106,14 @@ RATING_NUMERIC = ["driver_rating_d", "f_month", "f_hour", "f_seats", "f_fare", "
 
 def trip_rating_model(trips: DataFrame) -> DataFrame:
     """Predicted passenger rating (1 to 5) of completed trips from driver, route, vehicle and class."""
-    work_dir(trips.sparkSession)
     eligible = trips.where(F.col("trip_rating").between(1, 5))
-    data = _filled(_departure_features(eligible), RATING_CATEGORICAL).withColumns(
+    labelled = _departure_features(eligible).withColumns(
         {"label": F.col("trip_rating").cast("double"), "driver_rating_d": F.col("driver_rating").cast("double")}
-    ).checkpoint(eager=True)
+    )
+    data = _saved_features(labelled, RATING_CATEGORICAL, RATING_NUMERIC)
     model = _fit(
         _pipeline(
-            RATING_CATEGORICAL, RATING_NUMERIC,
+            RATING_NUMERIC,
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50, solver="l-bfgs"),
         ),
         data,

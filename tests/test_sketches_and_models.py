@@ -94,6 +94,13 @@ def test_trip_rating_beats_the_mean(spark, sf01):
     assert r.n >= 5000 and r.model <= 0.95 * r.baseline
 
 
+@pytest.mark.parametrize("model", [models.cancellation_risk_model])
+def test_models_compute_only_the_columns_they_learn_from(spark, data_root, model):
+    bookings = reports.bookings(spark, f"{data_root}/sf0.001")
+    unread = F.raise_error(F.lit("this column is not a feature")).cast("string")
+    assert model(bookings.withColumns({"passenger_name": unread, "passenger_phone": unread})).count() > 0
+
+
 def test_demand_forecast_covers_every_route(spark, data_root):
     bookings = reports.bookings(spark, f"{data_root}/sf0.01")
     forecast = models.route_demand_forecast(bookings, horizon=3)
