@@ -94,7 +94,7 @@ def test_trip_rating_beats_the_mean(spark, sf01):
     assert r.n >= 5000 and r.model <= 0.95 * r.baseline
 
 
-@pytest.mark.parametrize("model", [models.cancellation_risk_model])
+@pytest.mark.parametrize("model", [models.cancellation_risk_model, models.trip_rating_model])
 def test_models_compute_only_the_columns_they_learn_from(spark, data_root, model):
     bookings = reports.bookings(spark, f"{data_root}/sf0.001")
     unread = F.raise_error(F.lit("this column is not a feature")).cast("string")
