@@ -3,16 +3,16 @@
 * Split by booking_status into folders, so a status filter reads one folder. The folder
   is named for the status after an underscore, which tells an empty status from NULL;
   readers take booking_status from the folder's name.
-* Within each status, rows are range-partitioned and sorted on departure_date
-  then route_code, so each file covers a narrow date and route range and its
-  Parquet min/max statistics let date and route filters skip files and row groups.
+* Within each status, every file gets a run of dates and is sorted on departure_date
+  then route_code, so its Parquet min/max statistics let date and route filters skip
+  files and row groups. A date with more rows than a file's share is dealt out by route.
 * Bloom filters on driver_name, payment_method, vehicle_type and passenger_city
   let equality filters on those skip row groups that cannot hold the value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,24 @@ SORT_COLUMNS = ("departure_date", "route_code")
 BLOOM_COLUMNS = ("driver_name", "payment_method", "vehicle_type", "passenger_city")
 
 
+def _with_file_number(rows: DataFrame, n: int) -> DataFrame:
+    """Add `_file`, from 0 to n - 1: in order of status and date, each file is filled with its share of the rows.
+
+    The shares come from a count per status and date, for which only these two columns are read and cleaned. Range
+    partitioning would compute whole rows twice, as it samples them first.
+    """
+    counts = rows.groupBy(FOLDER, "departure_date").agg(F.count(F.lit(1)).alias("_n"))
+    share = F.ceil(F.sum("_n").over(Window.partitionBy()) / n)
+    before = F.sum("_n").over(Window.orderBy(FOLDER, "departure_date")) - F.col("_n")
+    dates = counts.select(
+        F.col(FOLDER).alias("_status"), F.col("departure_date").alias("_date"),
+        F.floor(before / share).alias("_first"), F.ceil(F.col("_n") / share).alias("_files"),
+    )
+    placed = rows.join(F.broadcast(dates), F.col(FOLDER).eqNullSafe(F.col("_status")) & F.col("departure_date").eqNullSafe(F.col("_date")), "left")
+    number = (F.col("_first") + F.pmod(F.hash("route_code"), F.col("_files"))) % n
+    return placed.withColumn("_file", number.cast("int")).drop("_status", "_date", "_first", "_files")
+
+
 def write_bookings_layout(bookings: DataFrame, path: str, num_files: int | None = None,
                           max_records_per_file: int = 2_000_000) -> None:
     """Write typed bookings to `path`, split by status and clustered on date and route."""
@@ -32,9 +50,9 @@ def write_bookings_layout(bookings: DataFrame, path: str, num_files: int | None
     n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(FOLDER).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in SORT_COLUMNS]]
     writer = (
-        bookings.withColumn(FOLDER, F.concat(F.lit("_"), STATUS))
-        .drop(STATUS)
-        .repartitionByRange(n, *order)
+        _with_file_number(bookings.withColumn(FOLDER, F.concat(F.lit("_"), STATUS)).drop(STATUS), n)
+        .repartitionById(n, "_file")
+        .drop("_file")
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .partitionBy(FOLDER)

@@ -6,6 +6,7 @@ import contextlib
 import hashlib
 import hmac
 import io
+from datetime import date, timedelta
 
 import pyarrow.dataset as ds
 import pytest
@@ -73,6 +74,24 @@ def test_layout_files_hold_narrow_date_ranges(spark, data_root, tmp_path):
     assert 0 < len(january) < len(files) / 2
 
 
+def test_layout_computes_each_booking_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        seen.add(1)
+        return name
+
+    # Made-up bookings: 600 on one date, 300 without a date and 100 on dates of their own.
+    dates = [date(2024, 1, 1)] * 600 + [None] * 300 + [date(2024, 2, 1) + timedelta(days=i) for i in range(100)]
+    rows = made_up_bookings(spark, *({"departure_date": d, "route_code": f"R{i % 50}"} for i, d in enumerate(dates)))
+    path = str(tmp_path / "layout")
+    layout.write_bookings_layout(rows.withColumn("driver_name", F.udf(counted)("driver_name")), path, num_files=10)
+    assert seen.value == 1000
+    assert same_rows(layout.read_bookings_layout(spark, path), rows)
+    sizes = [f.count_rows() for f in ds.dataset(path, partitioning="hive").get_fragments()]
+    assert len(sizes) >= 8 and max(sizes) <= 300
+
+
 @pytest.mark.parametrize("text, value", [('a "b" c', 'a "b" c'), ('"a ""b"", c"', 'a "b", c'), ('"a" b', '"a" b'), ('""', ""), ("", None)])
 def test_quotes_in_export_fields(spark, text, value):
     line = ",".join(["x"] * 20 + [text])
