@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from faretrail.session import scratch_path, work_dir
+from faretrail.session import evenly_shared_reads, scratch_path, work_dir
 from faretrail.sources.staging import write_table
 
 LOST = ("Cancelled", "No Show")
@@ -70,13 +70,16 @@ def _saved_features(df: DataFrame, categorical: list[str], numeric: list[str], w
     """Write booking_id, label, the hashed categorical columns and the numeric ones to the shared folder; returns them read back."""
     hasher = FeatureHasher(inputCols=categorical, outputCol="hashed", numFeatures=width)
     path = scratch_path(df.sparkSession, "features")
-    write_table(hasher.transform(_filled(df, categorical)).select("booking_id", "label", "hashed", *numeric), path)
+    features = hasher.transform(_filled(df, categorical)).select("booking_id", "label", "hashed", *numeric)
+    with evenly_shared_reads(df.sparkSession):
+        write_table(features, path)
     return df.sparkSession.read.parquet(path)
 
 
 def _fit(pipeline: Pipeline, data: DataFrame):
     """Fit on the rows that are not held out. The estimator itself caches what its passes need."""
-    return pipeline.fit(data.where(~held_out(F.col("booking_id"))))
+    with evenly_shared_reads(data.sparkSession):
+        return pipeline.fit(data.where(~held_out(F.col("booking_id"))))
 
 
 RISK_CATEGORICAL = ["route_code", "route_from", "route_to", "vehicle_type", "seat_class", "payment_method",

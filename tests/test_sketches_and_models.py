@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faretrail.operators import models, sketches
 from faretrail.plans import reports
+from faretrail.sources.staging import write_table
 
 
 def test_frequent_routes_bounds(spark, data_root):
@@ -101,6 +102,23 @@ def test_models_compute_only_the_columns_they_learn_from(spark, data_root, model
     assert model(bookings.withColumns({"passenger_name": unread, "passenger_phone": unread})).count() > 0
 
 
+@pytest.mark.parametrize("model", [models.cancellation_risk_model, models.trip_rating_model])
+def test_models_share_their_input_files_evenly(spark, data_root, tmp_path, monkeypatch, model):
+    # One file more than there are cores: read two to a task, they would leave cores idle.
+    files, tasks, key = spark.sparkContext.defaultParallelism + 1, [], "spark.sql.files.minPartitionNum"
+    reports.bookings(spark, f"{data_root}/sf0.001").repartition(files).write.parquet(f"{tmp_path}/bookings")
+
+    def counting_tasks(df, path):
+        tasks.append(df.rdd.getNumPartitions())
+        write_table(df, path)
+
+    monkeypatch.setattr(models, "write_table", counting_tasks)
+    before = spark.conf.get(key, None)
+    model(spark.read.parquet(f"{tmp_path}/bookings"))
+    assert tasks == [files]
+    assert spark.conf.get(key, None) == before
+
+
 def test_demand_forecast_covers_every_route(spark, data_root):
     bookings = reports.bookings(spark, f"{data_root}/sf0.01")
     forecast = models.route_demand_forecast(bookings, horizon=3)
