@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,26 @@ from pyspark.sql import functions as F
 from faretrail.llm.text import chunks
 from faretrail.session import scratch_path
 
-# A byte-level vocabulary never merges across a space between two other characters; the space goes with what follows.
-_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r" \s")
+# Texts are cut only where byte-level tokenizers cut them before they merge anything: before a space that a visible
+# character follows, after a word of plain letters, and after a single line break before such a word.
+_SPACED_WORD = re.compile(r" \S[^ ]*")
 _CACHE_ENTRIES = 1_000_000  # about 300 MB in every worker
 _WORDS_AT_ONCE = 128
+_TEXTS_AT_ONCE = 100
+_CHARACTERS_AT_ONCE = 4_000_000
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_VISIBLE = np.array([32 < b < 127 for b in range(256)])
+_ENDS_WORD = np.array([b < 128 and chr(b) != "'" for b in range(256)]) & ~_LETTER
+
+
+def _white_starts() -> np.ndarray:
+    """Whether white space stands first in three bytes of UTF-8, read as one number."""
+    white = np.zeros(1 << 24, bool)
+    for char in filter(str.isspace, map(chr, range(0x3001))):
+        code = char.encode()
+        first = int.from_bytes(code.ljust(3, b"\0"))
+        white[first : first + 256 ** (3 - len(code))] = True
+    return white
 
 
 class _Encoder:
@@ -43,6 +59,9 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.white = _white_starts()
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or rb"(?!)")
         self.known: dict[str, bytes] = {}
         self.again: set[str] = set()  # words met a second time, noted once the memory is half full
         vocabulary = self.tokenizer.get_vocab()
@@ -51,43 +70,78 @@ class _Encoder:
         self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # What the tokenizer returns takes far more memory than the ids, so it is asked for a part at a time.
+        parts = (texts[i : i + _TEXTS_AT_ONCE] for i in range(0, len(texts), _TEXTS_AT_ONCE))
+        return [np.array(e.ids, "<u4").tobytes() for part in parts
+                for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word with a space before it.
+        """The ids of each word.
 
         Many words are encoded as one text, which is then cut where a token begins with a space. Words that hold
-        spaces themselves, and runs that give another number of cuts than words, are encoded word by word.
+        other spaces or begin without one, and runs that give another number of cuts than words, are encoded word by word.
         """
-        single, out = [w for w in words if " " in w], {}
-        plain = [w for w in words if " " not in w]
+        plain, single, out = [], [], {}
+        for word in words:
+            (plain if _SPACED_WORD.fullmatch(word) else single).append(word)
         runs = [plain[i : i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
-        for run, ids in zip(runs, self._encode([f" {' '.join(run)}" for run in runs]), strict=True):
+        for run, ids in zip(runs, self._encode(["".join(run) for run in runs]), strict=True):
             cuts = (4 * np.flatnonzero(self.begins_with_space[np.frombuffer(ids, "<u4")])).tolist()
             if len(cuts) == len(run):
                 out.update(zip(run, [ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)], strict=True))
             else:
                 single += run
-        out.update(zip(single, self._encode([f" {w}" for w in single]), strict=True))
+        out.update(zip(single, self._encode(single), strict=True))
         return out
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; words not met before are encoded together."""
-        split = [_INNER_SPACE.split(t) if t.endswith(" ") or _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        firsts = self._encode([words[0] for words in split])
-        met = set().union(*split)
-        new = list(met.difference(self.known))
+    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, each with the space before it, and the number of each text's first (one more than texts)."""
+        parts = [t.encode() for t in texts]
+        bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
+        joined = b"".join([*parts, b"\0\0\0"])
+        data = np.frombuffer(joined, np.uint8)
+        spaces, breaks = np.flatnonzero(data == 32), np.flatnonzero(data == 10)
+        after = (data[spaces + 1].astype(np.int32) << 16) + (data[spaces + 2].astype(np.int32) << 8) + data[spaces + 3]
+        begins = np.zeros(len(data), bool)
+        begins[spaces[~self.white[after]]] = True
+        begins[bounds[1:] - 1] = False  # a space that ends its text belongs to the white space before it
+        begins[1:] |= _LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+        begins[breaks[_VISIBLE[data[breaks - 1]] & _LETTER[data[breaks + 1]]] + 1] = True
+        for token in self.added.finditer(joined):
+            begins[max(token.start() - 1, 0) : token.end()] = False
+        begins[bounds] = True
+        starts = np.flatnonzero(begins[: len(data) - 2])
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        return words, np.searchsorted(starts, bounds)
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; those not remembered are encoded together."""
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found, strict=True) if ids is None]
         if len(self.known) > _CACHE_ENTRIES // 2:
-            self.again.update(met.intersection(self.known))
-        if new:
-            if len(self.known) + len(new) > _CACHE_ENTRIES:
-                # Words met once are the most and the least useful.
-                kept = self.again if len(self.again) < _CACHE_ENTRIES // 2 else met.intersection(self.known)
-                self.known = {w: self.known[w] for w in kept}
-                self.again = set()
-                new = list(met.difference(self.known))
-            self.known.update(self._encode_words(new))
-        return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, split, strict=True)]
+            self.again.update(compress(words, found))
+        if not new:
+            return found
+        if len(self.known) + len(new) > _CACHE_ENTRIES:
+            # Words met once are the most and the least useful.
+            kept = self.again if len(self.again) < _CACHE_ENTRIES // 2 else compress(words, found)
+            self.known = {w: self.known[w] for w in kept}
+            self.again = set()
+        encoded = self._encode_words(new)
+        self.known.update(encoded)
+        return [encoded[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Every distinct word is looked up once, however often the texts hold it."""
+        words, first = self._split(texts)
+        coded = words.dictionary_encode()
+        distinct = self._ids_of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        joined = pa.array(distinct, pa.large_binary()).take(coded.indices)
+        if not len(joined):
+            return [b""] * len(texts)
+        _, offsets, data = joined.buffers()
+        stops = np.frombuffer(offsets, np.int64)[first].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(stops, stops[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -112,7 +166,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, length: int
         encoder = _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
             kinds = (batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            for begin, texts in chunks(batch.column(1)):
+            for begin, texts in chunks(batch.column(1), _CHARACTERS_AT_ONCE):
                 rows = []
                 for key, ids in zip(batch.column(0).slice(begin, len(texts)).to_pylist(), encoder.ids([t or "" for t in texts]), strict=True):
                     ids += end

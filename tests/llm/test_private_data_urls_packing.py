@@ -85,3 +85,25 @@ def test_pieces_hold_the_tokens_and_fill_sequences(spark, odd_docs, no_docs, dat
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all() and sequence["length"].sum() <= 256
     assert packing.pack(packing.tokenized_pieces(no_docs).drop("ids")).count() == 0
+
+
+def _encoder():
+    return packing._Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    # Texts made up for the test from parts that a tokenizer may join or keep apart.
+    parts = [*" " * 8, *"\n\t\r\0'.,_5", "\u00a0", "\u3000", "\u0085", "\u201c", "\u00e9", "\u4e2d", "\U0001f600", "and", "Ab", "'ll", "<|endoftext|>"]
+    draw, encoder = np.random.default_rng(5), _encoder()
+    for _ in range(20):
+        texts = ["".join(draw.choice(parts, n)) for n in draw.integers(0, 40, 300)]
+        assert encoder.ids(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    encoder, encoded = _encoder(), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    encoder.ids(["a river, a stone. a river; a stone\nand river! and stone?", "a river: (a stone)"])
+    encoder.ids(["a stone, and a river.\nand stone"])
+    assert "".join(encoded).count("river") == 1
